@@ -16,6 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoal.operators import audits as au
+from shoal.operators import distributions as ds
+from shoal.operators import markets as mk
+from shoal.operators import prices as pr
 from shoal.operators import questions as q
 from shoal.operators.marts import sort_price_trends
 from shoal.operators.quality import check_accepted_values, check_not_null
@@ -171,3 +175,219 @@ def export_growth_multiple(spark: SparkSession, source_dir: str) -> DataFrame:
     combined = _tables(spark, source_dir).combined()
     names = _leader_names(combined, n=1)
     return q.export_growth_multiple(combined, names[0] if names else None, 1990, 2023)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def natural_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys held by more than one staged value or quantity row."""
+    t = _tables(spark, source_dir)
+    return au.natural_key_duplicates(t.staged_value(), t.staged_quantity())
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded fact rows repeated field for field."""
+    t = _tables(spark, source_dir)
+    return au.exact_duplicate_rows(t.raw_value, t.raw_quantity)
+
+
+def unmatched_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reporter codes missing from the country list."""
+    t = _tables(spark, source_dir)
+    return au.unmatched_country_codes(t.staged_value(), t.countries)
+
+
+def unmatched_commodity_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commodity codes missing from the commodity list."""
+    t = _tables(spark, source_dir)
+    return au.unmatched_commodity_codes(t.staged_value(), t.commodities)
+
+
+def orphan_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged quantity rows the combined table loses."""
+    t = _tables(spark, source_dir)
+    return au.orphan_quantities(t.staged_value(), t.staged_quantity())
+
+
+def shared_commodity_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commodity names held by several codes."""
+    return au.shared_commodity_names(_tables(spark, source_dir).commodities)
+
+
+def status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded fact rows by source, flow code and status."""
+    t = _tables(spark, source_dir)
+    return au.status_profile(t.raw_value, t.raw_quantity)
+
+
+def yearly_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combined rows, reporters, commodities and unmatched value per year and flow."""
+    return au.yearly_coverage(_tables(spark, source_dir).combined())
+
+
+def estimated_value_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of each reporter's yearly value by status flag."""
+    return au.estimated_value_share(_tables(spark, source_dir).staged_value())
+
+
+def series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value series with missing years inside their span."""
+    return au.series_gaps(_tables(spark, source_dir).staged_value())
+
+
+def flag_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched value and quantity rows whose flags differ."""
+    t = _tables(spark, source_dir)
+    return au.flag_conflicts(t.staged_value(), t.staged_quantity())
+
+
+def mixed_measure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity keys reported in more than one unit."""
+    return au.mixed_measure_keys(_tables(spark, source_dir).raw_quantity)
+
+
+# ---------------------------------------------------------------- markets
+
+
+def decade_top_exporters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five leading exporters per decade and commodity name."""
+    return mk.decade_top_exporters(_tables(spark, source_dir).top_exporters(), 5)
+
+
+def export_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exporters ranked per commodity name and year."""
+    return mk.export_rank_by_year(_tables(spark, source_dir).combined())
+
+
+def leading_exporter_by_commodity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leading exporter and its world share per commodity name and year."""
+    return mk.leading_exporter_by_commodity(_tables(spark, source_dir).combined())
+
+
+def export_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every exporter's world share per commodity name and year."""
+    return mk.export_market_share(_tables(spark, source_dir).combined())
+
+
+def exporter_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exporters, Herfindahl index and top share per commodity name and year."""
+    return mk.exporter_concentration(_tables(spark, source_dir).combined())
+
+
+def trade_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports, re-exports, imports and balance per country and year."""
+    return mk.trade_balance(_tables(spark, source_dir).combined())
+
+
+def reexport_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-exports over imports per country and year."""
+    return mk.reexport_ratio(_tables(spark, source_dir).combined())
+
+
+def export_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compound annual export growth per country, 2000 to 2020."""
+    return mk.export_cagr(_tables(spark, source_dir).combined(), 2000, 2020)
+
+
+def cumulative_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running export totals per country."""
+    return mk.cumulative_exports(_tables(spark, source_dir).combined())
+
+
+def continent_trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted trade per continent, flow and year."""
+    t = _tables(spark, source_dir)
+    return mk.continent_trade_summary(t.combined(), t.countries)
+
+
+def species_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted trade and weighted price per species group, flow and year."""
+    return mk.species_group_summary(_tables(spark, source_dir).combined())
+
+
+def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per reporter code."""
+    return mk.country_profile(_tables(spark, source_dir).combined())
+
+
+def new_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First export year of each country and commodity name."""
+    return mk.new_export_lines(_tables(spark, source_dir).combined())
+
+
+def export_value_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export value per year with continent and country subtotals."""
+    t = _tables(spark, source_dir)
+    return mk.export_value_rollup(t.combined(), t.countries)
+
+
+def export_jump_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tenfold year-on-year jumps or collapses of export series."""
+    return mk.export_jump_anomalies(_tables(spark, source_dir).combined())
+
+
+# ---------------------------------------------------------------- prices
+
+
+def price_yoy_all_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year world price change of every series."""
+    return pr.price_yoy_all_commodities(_tables(spark, source_dir).price_trends())
+
+
+def rolling_price_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-year rolling world price of every series."""
+    return pr.rolling_price_average(_tables(spark, source_dir).price_trends(), 3)
+
+
+def price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of every series' yearly world prices."""
+    return pr.price_volatility(_tables(spark, source_dir).price_trends())
+
+
+def price_premium_by_exporter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exporter price against world export price."""
+    return pr.price_premium_by_exporter(_tables(spark, source_dir).combined())
+
+
+def top_price_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty largest world export price moves, 2010 to 2022."""
+    return pr.top_price_movers(_tables(spark, source_dir).price_trends(), 2010, 2022, 20)
+
+
+def price_trend_slope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear price trend of every series with three or more years."""
+    return pr.price_trend_slope(_tables(spark, source_dir).price_trends(), 3)
+
+
+def price_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-year export price forecast from a log-linear trend."""
+    return pr.price_forecast(_tables(spark, source_dir).price_trends(), 5)
+
+
+# ---------------------------------------------------------------- distributions
+
+
+def price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile export unit prices."""
+    return ds.price_quantiles(_tables(spark, source_dir).combined())
+
+
+def unit_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows priced tenfold away from their group median."""
+    return ds.unit_price_outliers(_tables(spark, source_dir).combined())
+
+
+def approx_price_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median export unit price."""
+    return ds.approx_price_median(_tables(spark, source_dir).combined())
+
+
+def approx_reporting_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct reporters per price-mart group."""
+    return ds.approx_reporting_countries(_tables(spark, source_dir).combined())
+
+
+def approx_distinct_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct commodity codes per reporter, year and flow."""
+    return ds.approx_distinct_commodities(_tables(spark, source_dir).staged_value())

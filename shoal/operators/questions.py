@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.functions import ratio, species_match, trusted
+from shoal.functions import ratio, species_match
 from shoal.operators.joins import with_continent
 from shoal.operators.marts import trusted_exports, trusted_rows
 from shoal.operators.reference_sql import COMBINED_CTES

@@ -22,6 +22,7 @@ from shoal.operators import markets as mk
 from shoal.operators import prices as pr
 from shoal.operators import questions as q
 from shoal.operators.marts import sort_price_trends
+from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.operators.quality import check_accepted_values, check_not_null
 from shoal.operators.staging import rejected_fact_rows as _rejected
 from shoal.plans.inputs import TradeTables
@@ -30,6 +31,10 @@ from shoal.schemas import (
     MART_COMBINED,
     MART_PRICE_TRENDS,
     MART_TOP_EXPORTERS,
+    RAW_QUANTITY,
+    RAW_VALUE,
+    REF_COMMODITY,
+    REF_COUNTRY,
 )
 from shoal.session import run_dir
 from shoal.sources.tables import Warehouse, overwrite_table
@@ -391,3 +396,149 @@ def approx_reporting_countries(spark: SparkSession, source_dir: str) -> DataFram
 def approx_distinct_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct commodity codes per reporter, year and flow."""
     return ds.approx_distinct_commodities(_tables(spark, source_dir).staged_value())
+
+
+# ---------------------------------------------------------------- loads and refresh
+
+
+def _load_one(spark: SparkSession, source_dir: str, source: str, table: str) -> DataFrame:
+    from shoal.plans.inputs import source_paths
+    from shoal.sources import loaders
+
+    wh = _warehouse(spark, f"load-{table}")
+    path = source_paths(source_dir)[source]
+    load = {
+        RAW_VALUE: loaders.load_trade_value,
+        RAW_QUANTITY: loaders.load_trade_quantity,
+        REF_COMMODITY: loaders.load_commodities,
+        REF_COUNTRY: loaders.load_countries,
+    }[table]
+    load(spark, path, wh)
+    return wh.read(spark, table)
+
+
+def load_trade_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw value table after a load, read back from storage."""
+    return _load_one(spark, source_dir, "trade_value", RAW_VALUE)
+
+
+def load_trade_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw quantity table after a load, read back from storage."""
+    return _load_one(spark, source_dir, "trade_quantity", RAW_QUANTITY)
+
+
+def load_commodity_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded commodity lookup, read back from storage."""
+    return _load_one(spark, source_dir, "commodity_codes", REF_COMMODITY)
+
+
+def load_country_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded country lookup, read back from storage."""
+    return _load_one(spark, source_dir, "country_groups", REF_COUNTRY)
+
+
+def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read and rows stored for each of the four loads."""
+    from shoal.plans.inputs import source_paths
+    from shoal.plans.pipeline import load_all
+    from shoal.sources.loaders import load_row_counts as counts
+
+    wh = _warehouse(spark, "loads")
+    return counts(spark, load_all(spark, source_paths(source_dir), wh))
+
+
+def mart_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight declared checks, run on freshly built and stored marts."""
+    from shoal.operators.quality import quality_report
+    from shoal.plans.inputs import source_paths
+    from shoal.plans.pipeline import build_marts, load_all
+
+    wh = _warehouse(spark, "quality")
+    load_all(spark, source_paths(source_dir), wh)
+    return quality_report(build_marts(spark, wh))
+
+
+def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled refresh: load, build, check; returns the check report."""
+    from shoal.plans.inputs import source_paths
+    from shoal.plans.pipeline import refresh
+
+    return refresh(spark, source_paths(source_dir), _warehouse(spark, "refresh")).report
+
+
+def combined_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined table stored partitioned by year, read back whole."""
+    from shoal.plans.incremental import read_combined_by_year, store_combined_by_year
+
+    path = _warehouse(spark, "by-year").path("mart_trade_combined_by_year")
+    store_combined_by_year(_tables(spark, source_dir).combined(), path)
+    return read_combined_by_year(spark, path)
+
+
+def latest_value_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw value table with late revisions merged: one row per natural key,
+    the last in file order."""
+    from pyspark.sql import functions as F
+
+    from shoal.functions import null_tokens_to_null
+    from shoal.plans.incremental import latest_value_per_key as merge
+    from shoal.plans.incremental import with_file_order
+    from shoal.plans.inputs import source_paths
+    from shoal.schemas import FACT_COLUMNS
+
+    src = with_file_order(spark.read.parquet(source_paths(source_dir)["trade_value"]))
+    raw = src.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in FACT_COLUMNS], "_order")
+    return merge(raw)
+
+
+# An analyst's question as SQL over the stored marts: exporters by trusted value.
+EXPORTERS_BY_VALUE_QUERY = """
+SELECT country_name, SUM(value_usd) AS value_usd, SUM(quantity_tonnes) AS quantity_tonnes
+FROM mart_trade_combined
+WHERE trade_flow_code = 'E' AND data_quality_flag IN ('A', 'E') AND country_name IS NOT NULL
+GROUP BY country_name
+ORDER BY value_usd DESC, country_name
+"""
+
+
+def _adhoc(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shoal.plans.adhoc import adhoc_sql as run, publish_marts
+    from shoal.plans.inputs import source_paths
+    from shoal.plans.pipeline import build_marts, load_all
+
+    wh = _warehouse(spark, "adhoc")
+    load_all(spark, source_paths(source_dir), wh)
+    publish_marts(build_marts(spark, wh))
+    return run(spark, EXPORTERS_BY_VALUE_QUERY, 100)
+
+
+def adhoc_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An analyst's SQL over the stored marts, bounded to 100 rows."""
+    return _adhoc(spark, source_dir)
+
+
+def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chart series (first text and numeric columns, 20 rows) of the analyst query."""
+    from shoal.plans.adhoc import chart_series as series
+
+    return series(_adhoc(spark, source_dir))
+
+
+# What the analyst query returns, over the source tables.
+EXPORTERS_BY_VALUE_SQL = COMBINED_CTES + """
+SELECT country_name, SUM(value_usd) AS value_usd, SUM(quantity_tonnes) AS quantity_tonnes
+FROM combined
+WHERE trade_flow_code = 'E' AND data_quality_flag IN ('A', 'E') AND country_name IS NOT NULL
+GROUP BY country_name
+ORDER BY value_usd DESC, country_name
+LIMIT 100
+"""
+
+EXPORTERS_BY_VALUE_CHART_SQL = COMBINED_CTES + """
+SELECT country_name, SUM(value_usd) AS value_usd
+FROM combined
+WHERE trade_flow_code = 'E' AND data_quality_flag IN ('A', 'E') AND country_name IS NOT NULL
+GROUP BY country_name
+ORDER BY value_usd DESC, country_name
+LIMIT 20
+"""

@@ -542,3 +542,102 @@ GROUP BY country_name
 ORDER BY value_usd DESC, country_name
 LIMIT 20
 """
+
+
+# ---------------------------------------------------------------- graphs and models
+
+
+def commodity_name_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commodity codes grouped into families sharing a name, transitively."""
+    from pyspark.sql import functions as F
+
+    from shoal.functions import null_tokens_to_null
+    from shoal.operators.families import commodity_name_families as families
+    from shoal.plans.inputs import source_paths
+    from shoal.sources.files import read_source
+
+    src = read_source(spark, source_paths(source_dir)["commodity_codes"], multi_line=True)
+    codes = src.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in ("Code", "Name_En", "Name_Fr")])
+    return families(codes)
+
+
+def quantity_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated tonnes for combined rows that have a value but no quantity."""
+    from shoal.operators.imputation import impute_quantities
+
+    return impute_quantities(_tables(spark, source_dir).combined())
+
+
+def country_export_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reporters clustered by the species-group mix of their exports."""
+    from shoal.operators.clusters import country_export_clusters as clusters
+
+    return clusters(_tables(spark, source_dir).combined())
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_sources(source_dir: str) -> dict[str, str]:
+    from shoal.plans.inputs import source_paths
+
+    return source_paths(source_dir)
+
+
+def stream_value_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value rows staged by a stream over the value files, read back."""
+    from shoal.streaming.ingest import stream_staged_facts
+
+    wh = _warehouse(spark, "stream-value")
+    out = wh.path("stg_trade_value")
+    stream_staged_facts(spark, _stream_sources(source_dir)["trade_value"], "value", out, wh.path("_checkpoint")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_quantity_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity rows staged by a stream over the quantity files, read back."""
+    from shoal.streaming.ingest import stream_staged_facts
+
+    wh = _warehouse(spark, "stream-quantity")
+    out = wh.path("stg_trade_quantity")
+    stream_staged_facts(
+        spark, _stream_sources(source_dir)["trade_quantity"], "quantity", out, wh.path("_checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dropped fact rows quarantined by a stream over both fact files."""
+    from shoal.streaming.ingest import stream_rejected
+
+    wh = _warehouse(spark, "stream-rejected")
+    out = wh.path("rejected_fact_rows")
+    src = _stream_sources(source_dir)
+    stream_rejected(spark, src["trade_value"], src["trade_quantity"], out, wh.path("_checkpoint")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def _run_combined_stream(spark: SparkSession, source_dir: str, label: str):
+    from shoal.streaming.combined import CombinedStream
+
+    t = _tables(spark, source_dir)
+    src = _stream_sources(source_dir)
+    stream = CombinedStream(spark, run_dir(spark, label), t.countries, t.commodities)
+    stream.start(src["trade_value"], src["trade_quantity"]).awaitTermination()
+    return stream
+
+
+def stream_combined_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined table kept current by a stream over both fact files."""
+    from shoal.streaming.combined import read_stream_combined
+
+    stream = _run_combined_stream(spark, source_dir, "stream-combined")
+    return read_stream_combined(spark, stream.paths.combined)
+
+
+def stream_export_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted export totals per country and year kept current by a stream."""
+    from shoal.streaming.combined import read_stream_totals
+
+    stream = _run_combined_stream(spark, source_dir, "stream-totals")
+    return read_stream_totals(spark, stream.paths.totals)

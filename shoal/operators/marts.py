@@ -104,3 +104,18 @@ def build_price_trends(combined: DataFrame) -> DataFrame:
 def sort_price_trends(trends: DataFrame) -> DataFrame:
     """Read order of the price mart: year, then commodity name, then the rest of the key."""
     return trends.orderBy("trade_year", "commodity_name", "isscaap_group", "trade_flow_label")
+
+
+def export_totals_by_country_year(combined: DataFrame) -> DataFrame:
+    """Trusted export value, rows and tonnes per named country and year."""
+    return (
+        trusted_exports(combined)
+        .filter(F.col("country_name").isNotNull())
+        .groupBy("country_name", "trade_year")
+        .agg(
+            F.sum("value_usd").alias("value_usd"),
+            F.count(F.lit(1)).alias("record_count"),
+            F.sum("quantity_tonnes").alias("quantity_tonnes"),
+        )
+    )
+

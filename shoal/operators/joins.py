@@ -35,8 +35,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def join_value_quantity(value: DataFrame, quantity: DataFrame) -> DataFrame:
-    """Attach quantity_tonnes to staged value rows on the natural key."""
-    q = quantity.select(*NATURAL_KEY, "quantity_tonnes")
+    """Attach quantity_tonnes to staged value rows on the natural key.
+
+    Both sides are fact tables that grow with the data, so the quantity side
+    is never broadcast (a compressed file can look small to the planner's
+    size estimate while decoding to far more): the join is a sort-merge join
+    on the natural key, which spills rather than failing, and adaptive
+    execution splits a skewed partition if one appears.
+    """
+    q = quantity.select(*NATURAL_KEY, "quantity_tonnes").hint("merge")
     return value.join(q, on=NATURAL_KEY, how="left")
 
 

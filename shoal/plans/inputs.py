@@ -15,7 +15,7 @@ from shoal.operators.joins import DEFAULT_BROADCAST_ROWS
 from shoal.operators.marts import build_price_trends, build_top_exporters, build_trade_combined
 from shoal.operators.staging import stage_trade_quantity, stage_trade_value
 from shoal.schemas import RAW_QUANTITY, RAW_VALUE, REF_COMMODITY, REF_COUNTRY
-from shoal.sources.files import read_source, source_path
+from shoal.sources.files import read_source, source_path, spread_small_input
 from shoal.sources.loaders import conform_commodities, conform_countries, conform_trade_facts
 from shoal.sources.tables import Warehouse
 
@@ -47,8 +47,8 @@ class TradeTables:
         """Source files conformed exactly as the loaders would store them."""
         p = source_paths(source_dir, fmt)
         return cls(
-            raw_value=conform_trade_facts(read_source(spark, p[SOURCE_VALUE], fmt)),
-            raw_quantity=conform_trade_facts(read_source(spark, p[SOURCE_QUANTITY], fmt)),
+            raw_value=conform_trade_facts(spread_small_input(read_source(spark, p[SOURCE_VALUE], fmt))),
+            raw_quantity=conform_trade_facts(spread_small_input(read_source(spark, p[SOURCE_QUANTITY], fmt))),
             commodities=conform_commodities(read_source(spark, p[SOURCE_COMMODITIES], fmt, multi_line=True)),
             countries=conform_countries(read_source(spark, p[SOURCE_COUNTRIES], fmt, multi_line=True)),
         )

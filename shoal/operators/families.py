@@ -9,11 +9,15 @@ families are its connected components, found by min-label propagation:
     each name takes the smallest label among its codes;
     each code takes the smallest label among its names (and its own);
 
-repeated until no label changes. Each round is two grouped aggregations and
-two equi-joins, so a name shared by very many codes is combined map-side
-rather than gathered in one task; the rounds needed grow with the longest
-chain of links, not with the data. Labels are checkpointed every round so the
-lineage stays one round deep and a lost executor recomputes one round only.
+    each code then also takes its label's own label (pointer jumping);
+
+repeated until no label changes. Pointer jumping halves the distance to a
+component's smallest code every round, so the rounds needed grow with the
+logarithm of the longest chain of links, not with the data or the chain.
+Each round is grouped aggregations and equi-joins, so a name shared by very
+many codes is combined map-side rather than gathered in one task. Labels are
+checkpointed every round so the lineage stays one round deep and a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from shoal.operators.joins import broadcast_if_small
 from shoal.operators.reference_sql import null_token_sql
 from shoal.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 64
 
 
 def name_links(codes: DataFrame, code: str = "Code", name_en: str = "Name_En", name_fr: str = "Name_Fr") -> DataFrame:
@@ -51,9 +55,14 @@ def connected_labels(codes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         offered = edges.join(broadcast_if_small(node_min), "node").groupBy("code").agg(
             F.min("node_label").alias("offer")
         )
+        stepped = labels.join(offered, "code", "left").select(
+            "code", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: adopt the label of the code named by the label.
+        parent = stepped.select(F.col("code").alias("_parent"), F.col("label").alias("_parent_label"))
         updated = (
-            labels.join(offered, "code", "left")
-            .select("code", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+            stepped.join(parent, stepped["label"] == parent["_parent"], "left")
+            .select("code", F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = (

@@ -1,0 +1,154 @@
+"""Each job against the SQL statement that says what it returns.
+
+The SQL runs in DuckDB over the same source tables registered as views; the
+job runs in Spark. Results are compared as multisets, floats within a
+relative tolerance (the engines add in different orders).
+"""
+
+import os
+
+import duckdb
+import pytest
+
+from shoal import jobs
+from shoal.operators import audits as au
+from shoal.operators import distributions as ds
+from shoal.operators import families as fam
+from shoal.operators import markets as mk
+from shoal.operators import prices as pr
+from shoal.operators import quality as qu
+from shoal.operators import questions as q
+from shoal.operators import reference_sql as ref
+from shoal.operators import staging as st
+from shoal.sources import loaders as ld
+from tests.helpers import rows_close, sorted_rows
+
+CASES = {
+    "stage_trade_value": (jobs.stage_trade_value, ref.STAGE_TRADE_VALUE_SQL),
+    "stage_trade_quantity": (jobs.stage_trade_quantity, ref.STAGE_TRADE_QUANTITY_SQL),
+    "build_trade_combined": (jobs.build_trade_combined, ref.TRADE_COMBINED_SQL),
+    "build_top_exporters": (jobs.build_top_exporters, ref.TOP_EXPORTERS_SQL),
+    "build_price_trends": (jobs.build_price_trends, ref.PRICE_TRENDS_SQL),
+    "rejected_fact_rows": (jobs.rejected_fact_rows, st.REJECTED_FACT_ROWS_SQL),
+    "check_not_null": (jobs.check_not_null_job, qu.QUANTITY_NOT_NULL_FAILURES_SQL),
+    "check_accepted_values": (jobs.check_accepted_values_job, qu.FLOW_CODE_ACCEPTED_FAILURES_SQL),
+    "weekly_refresh": (jobs.weekly_refresh, qu.MART_QUALITY_REPORT_SQL),
+    "load_country_groups": (jobs.load_country_groups, ld.LOAD_COUNTRY_GROUPS_SQL),
+    "load_row_counts": (jobs.load_row_counts, ld.LOAD_ROW_COUNTS_SQL),
+    "top_exporting_countries": (jobs.top_exporting_countries, q.TOP_EXPORTING_COUNTRIES_SQL),
+    "price_history": (jobs.price_history, q.PRICE_HISTORY_SQL),
+    "imports_by_continent": (jobs.imports_by_continent, q.IMPORTS_BY_CONTINENT_SQL),
+    "top_commodities": (jobs.top_commodities, q.TOP_COMMODITIES_SQL),
+    "export_increase": (jobs.export_increase, q.EXPORT_INCREASE_SQL),
+    "top_commodity_by_volume": (jobs.top_commodity_by_volume, q.TOP_COMMODITY_BY_VOLUME_SQL),
+    "compare_countries": (jobs.compare_countries, q.COMPARE_COUNTRIES_SQL),
+    "export_share": (jobs.export_share, q.EXPORT_SHARE_SQL),
+    "price_change": (jobs.price_change, q.PRICE_CHANGE_SQL),
+    "export_growth_multiple": (jobs.export_growth_multiple, q.EXPORT_GROWTH_MULTIPLE_SQL),
+    "natural_key_duplicates": (jobs.natural_key_duplicates, au.NATURAL_KEY_DUPLICATES_SQL),
+    "exact_duplicate_rows": (jobs.exact_duplicate_rows, au.EXACT_DUPLICATE_ROWS_SQL),
+    "unmatched_country_codes": (jobs.unmatched_country_codes, au.UNMATCHED_COUNTRY_CODES_SQL),
+    "unmatched_commodity_codes": (jobs.unmatched_commodity_codes, au.UNMATCHED_COMMODITY_CODES_SQL),
+    "orphan_quantities": (jobs.orphan_quantities, au.ORPHAN_QUANTITIES_SQL),
+    "shared_commodity_names": (jobs.shared_commodity_names, au.SHARED_COMMODITY_NAMES_SQL),
+    "status_profile": (jobs.status_profile, au.STATUS_PROFILE_SQL),
+    "yearly_coverage": (jobs.yearly_coverage, au.YEARLY_COVERAGE_SQL),
+    "estimated_value_share": (jobs.estimated_value_share, au.ESTIMATED_VALUE_SHARE_SQL),
+    "series_gaps": (jobs.series_gaps, au.SERIES_GAPS_SQL),
+    "flag_conflicts": (jobs.flag_conflicts, au.FLAG_CONFLICTS_SQL),
+    "mixed_measure_keys": (jobs.mixed_measure_keys, au.MIXED_MEASURE_KEYS_SQL),
+    "decade_top_exporters": (jobs.decade_top_exporters, mk.DECADE_TOP_EXPORTERS_SQL),
+    "export_rank_by_year": (jobs.export_rank_by_year, mk.EXPORT_RANK_BY_YEAR_SQL),
+    "leading_exporter_by_commodity": (jobs.leading_exporter_by_commodity, mk.LEADING_EXPORTER_BY_COMMODITY_SQL),
+    "export_market_share": (jobs.export_market_share, mk.EXPORT_MARKET_SHARE_SQL),
+    "exporter_concentration": (jobs.exporter_concentration, mk.EXPORTER_CONCENTRATION_SQL),
+    "trade_balance": (jobs.trade_balance, mk.TRADE_BALANCE_SQL),
+    "reexport_ratio": (jobs.reexport_ratio, mk.REEXPORT_RATIO_SQL),
+    "export_cagr": (jobs.export_cagr, mk.EXPORT_CAGR_SQL),
+    "cumulative_exports": (jobs.cumulative_exports, mk.CUMULATIVE_EXPORTS_SQL),
+    "continent_trade_summary": (jobs.continent_trade_summary, mk.CONTINENT_TRADE_SUMMARY_SQL),
+    "species_group_summary": (jobs.species_group_summary, mk.SPECIES_GROUP_SUMMARY_SQL),
+    "country_profile": (jobs.country_profile, mk.COUNTRY_PROFILE_SQL),
+    "new_export_lines": (jobs.new_export_lines, mk.NEW_EXPORT_LINES_SQL),
+    "export_value_rollup": (jobs.export_value_rollup, mk.EXPORT_VALUE_ROLLUP_SQL),
+    "export_jump_anomalies": (jobs.export_jump_anomalies, mk.EXPORT_JUMP_ANOMALIES_SQL),
+    "price_yoy_all_commodities": (jobs.price_yoy_all_commodities, pr.PRICE_YOY_ALL_COMMODITIES_SQL),
+    "rolling_price_average": (jobs.rolling_price_average, pr.ROLLING_PRICE_AVERAGE_SQL),
+    "price_volatility": (jobs.price_volatility, pr.PRICE_VOLATILITY_SQL),
+    "price_premium_by_exporter": (jobs.price_premium_by_exporter, pr.PRICE_PREMIUM_BY_EXPORTER_SQL),
+    "top_price_movers": (jobs.top_price_movers, pr.TOP_PRICE_MOVERS_SQL),
+    "price_trend_slope": (jobs.price_trend_slope, pr.PRICE_TREND_SLOPE_SQL),
+    "price_forecast": (jobs.price_forecast, pr.PRICE_FORECAST_SQL),
+    "price_quantiles": (jobs.price_quantiles, ds.PRICE_QUANTILES_SQL),
+    "unit_price_outliers": (jobs.unit_price_outliers, ds.UNIT_PRICE_OUTLIERS_SQL),
+    "commodity_name_families": (jobs.commodity_name_families, fam.COMMODITY_NAME_FAMILIES_SQL),
+    "adhoc_sql": (jobs.adhoc_sql, jobs.EXPORTERS_BY_VALUE_SQL),
+}
+
+TABLES = ("trade_value", "trade_quantity", "commodity_codes", "country_groups")
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, folder, duck, name):
+    job, sql = CASES[name]
+    got = sorted_rows(job(spark, folder).collect())
+    expect = sorted_rows(duck.execute(sql).fetchall())
+    assert len(got) == len(expect)
+    assert rows_close(got, expect, rel=1e-6)
+
+
+def test_approximations_within_bounds(spark, folder):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from shoal.plans.inputs import TradeTables
+
+    t = TradeTables.from_sources(spark, folder)
+    approx = ds.approx_reporting_countries(t.combined())
+    exact = t.price_trends().select(*["trade_year", "commodity_name", "isscaap_group", "trade_flow_label"],
+                                    "reporting_country_count")
+    keys = ["trade_year", "commodity_name", "isscaap_group", "trade_flow_label"]
+    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "full")
+    bad = joined.filter(
+        F.col("approx_reporting_countries").isNull() | F.col("reporting_country_count").isNull()
+        | (F.abs(F.col("approx_reporting_countries") - F.col("reporting_country_count"))
+           > 0.05 * F.col("reporting_country_count"))
+    )
+    assert bad.count() == 0
+
+    med = {(r.commodity_name, r.trade_year): (r.n, r.approx_median) for r in ds.approx_price_median(t.combined()).collect()}
+    ranked = {}
+    for r in t.combined().filter("trade_flow_code = 'E' AND data_quality_flag IN ('A','E') AND commodity_name IS NOT NULL "
+                                 "AND trade_year IS NOT NULL AND unit_price_usd_per_tonne IS NOT NULL").collect():
+        ranked.setdefault((r.commodity_name, r.trade_year), []).append(r.unit_price_usd_per_tonne)
+    assert set(med) == set(ranked)
+    for key, vals in ranked.items():
+        vals.sort()
+        n, m = med[key]
+        assert n == len(vals)
+        target = math.ceil(n / 2)
+        slack = math.ceil(0.01 * n)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == m]
+        assert any(abs(rk - target) <= slack for rk in ranks), key
+
+    dc = ds.approx_distinct_commodities(t.staged_value())
+    exact_dc = t.staged_value().groupBy("country_un_code", "trade_year", "trade_flow_code").agg(
+        F.count_distinct("commodity_fao_code").alias("d"))
+    k2 = ["country_un_code", "trade_year", "trade_flow_code"]
+    j2 = dc.join(exact_dc, [dc[k].eqNullSafe(exact_dc[k]) for k in k2])
+    assert j2.count() == exact_dc.count()
+    assert j2.filter(F.abs(F.col("approx_commodities") - F.col("d")) > 0.05 * F.col("d")).count() == 0

@@ -44,6 +44,11 @@ def _tables(spark: SparkSession, source_dir: str) -> TradeTables:
     return TradeTables.from_sources(spark, source_dir)
 
 
+def _exports(spark: SparkSession, source_dir: str, **years) -> TradeTables:
+    """Tables limited to flow E (and optionally years), for export questions."""
+    return _tables(spark, source_dir).restrict(flows=["E"], **years)
+
+
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(run_dir(spark, label))
 
@@ -121,33 +126,33 @@ def check_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_exporting_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five largest shrimp exporters in 2022."""
-    return q.top_exporting_countries(_tables(spark, source_dir).combined(), "shrimp", 2022, 5)
+    return q.top_exporting_countries(_exports(spark, source_dir, years=[2022]).combined(), "shrimp", 2022, 5)
 
 
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """World salmon export price by year since 2000."""
-    return q.price_history(_tables(spark, source_dir).combined(), "salmon", 2000, "E")
+    return q.price_history(_exports(spark, source_dir, since=2000).combined(), "salmon", 2000, "E")
 
 
 def imports_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The leading importing continent in 2020."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir).restrict(flows=["I"], years=[2020])
     return q.imports_by_continent(t.combined(), t.countries, 2020, 1)
 
 
 def top_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten largest export commodity names in 2023."""
-    return q.top_commodities(_tables(spark, source_dir).combined(), 2023, 10)
+    return q.top_commodities(_exports(spark, source_dir, years=[2023]).combined(), 2023, 10)
 
 
 def export_increase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten countries with the largest gain in tuna exports, 2010 to 2022."""
-    return q.export_increase(_tables(spark, source_dir).combined(), "tuna", 2010, 2022, 10)
+    return q.export_increase(_exports(spark, source_dir, years=[2010, 2022]).combined(), "tuna", 2010, 2022, 10)
 
 
 def top_commodity_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's leading export commodity by tonnes."""
-    return q.top_commodity_by_volume(_tables(spark, source_dir).combined(), None, 1)
+    return q.top_commodity_by_volume(_exports(spark, source_dir).combined(), None, 1)
 
 
 def _leader_names(combined: DataFrame, **kw) -> list[str]:
@@ -157,7 +162,7 @@ def _leader_names(combined: DataFrame, **kw) -> list[str]:
 
 def compare_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Salmon exports 2010-2023 of the two leading salmon exporters of that span, side by side."""
-    combined = _tables(spark, source_dir).combined()
+    combined = _exports(spark, source_dir, since=2010, until=2023).combined()
     names = _leader_names(combined, species="salmon", since=2010, until=2023, n=2)
     names += [None] * (2 - len(names))
     return q.compare_countries(combined, "salmon", names[0], names[1], 2010, 2023)
@@ -165,20 +170,21 @@ def compare_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of world salmon exports since 2000 held by the two leading salmon exporters."""
-    combined = _tables(spark, source_dir).combined()
+    combined = _exports(spark, source_dir, since=2000).combined()
     names = _leader_names(combined, species="salmon", since=2000, n=2)
     return q.export_share(combined, "salmon", names, 2000)
 
 
 def price_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of the world shrimp export price, 2010 to 2022."""
-    return q.price_change(_tables(spark, source_dir).combined(), "shrimp", 2010, 2022, "E")
+    return q.price_change(_exports(spark, source_dir, years=[2010, 2022]).combined(), "shrimp", 2010, 2022, "E")
 
 
 def export_growth_multiple(spark: SparkSession, source_dir: str) -> DataFrame:
     """Growth multiple 1990 to 2023 of the leading exporter's total export value."""
-    combined = _tables(spark, source_dir).combined()
-    names = _leader_names(combined, n=1)
+    # The leader is chosen over all years, then only the two years are compared.
+    names = _leader_names(_exports(spark, source_dir).combined(), n=1)
+    combined = _exports(spark, source_dir, years=[1990, 2023]).combined()
     return q.export_growth_multiple(combined, names[0] if names else None, 1990, 2023)
 
 
@@ -257,27 +263,27 @@ def mixed_measure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decade_top_exporters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five leading exporters per decade and commodity name."""
-    return mk.decade_top_exporters(_tables(spark, source_dir).top_exporters(), 5)
+    return mk.decade_top_exporters(_exports(spark, source_dir).top_exporters(), 5)
 
 
 def export_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exporters ranked per commodity name and year."""
-    return mk.export_rank_by_year(_tables(spark, source_dir).combined())
+    return mk.export_rank_by_year(_exports(spark, source_dir).combined())
 
 
 def leading_exporter_by_commodity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leading exporter and its world share per commodity name and year."""
-    return mk.leading_exporter_by_commodity(_tables(spark, source_dir).combined())
+    return mk.leading_exporter_by_commodity(_exports(spark, source_dir).combined())
 
 
 def export_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every exporter's world share per commodity name and year."""
-    return mk.export_market_share(_tables(spark, source_dir).combined())
+    return mk.export_market_share(_exports(spark, source_dir).combined())
 
 
 def exporter_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exporters, Herfindahl index and top share per commodity name and year."""
-    return mk.exporter_concentration(_tables(spark, source_dir).combined())
+    return mk.exporter_concentration(_exports(spark, source_dir).combined())
 
 
 def trade_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,12 +298,12 @@ def reexport_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_cagr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compound annual export growth per country, 2000 to 2020."""
-    return mk.export_cagr(_tables(spark, source_dir).combined(), 2000, 2020)
+    return mk.export_cagr(_exports(spark, source_dir, years=[2000, 2020]).combined(), 2000, 2020)
 
 
 def cumulative_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running export totals per country."""
-    return mk.cumulative_exports(_tables(spark, source_dir).combined())
+    return mk.cumulative_exports(_exports(spark, source_dir).combined())
 
 
 def continent_trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,18 +324,18 @@ def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """First export year of each country and commodity name."""
-    return mk.new_export_lines(_tables(spark, source_dir).combined())
+    return mk.new_export_lines(_exports(spark, source_dir).combined())
 
 
 def export_value_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export value per year with continent and country subtotals."""
-    t = _tables(spark, source_dir)
+    t = _exports(spark, source_dir)
     return mk.export_value_rollup(t.combined(), t.countries)
 
 
 def export_jump_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tenfold year-on-year jumps or collapses of export series."""
-    return mk.export_jump_anomalies(_tables(spark, source_dir).combined())
+    return mk.export_jump_anomalies(_exports(spark, source_dir).combined())
 
 
 # ---------------------------------------------------------------- prices
@@ -352,7 +358,7 @@ def price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_premium_by_exporter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exporter price against world export price."""
-    return pr.price_premium_by_exporter(_tables(spark, source_dir).combined())
+    return pr.price_premium_by_exporter(_exports(spark, source_dir).combined())
 
 
 def top_price_movers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,7 +381,7 @@ def price_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact 10th, 50th and 90th percentile export unit prices."""
-    return ds.price_quantiles(_tables(spark, source_dir).combined())
+    return ds.price_quantiles(_exports(spark, source_dir).combined())
 
 
 def unit_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,7 +391,7 @@ def unit_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_price_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median export unit price."""
-    return ds.approx_price_median(_tables(spark, source_dir).combined())
+    return ds.approx_price_median(_exports(spark, source_dir).combined())
 
 
 def approx_reporting_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -572,7 +578,7 @@ def country_export_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reporters clustered by the species-group mix of their exports."""
     from shoal.operators.clusters import country_export_clusters as clusters
 
-    return clusters(_tables(spark, source_dir).combined())
+    return clusters(_exports(spark, source_dir).combined())
 
 
 # ---------------------------------------------------------------- streams

@@ -7,15 +7,17 @@ so a question built on it reads only the columns and rows it needs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal.operators.joins import DEFAULT_BROADCAST_ROWS
 from shoal.operators.marts import build_price_trends, build_top_exporters, build_trade_combined
 from shoal.operators.staging import stage_trade_quantity, stage_trade_value
 from shoal.schemas import RAW_QUANTITY, RAW_VALUE, REF_COMMODITY, REF_COUNTRY
-from shoal.sources.files import read_source, source_path, spread_small_input
+from shoal.sources.files import read_source, source_path
 from shoal.sources.loaders import conform_commodities, conform_countries, conform_trade_facts
 from shoal.sources.tables import Warehouse
 
@@ -40,6 +42,10 @@ class TradeTables:
     commodities: DataFrame
     countries: DataFrame
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    flows: tuple[str, ...] | None = None
+    years: tuple[int, ...] | None = None
+    since: int | None = None
+    until: int | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -47,8 +53,8 @@ class TradeTables:
         """Source files conformed exactly as the loaders would store them."""
         p = source_paths(source_dir, fmt)
         return cls(
-            raw_value=conform_trade_facts(spread_small_input(read_source(spark, p[SOURCE_VALUE], fmt))),
-            raw_quantity=conform_trade_facts(spread_small_input(read_source(spark, p[SOURCE_QUANTITY], fmt))),
+            raw_value=conform_trade_facts(read_source(spark, p[SOURCE_VALUE], fmt)),
+            raw_quantity=conform_trade_facts(read_source(spark, p[SOURCE_QUANTITY], fmt)),
             commodities=conform_commodities(read_source(spark, p[SOURCE_COMMODITIES], fmt, multi_line=True)),
             countries=conform_countries(read_source(spark, p[SOURCE_COUNTRIES], fmt, multi_line=True)),
         )
@@ -68,11 +74,49 @@ class TradeTables:
             self._cache[key] = make()
         return self._cache[key]
 
+    def restrict(
+        self,
+        *,
+        flows: Sequence[str] | None = None,
+        years: Sequence[int] | None = None,
+        since: int | None = None,
+        until: int | None = None,
+    ) -> "TradeTables":
+        """The same tables limited to some flow codes and years.
+
+        Value and quantity rows match only on equal flow and year, so
+        limiting both staged tables gives exactly the combined rows of those
+        flows and years. Applying the limit to the quantity side explicitly
+        matters: the optimizer cannot carry a filter on the combined table
+        across the join, because it rewrites the NULL-token expressions of
+        the key columns, so without it every quantity row would be staged
+        and shuffled for a one-year question.
+        """
+        return replace(
+            self,
+            flows=tuple(flows) if flows is not None else self.flows,
+            years=tuple(years) if years is not None else self.years,
+            since=since if since is not None else self.since,
+            until=until if until is not None else self.until,
+            _cache={},
+        )
+
+    def _limit(self, staged: DataFrame) -> DataFrame:
+        if self.flows is not None:
+            staged = staged.filter(F.col("trade_flow_code").isin(*self.flows))
+        if self.years is not None:
+            staged = staged.filter(F.col("trade_year").isin(*self.years))
+        if self.since is not None:
+            staged = staged.filter(F.col("trade_year") >= self.since)
+        if self.until is not None:
+            staged = staged.filter(F.col("trade_year") <= self.until)
+        return staged
+
     def staged_value(self) -> DataFrame:
-        return self._memo("sv", lambda: stage_trade_value(self.raw_value))
+        return self._memo("sv", lambda: self._limit(stage_trade_value(self.raw_value)))
 
     def staged_quantity(self) -> DataFrame:
-        return self._memo("sq", lambda: stage_trade_quantity(self.raw_quantity))
+        return self._memo("sq", lambda: self._limit(stage_trade_quantity(self.raw_quantity)))
 
     def combined(self) -> DataFrame:
         return self._memo(

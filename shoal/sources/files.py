@@ -41,21 +41,6 @@ def read_source(
     return df.select(*casts)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a source with fewer input splits than the session has cores over
-    all cores, so per-row parsing runs in parallel. Rows are placed by a hash
-    of all their fields, which is deterministic on retry without the local
-    sort a round-robin spread needs.
-
-    A large input already has far more splits than cores and is returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return df
-
-
 def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     """Path of a named source table inside a folder of source files."""
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"

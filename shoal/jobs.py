@@ -484,17 +484,9 @@ def combined_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_value_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw value table with late revisions merged: one row per natural key,
     the last in file order."""
-    from pyspark.sql import functions as F
-
-    from shoal.functions import null_tokens_to_null
-    from shoal.plans.incremental import latest_value_per_key as merge
-    from shoal.plans.incremental import with_file_order
-    from shoal.plans.inputs import source_paths
-    from shoal.schemas import FACT_COLUMNS
+    from shoal.operators.revisions import latest_value_per_key as merge
 
-    src = with_file_order(spark.read.parquet(source_paths(source_dir)["trade_value"]))
-    raw = src.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in FACT_COLUMNS], "_order")
-    return merge(raw)
+    return merge(_raw_value_in_file_order(spark, source_dir))
 
 
 # An analyst's question as SQL over the stored marts: exporters by trusted value.
@@ -647,3 +639,29 @@ def stream_export_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
     stream = _run_combined_stream(spark, source_dir, "stream-totals")
     return read_stream_totals(spark, stream.paths.totals)
+
+
+def _raw_value_in_file_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from shoal.functions import null_tokens_to_null
+    from shoal.operators.revisions import with_file_order
+    from shoal.plans.inputs import source_paths
+    from shoal.schemas import FACT_COLUMNS
+
+    src = with_file_order(spark.read.parquet(source_paths(source_dir)["trade_value"]))
+    return src.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in FACT_COLUMNS], "_order")
+
+
+def revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: keys revised later in the value file and how much the totals move."""
+    from shoal.operators.revisions import revision_impact as impact
+
+    return impact(_raw_value_in_file_order(spark, source_dir))
+
+
+def unit_value_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain-linked Fisher export unit value index, one row per year."""
+    from shoal.operators.indices import unit_value_index as index
+
+    return index(_exports(spark, source_dir).combined(), "E")

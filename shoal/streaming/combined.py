@@ -38,7 +38,13 @@ from shoal.streaming.ingest import read_fact_stream
 
 BUCKET = "key_bucket"
 YEAR = "trade_year"
-DEFAULT_BUCKETS = 4
+YEARS_SPANNED = 50  # about the number of distinct years the tables hold
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Key buckets per year: enough that (year, bucket) cells number about the
+    shuffle partitions, so a batch touching a few years still spreads its work."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // YEARS_SPANNED)
 
 _FACT_COLUMNS = [
     "source",
@@ -100,14 +106,14 @@ class CombinedStream:
         countries: DataFrame,
         commodities: DataFrame,
         *,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.spark = spark
         self.paths = CombinedStreamPaths(root.rstrip("/"))
         self.countries = broadcast_if_small(countries, max_broadcast_rows)
         self.commodities = broadcast_if_small(commodities, max_broadcast_rows)
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.max_broadcast_rows = max_broadcast_rows
 
     def facts_stream(self, value_source: str, quantity_source: str, fmt: str = "parquet",

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions import decade, flow_label, ratio, trusted, unit_price
+from shoal.operators.aggregates import (
+    mean_unit_price_col,
+    record_count_col,
+    reporting_countries_col,
+    total_tonnes,
+    total_value,
+)
 from shoal.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     join_commodity,
     join_country,
     join_value_quantity,
 )
-from shoal.schemas import COMBINED_COLUMNS, PRICE_TRENDS_KEY, TOP_EXPORTERS_KEY
+from shoal.schemas import COMBINED_COLUMNS, PRICE_TRENDS_KEY, TOP_EXPORTERS_KEY, TRUSTED_FLAGS
 
 
 def build_trade_combined(
@@ -38,9 +47,14 @@ def build_trade_combined(
     return combined.select(*COMBINED_COLUMNS)
 
 
+def filter_trusted_flags(combined: DataFrame, flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
+    """Rows whose value flag is one of ``flags`` (official and estimated by default)."""
+    return combined.filter(trusted("data_quality_flag", flags))
+
+
 def trusted_rows(combined: DataFrame) -> DataFrame:
     """Rows with an official or estimated value flag."""
-    return combined.filter(trusted())
+    return filter_trusted_flags(combined)
 
 
 def trusted_exports(combined: DataFrame) -> DataFrame:
@@ -69,10 +83,10 @@ def build_top_exporters(combined: DataFrame) -> DataFrame:
     NULL when no row has a quantity; record_count includes unpriced rows.
     """
     agg = filter_named_exports(combined).groupBy(*TOP_EXPORTERS_KEY).agg(
-        F.sum("value_usd").alias("total_export_value_usd"),
-        F.sum("quantity_tonnes").alias("total_export_tonnes"),
-        F.avg("unit_price_usd_per_tonne").alias("avg_unit_price_usd_per_tonne"),
-        F.count(F.lit(1)).alias("record_count"),
+        total_value().alias("total_export_value_usd"),
+        total_tonnes().alias("total_export_tonnes"),
+        mean_unit_price_col().alias("avg_unit_price_usd_per_tonne"),
+        record_count_col().alias("record_count"),
     )
     return agg.select(
         *TOP_EXPORTERS_KEY,
@@ -88,9 +102,9 @@ def build_price_trends(combined: DataFrame) -> DataFrame:
     """World volume-weighted price, value, tonnes and reporter count per year,
     commodity name, group and flow label."""
     agg = filter_priced_rows(combined).groupBy(*PRICE_TRENDS_KEY).agg(
-        F.sum("value_usd").alias("global_total_value_usd"),
-        F.sum("quantity_tonnes").alias("global_total_tonnes"),
-        F.count_distinct("country_un_code").alias("reporting_country_count"),
+        total_value().alias("global_total_value_usd"),
+        total_tonnes().alias("global_total_tonnes"),
+        reporting_countries_col().alias("reporting_country_count"),
     )
     return agg.select(
         *PRICE_TRENDS_KEY,

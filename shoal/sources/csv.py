@@ -46,10 +46,16 @@ def read_csv_text(
     and only where needed for the large fact files.
     """
     header = read_csv_header(spark, path, encoding)
-    options = dict(header=True, encoding=encoding, escape='"', multiLine=multi_line, nullValue=None)
     if not skip_bad_lines:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-        return spark.read.schema(schema).options(**{k: v for k, v in options.items() if v is not None}).csv(path)
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("encoding", encoding)
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .csv(path)
+        )
 
     # The overflow rule depends on every column being parsed.
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")

@@ -67,3 +67,22 @@ def test_stored_mart_reads_prune_years(spark, sample, scratch):
     text = formatted(df)
     assert "PartitionFilters: [isnotnull(trade_year" in text and "(trade_year#" in text
     assert "PushedFilters: [IsNotNull(trade_flow_code), EqualTo(trade_flow_code,E)]" in text
+
+
+def test_lookup_over_the_bound_is_joined_without_broadcast(spark, sample):
+    from dataclasses import replace
+
+    from tests.helpers import sorted_rows
+
+    small = TradeTables.from_sources(spark, sample)
+    # A bound of one row: neither code list qualifies for broadcast.
+    capped = replace(TradeTables.from_sources(spark, sample), max_broadcast_rows=1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(capped.combined())
+        assert "BroadcastHashJoin" not in text
+        assert sorted_rows(capped.combined().collect()) == sorted_rows(small.combined().collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

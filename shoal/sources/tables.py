@@ -26,12 +26,6 @@ class Warehouse:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(self.path(table))
 
-    def exists(self, spark: SparkSession, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
 
 def overwrite_table(
     df: DataFrame,

@@ -171,3 +171,32 @@ def test_combined_columns(tables):
 def test_build_combined_direct(tables):
     df = build_trade_combined(tables.staged_value(), tables.staged_quantity(), tables.countries, tables.commodities)
     assert df.count() == 12
+
+
+def test_valid_observation_filter_keeps_staged_rows(tables):
+    from shoal.operators.staging import filter_valid_observations
+
+    kept = filter_valid_observations(tables.raw_value)
+    assert kept.count() == tables.staged_value().count() == 12
+    assert kept.columns == tables.raw_value.columns
+
+
+def test_named_aggregates(tables):
+    from shoal.operators import aggregates as ag
+    from shoal.operators.marts import filter_named_exports, filter_priced_rows
+
+    exports = filter_named_exports(tables.combined())
+    keys = ["country_name", "trade_year"]
+    sums = {(r.country_name, r.trade_year): (r.value_usd, r.quantity_tonnes) for r in ag.sum_measures(exports, keys).collect()}
+    assert sums[("Norway", 2010)] == (400000.0, 50.0)
+    assert sums[("Chile", 2010)] == (100000.0, None)
+    means = {(r.country_name, r.trade_year): r.avg_unit_price_usd_per_tonne for r in ag.mean_unit_price(exports, keys).collect()}
+    assert means[("Norway", 2010)] == 7500.0
+    counts = {(r.country_name, r.trade_year): r.record_count for r in ag.record_count(exports, keys).collect()}
+    assert counts[("Norway", 2010)] == 2
+    priced = filter_priced_rows(tables.combined())
+    ykeys = ["trade_year", "commodity_name", "trade_flow_label"]
+    price = {tuple(r[:3]): r.price_usd_per_tonne for r in ag.weighted_price(priced, ykeys).collect()}
+    assert price[(2010, "Salmon, fresh", "Export")] == 8000.0
+    reporters = {tuple(r[:3]): r.reporting_country_count for r in ag.reporting_countries(priced, ykeys).collect()}
+    assert reporters[(2022, "Shrimps, frozen", "Export")] == 2

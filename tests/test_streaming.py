@@ -82,3 +82,16 @@ def test_combined_stream_with_late_quantities(spark, sample, scratch):
     assert rows_close(sorted_rows(got.collect()), sorted_rows(t.combined().collect()))
     totals = read_stream_totals(spark, os.path.join(root, "export_totals"))
     assert rows_close(sorted_rows(totals.collect()), sorted_rows(export_totals_by_country_year(t.combined()).collect()))
+
+
+def test_stream_starts_on_an_empty_landing_folder(spark, sample, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    stream_staged_facts(spark, landing, "value", out, ck).awaitTermination()
+    paths = split_into_files(spark, f"{sample}/trade_value.parquet", os.path.join(scratch, "split"), 2)
+    move_in(paths, landing, 2)
+    stream_staged_facts(spark, landing, "value", out, ck).awaitTermination()
+    staged = TradeTables.from_sources(spark, sample).staged_value()
+    got = spark.read.parquet(out)
+    year = F.col("trade_year")
+    assert got.count() == staged.filter(year.isNull() | (year < 2005)).count()

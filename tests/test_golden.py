@@ -200,3 +200,18 @@ def test_named_aggregates(tables):
     assert price[(2010, "Salmon, fresh", "Export")] == 8000.0
     reporters = {tuple(r[:3]): r.reporting_country_count for r in ag.reporting_countries(priced, ykeys).collect()}
     assert reporters[(2022, "Shrimps, frozen", "Export")] == 2
+
+
+def test_strict_conversion_does_not_depend_on_ansi_mode(spark, tables):
+    from pyspark.sql import functions as F
+
+    bad = tables.raw_value.withColumn(
+        "VALUE", F.when(F.col("COMMODITY_FAO_CODE") == "S2", F.lit("abc")).otherwise(F.col("VALUE"))
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not a number"):
+            TradeTables(bad, tables.raw_quantity, tables.commodities, tables.countries).staged_value().collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

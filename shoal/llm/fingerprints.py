@@ -108,8 +108,9 @@ def range_of(value: Column, bounds: list[int]) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), step)
 
 
-def with_next(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the row that follows in ascending ``key`` (a long).
+def with_next(table: DataFrame, key: str, columns: list[str], derived: dict[str, Column]) -> DataFrame:
+    """Add columns ``derived``, and ``next_<column>`` of them and of ``columns`` from
+    the row that follows in ascending ``key`` (a long).
 
     The last row is followed by the first; null keys come first, and rows with
     equal keys follow one another in the order of ``columns``. Rows are dealt
@@ -130,9 +131,9 @@ def with_next(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
     first = Window.partitionBy("_range").orderBy(*columns)
     heads = heads.withColumn("_n", F.row_number().over(first)).filter("_n = 1")
     heads = heads.withColumn("_range", F.col("_before")).drop("_n", "_before").withColumn("_head", F.lit(1))
-    both = ranged.withColumn("_head", F.lit(0)).unionByName(heads)
+    both = ranged.withColumn("_head", F.lit(0)).unionByName(heads).withColumns(derived)
     following = Window.partitionBy("_range").orderBy("_head", "_order", *columns)
-    found = both.withColumns({f"next_{c}": F.lead(c).over(following) for c in columns})
+    found = both.withColumns({f"next_{c}": F.lead(c).over(following) for c in [*columns, *derived]})
     return found.filter("_head = 0").drop("_head", "_order", "_range")
 
 
@@ -146,7 +147,7 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     as empty.
     """
     documents = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(documents.withColumn("packed", fingerprint("text")), "doc_id", ["text", "packed"])
+    pairs = with_next(documents, "doc_id", ["text"], {"packed": fingerprint("text")})
     chars = F.char_length("text")
     moved = F.floor(chars / 4).cast("int")
     edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), chars - moved), F.substring("next_text", F.lit(1), moved)))

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -210,8 +212,12 @@ def encode(text: Column | str, rank_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = codec(rank_path)
-        return pa.array((ids for group in text_groups(texts) for ids in own.encode(group)), pa.list_(pa.int32()))
+        own, ends, values = codec(rank_path), [0], array("i")
+        for group in text_groups(texts):
+            for ids in own.encode(group):
+                values.extend(ids)
+                ends.append(len(values))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
 
     return encoded(text)
 
@@ -222,7 +228,7 @@ def decode(ids: Column | str, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         own = codec(rank_path)
-        return pa.array((None if i is None else own.decode(i) for i in lists.to_pylist()), pa.binary())
+        return pa.array((own.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in lists), pa.binary())
 
     return decoded(ids)
 

@@ -10,11 +10,13 @@ found without comparing all:
    equal coordinates estimate the similarity with the concentration of
    independent hashing.
 2. Texts that agree in all coordinates of a band meet in a bucket.
-3. In a bucket, the smallest documents (hubs) are compared with the others, on
-   full shingle sets. Members that are in one group by then need no more
-   comparisons, so a bucket of thousands of near copies costs one comparison
-   each. Buckets that still hold several groups go on with more hubs, until all
-   pairs of different groups have been compared.
+3. In a bucket, the smallest document is compared with the others, on full
+   shingle sets. Most near copies are in one group by then.
+4. Buckets that still hold several groups, with all buckets that share a
+   document with them, form a family. Members outside the family's largest group
+   are compared with all others, through an index of the shingles in a block of
+   documents. So no pair of a bucket is left out, and none is written down that
+   isn't a link.
 
 Equal texts share a sketch and are compared as one. Sketch, buckets and links
 are tables; no task holds a whole bucket.
@@ -28,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from xxhash import xxh3_128_digest
 
 from shoal.llm.tables import read_table
@@ -42,8 +43,8 @@ BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
 #: Least similarity, in percent.
 SIMILAR_PERCENT = 80
-#: So many times more hubs in each further round.
-HUB_GROWTH = 4
+#: Documents that are indexed together.
+BLOCK_DOCUMENTS = 4096
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -126,6 +127,45 @@ def shingle_sets(text: Column | str, words: int) -> Column:
     return packed(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
 
+def links_in_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+    """Links from documents (id, component, items) to indexed ones of other components, one for each such component."""
+    found: list[tuple[int, int]] = []
+    if len(asked) and len(indexed):
+        ids, components = indexed.column("id").to_numpy(), indexed.column("component").to_numpy()
+        sets = [np.frombuffer(i.as_py(), np.uint64) for i in indexed.column("items")]
+        sizes = np.array([len(s) for s in sets])
+        codes, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(codes, kind="stable")
+        codes, holders = codes[order], holders[order]
+        for own, component, items in zip(asked.column("id").to_pylist(), asked.column("component").to_pylist(), asked.column("items")):
+            items = np.frombuffer(items.as_py(), np.uint64)
+            first, last = np.searchsorted(codes, items), np.searchsorted(codes, items, side="right")
+            shared = np.bincount(np.concatenate([holders[a:b] for a, b in zip(first.tolist(), last.tolist())]), minlength=len(sets))
+            linked = np.flatnonzero((100 * shared >= SIMILAR_PERCENT * (len(items) + sizes - shared)) & (components != component))
+            _, one_each = np.unique(components[linked], return_index=True)
+            found += [(own, other) for other in ids[linked[one_each]].tolist()]
+    columns = list(zip(*found)) or [[], []]
+    return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hub", "id"])
+
+
+def links_in_families(waiting: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components that meet in a bucket of ``waiting`` (bucket, id, component)."""
+    least = waiting.groupBy("bucket").agg(F.min("id").alias("least"))
+    families = connected_components(waiting.join(least, "bucket"), "least", "id").select(F.col("node").alias("id"), F.col("component").alias("family"))
+    members = waiting.select("id", "component").distinct().join(families, "id")
+    bins = members.count() // BLOCK_DOCUMENTS + 1
+    members = members.withColumn("bin", F.pmod(F.xxhash64("family"), F.lit(bins)))
+    sizes = members.groupBy("family", "component").count().groupBy("family").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    blocks = members.groupBy("bin").agg((F.floor(F.count("*") / BLOCK_DOCUMENTS) + 1).alias("blocks"))
+    members = members.join(sizes, "family").join(blocks, "bin").join(sets, "id").withColumn("own_block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    again = [F.col(c).alias(c) for c in ("bin", "id", "component", "items")]  # new columns, not those of the other side
+    asked = members.filter("component != largest").select(*again, F.col("own_block").alias("asked"), every.alias("indexed"))
+    indexed = members.select("bin", every.alias("asked"), F.col("own_block").alias("indexed"), "id", "component", "items")
+    keys = ["bin", "asked", "indexed"]
+    return asked.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInArrow(links_in_block, "hub long, id long")
+
+
 def group_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     """Group documents (doc_id, text) whose shingles of ``words`` words are similar.
 
@@ -150,29 +190,18 @@ def group_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     chosen = documents.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(chosen.select(F.col("doc_id").alias("id"), shingle_sets("text", words).alias("items")), "sets")
 
-    waiting, width, step, links = buckets, 1, 0, None
-    while not waiting.isEmpty():
-        ranked = waiting.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        hubs = ranked.filter(F.col("place") <= width).select("bucket", F.col("id").alias("hub"), *(["component"] if links else []))
-        if links:
-            hubs = hubs.withColumnRenamed("component", "hub_component")
-        pairs = waiting.join(hubs, "bucket").filter("hub < id" + (" AND component != hub_component" if links else ""))
-        pairs = pairs.select("hub", "id").distinct()
-        compared = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("items").alias("hub_items")), "hub")
-        new = stored(compared.filter(similar("items", "hub_items")).select("hub", "id"), f"links-{step}")
-        links = links.union(new) if links else new
-        groups = stored(connected_components(links, "hub", "id"), f"groups-{step}")
-        left = waiting.drop("component").join(hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
-        left = left.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = left.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
-        waiting = stored(left.join(several.select("bucket"), "bucket", "left_semi"), f"waiting-{step}")
-        width, step = width * HUB_GROWTH, step + 1
-
-    placed = sketches.drop("bands").join(texts, "text_key", "left")
-    if links:
-        placed = placed.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-    else:
-        placed = placed.withColumn("component", F.lit(None).cast("long"))
+    pairs = buckets.join(shared.select("bucket", F.col("least").alias("hub")), "bucket").filter("hub < id").select("hub", "id").distinct()
+    compared = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("items").alias("hub_items")), "hub")
+    links = stored(compared.filter(similar("items", "hub_items")).select("hub", "id"), "links")
+    groups = connected_components(links, "hub", "id").withColumnRenamed("node", "id")
+    left = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = left.join(shared.select("bucket", F.col("least").alias("id")), ["bucket", "id"], "left_anti")
+    several = left.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last")
+    waiting = stored(left.join(several.select("bucket"), "bucket", "left_semi"), "waiting")
+    links = links.union(stored(links_in_families(waiting, sets), "family-links"))
+    groups = connected_components(links, "hub", "id").withColumnRenamed("node", "first_id")
+
+    placed = sketches.drop("bands").join(texts, "text_key", "left").join(groups, "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")
     return placed.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 

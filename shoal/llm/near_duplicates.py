@@ -151,7 +151,11 @@ def links_in_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
 def links_in_families(waiting: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that meet in a bucket of ``waiting`` (bucket, id, component)."""
     least = waiting.groupBy("bucket").agg(F.min("id").alias("least"))
-    families = connected_components(waiting.join(least, "bucket"), "least", "id").select(F.col("node").alias("id"), F.col("component").alias("family"))
+    met = waiting.join(least, "bucket").select("id", "least").distinct()
+    # A document is tied to one of its buckets' least documents, and those to one another.
+    roots = met.groupBy("id").agg(F.min("least").alias("root"))
+    ties = roots.select("id", "root").union(met.join(roots, "id").select("least", "root").distinct())
+    families = connected_components(ties, "id", "root").select(F.col("node").alias("id"), F.col("component").alias("family"))
     members = waiting.select("id", "component").distinct().join(families, "id")
     bins = members.count() // BLOCK_DOCUMENTS + 1
     members = members.withColumn("bin", F.pmod(F.xxhash64("family"), F.lit(bins)))

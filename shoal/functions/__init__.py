@@ -4,6 +4,7 @@ from shoal.functions.expressions import (
     decade,
     flow_label,
     null_tokens_to_null,
+    number_or_null,
     quality_label,
     ratio,
     scale_to_usd,
@@ -18,6 +19,7 @@ __all__ = [
     "decade",
     "flow_label",
     "null_tokens_to_null",
+    "number_or_null",
     "quality_label",
     "ratio",
     "scale_to_usd",

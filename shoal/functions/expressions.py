@@ -24,10 +24,19 @@ def null_tokens_to_null(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) ->
     return F.when(~c.isin(*list(tokens)), c)
 
 
+def number_or_null(c: str | Column) -> Column:
+    """Text to double, NULL if it is not a number.
+
+    A cast alone also reads the type suffixes of program source (``12d``, ``5f``).
+    """
+    c = _col(c)
+    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
+
+
 def strict_double(c: str | Column, what: str = "VALUE") -> Column:
     """Text to double; text that is not a number fails the query, NULL stays NULL."""
     c = _col(c)
-    parsed = c.try_cast("double")
+    parsed = number_or_null(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a number: "), c)).cast("double"),

@@ -1,23 +1,10 @@
 """Commodity name families: codes linked through shared names, transitively.
 
 Two codes are linked when their English names match after trimming outer
-spaces and lower-casing, or their French names match exactly. A family is a
-connected set of codes. The graph is bipartite (codes and names), so the
-families are its connected components, found by min-label propagation:
-
-    every code starts labelled with itself;
-    each name takes the smallest label among its codes;
-    each code takes the smallest label among its names (and its own);
-
-    each code then also takes its label's own label (pointer jumping);
-
-repeated until no label changes. Pointer jumping halves the distance to a
-component's smallest code every round, so the rounds needed grow with the
-logarithm of the longest chain of links, not with the data or the chain.
-Each round is grouped aggregations and equi-joins, so a name shared by very
-many codes is combined map-side rather than gathered in one task. Labels are
-checkpointed every round so the lineage stays one round deep and a lost
-executor recomputes one round only.
+white space and lower-casing, or their French names match exactly. A family is a
+connected set of codes: every code is linked to the smallest code that bears
+the same name, and the families are the connected components of those links. A
+name shared by very many codes is combined map-side, not gathered in one task.
 """
 
 from __future__ import annotations
@@ -25,17 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.operators.joins import broadcast_if_small
+from shoal.operators.components import connected_components
 from shoal.operators.reference_sql import null_token_sql
-from shoal.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
 
 
 def name_links(codes: DataFrame, code: str = "Code", name_en: str = "Name_En", name_fr: str = "Name_Fr") -> DataFrame:
     """(code, node) edges: one per non-NULL normalized English name and French name."""
     en = codes.select(
-        F.col(code).alias("code"), F.concat(F.lit("en:"), F.lower(F.trim(F.col(name_en)))).alias("node")
+        F.col(code).alias("code"), F.concat(F.lit("en:"), F.lower(F.regexp_replace(F.col(name_en), r"^\s+|\s+$", ""))).alias("node")
     ).filter(F.col(name_en).isNotNull())
     fr = codes.select(F.col(code).alias("code"), F.concat(F.lit("fr:"), F.col(name_fr)).alias("node")).filter(
         F.col(name_fr).isNotNull()
@@ -43,44 +27,15 @@ def name_links(codes: DataFrame, code: str = "Code", name_en: str = "Name_En", n
     return en.unionByName(fr).distinct()
 
 
-def connected_labels(codes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(code, label): label = smallest code (text order) in the code's component."""
-    spark = codes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = codes.select("code", F.col("code").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        node_min = (
-            edges.join(labels, "code").groupBy("node").agg(F.min("label").alias("node_label"))
-        )
-        offered = edges.join(broadcast_if_small(node_min), "node").groupBy("code").agg(
-            F.min("node_label").alias("offer")
-        )
-        stepped = labels.join(offered, "code", "left").select(
-            "code", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: adopt the label of the code named by the label.
-        parent = stepped.select(F.col("code").alias("_parent"), F.col("label").alias("_parent_label"))
-        updated = (
-            stepped.join(parent, stepped["label"] == parent["_parent"], "left")
-            .select("code", F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "code").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def commodity_name_families(commodities: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def commodity_name_families(commodities: DataFrame) -> DataFrame:
     """One row per code: Code, family_id (smallest code of its family), family_size."""
-    codes = commodities.select(F.col("Code").alias("code")).filter(F.col("code").isNotNull())
-    labels = connected_labels(codes, name_links(commodities), max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    out = labels.join(broadcast_if_small(sizes), "label")
-    return out.select(F.col("code").alias("Code"), F.col("label").alias("family_id"), "family_size")
+    codes = commodities.select("Code").dropna().distinct()
+    names = name_links(commodities)
+    least = names.groupBy("node").agg(F.min("code").alias("least"))
+    families = connected_components(names.join(least, "node"), "code", "least").withColumnRenamed("node", "Code")
+    labelled = codes.join(families, "Code", "left").select("Code", F.coalesce("component", "Code").alias("family_id"))
+    sizes = labelled.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_size"))
+    return labelled.join(sizes, "family_id").select("Code", "family_id", "family_size")
 
 
 COMMODITY_NAME_FAMILIES_SQL = f"""

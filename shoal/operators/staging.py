@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoal.functions import quality_label, scale_to_usd, strict_double, strict_long
+from shoal.functions import number_or_null, quality_label, scale_to_usd, strict_double, strict_long
 from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.schemas import FACT_COLUMNS, NEGLIGIBLE_STATUS
 
@@ -86,7 +86,7 @@ def reject_reason() -> Column:
     not_positive (zero, negative or NaN).
     """
     status, value, period = F.col("STATUS"), F.col("VALUE"), F.col("PERIOD")
-    number = value.try_cast("double")
+    number = number_or_null(value)
     bad_period = period.isNotNull() & period.try_cast("long").isNull()
     return (
         F.when(status.isNull(), F.lit("null_status"))

@@ -64,26 +64,40 @@ def keep_present_columns(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return df.select(*[_q(c) for c in wanted if c in df.columns])
 
 
-def pick_commodity_columns(df: DataFrame) -> DataFrame:
-    """Choose the code, English name and species group columns by header.
-
-    Code: first header containing ``Code`` or ``code``, else column 0. Name:
-    first containing ``name`` in any case, else column 1. Group: first
-    containing ``ISSCAAP`` or ``Group``, else column 2. The positional
-    fallbacks are needed up front, so fewer than three columns is an error.
-    One column may fill two roles.
+@dataclass(frozen=True)
+class HeaderRule:
+    """Which source column fills a target column: one whose header has any of ``marks``."""
+
+    target: str
+    marks: tuple[str, ...]
+    any_case: bool = False
+
+    def fits(self, header: str) -> bool:
+        text = header.lower() if self.any_case else header
+        return any(mark in text for mark in self.marks)
+
+
+#: How the commodity list's columns are recognised.
+COMMODITY_RULES = (
+    HeaderRule("fao_code", ("Code", "code")),
+    HeaderRule("commodity_name_en", ("name",), any_case=True),
+    HeaderRule("isscaap_group", ("ISSCAAP", "Group")),
+)
+
+
+def pick_columns_by_header(df: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+    """One column for each rule: the first that fits it, else the one in the rule's own position.
+
+    A column may fill several targets. A source with fewer columns than rules
+    is an error, whatever its headers are.
     """
-    cols = df.columns
-    if len(cols) < 3:
-        raise SourceHeaderError(f"commodity list needs at least three columns; has {cols}")
-    code = next((c for c in cols if "Code" in c or "code" in c), cols[0])
-    name = next((c for c in cols if "name" in c.lower()), cols[1])
-    group = next((c for c in cols if "ISSCAAP" in c or "Group" in c), cols[2])
-    return df.select(
-        _q(code).alias("fao_code"),
-        _q(name).alias("commodity_name_en"),
-        _q(group).alias("isscaap_group"),
-    )
+    if len(df.columns) < len(rules):
+        raise SourceHeaderError(f"source needs at least {len(rules)} columns; has {df.columns}")
+    chosen = []
+    for rule, fallback in zip(rules, df.columns):
+        fitting = [header for header in df.columns if rule.fits(header)]
+        chosen.append(_q((fitting or [fallback])[0]).alias(rule.target))
+    return df.select(chosen)
 
 
 def apply_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -97,8 +111,8 @@ def conform_trade_facts(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> D
     return apply_null_tokens(require_columns(rename_columns(df, FACT_HEADER_MAP), FACT_COLUMNS), tokens)
 
 
-def conform_commodities(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    return apply_null_tokens(pick_commodity_columns(df), tokens)
+def conform_commodities(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS, rules: Sequence[HeaderRule] = COMMODITY_RULES) -> DataFrame:
+    return apply_null_tokens(pick_columns_by_header(df, rules), tokens)
 
 
 def conform_countries(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:

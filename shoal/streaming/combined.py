@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +92,10 @@ class CombinedStreamPaths:
     def totals(self) -> str:
         return f"{self.root}/export_totals"
 
+    @property
+    def settings(self) -> str:
+        return f"{self.root}/settings"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -113,9 +118,20 @@ class CombinedStream:
         self.paths = CombinedStreamPaths(root.rstrip("/"))
         self.countries = broadcast_if_small(countries, max_broadcast_rows)
         self.commodities = broadcast_if_small(commodities, max_broadcast_rows)
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = self._settled_buckets(buckets or default_buckets(spark))
         self.max_broadcast_rows = max_broadcast_rows
 
+    def _settled_buckets(self, wanted: int) -> int:
+        """The bucket count of this stream's first start, so that late rows still meet
+        those staged before, whatever the session's settings are by then."""
+        try:
+            return self.spark.read.schema("buckets int").parquet(self.paths.settings).first()["buckets"]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(self.paths.settings)
+        return wanted
+
     def facts_stream(self, value_source: str, quantity_source: str, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
         value = _tagged(stage_trade_value(read_fact_stream(self.spark, value_source, fmt, max_files_per_trigger)), "value")
@@ -124,8 +140,11 @@ class CombinedStream:
         )
         return value.unionByName(qty).withColumn(BUCKET, key_bucket(self.buckets))
 
-    def _staged_cells(self, cells: DataFrame) -> DataFrame:
+    def _staged_cells(self, cells: DataFrame, years: set[int | None], buckets: set[int]) -> DataFrame:
+        """All staged rows of the cells; the plain filters let the scan skip other folders."""
         staged = self.spark.read.parquet(self.paths.staged)
+        in_years = F.col(YEAR).isin([y for y in years if y is not None])
+        staged = staged.filter((in_years | F.col(YEAR).isNull()) if None in years else in_years).filter(F.col(BUCKET).isin(list(buckets)))
         # Partition columns come back typed by inference; restore the declared types.
         staged = staged.withColumn(YEAR, F.col(YEAR).cast("long")).withColumn(BUCKET, F.col(BUCKET).cast("int"))
         return staged.join(F.broadcast(cells), [staged[YEAR].eqNullSafe(cells["_y"]), staged[BUCKET] == cells["_b"]], "left_semi")
@@ -150,7 +169,7 @@ class CombinedStream:
         if not cells:
             return
         cells_df = spark.createDataFrame(cells, "_y bigint, _b int")
-        rows = self._staged_cells(cells_df)
+        rows = self._staged_cells(cells_df, {y for y, _ in cells}, {b for _, b in cells})
         value = rows.filter(F.col("source") == "value").select(
             *NATURAL_KEY, "data_quality_flag", "value_usd_thousands", "value_usd", "data_quality_label"
         )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.schemas import FACT_COLUMNS, NATURAL_KEY
 
@@ -86,14 +85,14 @@ def _pad3(c):
 
 
 def unmatched_country_codes(
-    staged_value: DataFrame, countries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    staged_value: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Reporter codes missing from the country list, with their rows and value,
     and whether padding the code with zeros to three characters would match."""
     per_code = staged_value.groupBy("country_un_code").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("value_usd").alias("value_usd")
     )
-    codes = broadcast_if_small(countries.select(F.col("UN_Code").alias("_code")).distinct(), max_broadcast_rows)
+    codes = countries.select(F.col("UN_Code").alias("_code")).distinct()
     missing = per_code.join(codes, per_code["country_un_code"] == codes["_code"], "left_anti")
     padded = missing.join(codes, _pad3(missing["country_un_code"]) == codes["_code"], "left")
     return padded.select(
@@ -116,7 +115,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ref_country c WHERE c.UN_Code = p.country_un_cod
 
 
 def unmatched_commodity_codes(
-    staged_value: DataFrame, commodities: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    staged_value: DataFrame, commodities: DataFrame
 ) -> DataFrame:
     """Commodity codes missing from the commodity list, with the rows, value and
     years that lose their names."""
@@ -126,7 +125,7 @@ def unmatched_commodity_codes(
         F.min("trade_year").alias("first_year"),
         F.max("trade_year").alias("last_year"),
     )
-    codes = broadcast_if_small(commodities.select(F.col("fao_code").alias("_code")), max_broadcast_rows)
+    codes = commodities.select(F.col("fao_code").alias("_code"))
     return per_code.join(codes, per_code["commodity_fao_code"] == codes["_code"], "left_anti")
 
 

@@ -4,9 +4,9 @@ All are left outer equi-joins on text, so ``'036'`` never matches ``'36'`` and
 NULL keys never match. Nothing is deduplicated: a repeated quantity key or
 lookup code multiplies the value rows, as in the marts' definition.
 
-A code list is broadcast only after a bounded row count shows it is small;
-otherwise the join is left to Spark (sort-merge, with adaptive execution
-free to switch strategy or split skewed partitions at run time).
+How a code list is joined is left to Spark, which broadcasts it if its measured
+size is below the session's limit, and otherwise shuffles both sides and splits
+skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -16,23 +16,6 @@ from pyspark.sql import functions as F
 
 from shoal.schemas import NATURAL_KEY
 
-# Largest lookup, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def join_value_quantity(value: DataFrame, quantity: DataFrame) -> DataFrame:
     """Attach quantity_tonnes to staged value rows on the natural key.
@@ -66,27 +49,24 @@ def commodity_lookup(commodities: DataFrame) -> DataFrame:
     )
 
 
-def join_country(df: DataFrame, countries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_country(df: DataFrame, countries: DataFrame) -> DataFrame:
     """Add country_name and country_iso3 by UN code."""
-    lookup = broadcast_if_small(country_lookup(countries), max_broadcast_rows)
+    lookup = country_lookup(countries)
     return df.join(lookup, df["country_un_code"] == lookup["_un_code"], "left").drop("_un_code")
 
 
-def join_commodity(df: DataFrame, commodities: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_commodity(df: DataFrame, commodities: DataFrame) -> DataFrame:
     """Add commodity_name and isscaap_group by commodity code."""
-    lookup = broadcast_if_small(commodity_lookup(commodities), max_broadcast_rows)
+    lookup = commodity_lookup(commodities)
     return df.join(lookup, df["commodity_fao_code"] == lookup["_fao_code"], "left").drop("_fao_code")
 
 
-def with_continent(df: DataFrame, countries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_continent(df: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``continent``: Continent_Group of the country row with the same UN code.
 
     Raises if the loaded country list has no Continent_Group column.
     """
     if "Continent_Group" not in countries.columns:
         raise ValueError("the loaded country list has no Continent_Group column")
-    lookup = broadcast_if_small(
-        countries.select(F.col("UN_Code").alias("_un_code"), F.col("Continent_Group").alias("continent")),
-        max_broadcast_rows,
-    )
+    lookup = countries.select(F.col("UN_Code").alias("_un_code"), F.col("Continent_Group").alias("continent"))
     return df.join(lookup, df["country_un_code"] == lookup["_un_code"], "left").drop("_un_code")

@@ -16,7 +16,6 @@ from shoal.operators.aggregates import (
     total_value,
 )
 from shoal.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
     join_commodity,
     join_country,
     join_value_quantity,
@@ -29,8 +28,6 @@ def build_trade_combined(
     quantity: DataFrame,
     countries: DataFrame,
     commodities: DataFrame,
-    *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Staged values with their quantities, unit price, names and flow label.
 
@@ -41,8 +38,8 @@ def build_trade_combined(
     combined = join_value_quantity(value, quantity).withColumn(
         "unit_price_usd_per_tonne", unit_price("value_usd", "quantity_tonnes")
     )
-    combined = join_country(combined, countries, max_broadcast_rows)
-    combined = join_commodity(combined, commodities, max_broadcast_rows)
+    combined = join_country(combined, countries)
+    combined = join_commodity(combined, commodities)
     combined = combined.withColumn("trade_flow_label", flow_label("trade_flow_code"))
     return combined.select(*COMBINED_COLUMNS)
 

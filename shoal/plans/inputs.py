@@ -13,7 +13,6 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.operators.joins import DEFAULT_BROADCAST_ROWS
 from shoal.operators.marts import build_price_trends, build_top_exporters, build_trade_combined
 from shoal.operators.staging import stage_trade_quantity, stage_trade_value
 from shoal.schemas import RAW_QUANTITY, RAW_VALUE, REF_COMMODITY, REF_COUNTRY
@@ -41,7 +40,6 @@ class TradeTables:
     raw_quantity: DataFrame
     commodities: DataFrame
     countries: DataFrame
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     flows: tuple[str, ...] | None = None
     years: tuple[int, ...] | None = None
     since: int | None = None
@@ -126,7 +124,6 @@ class TradeTables:
                 self.staged_quantity(),
                 self.countries,
                 self.commodities,
-                max_broadcast_rows=self.max_broadcast_rows,
             ),
         )
 

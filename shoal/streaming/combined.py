@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoal.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shoal.operators.marts import build_trade_combined
 from shoal.operators.marts import export_totals_by_country_year as export_totals
 from shoal.operators.staging import stage_trade_quantity, stage_trade_value
@@ -112,14 +111,12 @@ class CombinedStream:
         commodities: DataFrame,
         *,
         buckets: int | None = None,
-        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.spark = spark
         self.paths = CombinedStreamPaths(root.rstrip("/"))
-        self.countries = broadcast_if_small(countries, max_broadcast_rows)
-        self.commodities = broadcast_if_small(commodities, max_broadcast_rows)
+        self.countries = countries
+        self.commodities = commodities
         self.buckets = self._settled_buckets(buckets or default_buckets(spark))
-        self.max_broadcast_rows = max_broadcast_rows
 
     def _settled_buckets(self, wanted: int) -> int:
         """The bucket count of this stream's first start, so that late rows still meet
@@ -175,7 +172,7 @@ class CombinedStream:
         )
         qty = rows.filter(F.col("source") == "quantity").select(*NATURAL_KEY, "data_quality_flag", "quantity_tonnes")
         combined = build_trade_combined(
-            value, qty, self.countries, self.commodities, max_broadcast_rows=self.max_broadcast_rows
+            value, qty, self.countries, self.commodities
         ).withColumn(BUCKET, key_bucket(self.buckets))
         overwrite_partitions(combined.repartition(YEAR, BUCKET), self.paths.combined, [YEAR, BUCKET])
 

@@ -69,20 +69,18 @@ def test_stored_mart_reads_prune_years(spark, sample, scratch):
     assert "PushedFilters: [IsNotNull(trade_flow_code), EqualTo(trade_flow_code,E)]" in text
 
 
-def test_lookup_over_the_bound_is_joined_without_broadcast(spark, sample):
-    from dataclasses import replace
-
+def test_lookups_are_not_forced_into_a_broadcast(spark, sample):
     from tests.helpers import sorted_rows
 
-    small = TradeTables.from_sources(spark, sample)
-    # A bound of one row: neither code list qualifies for broadcast.
-    capped = replace(TradeTables.from_sources(spark, sample), max_broadcast_rows=1)
+    tables = TradeTables.from_sources(spark, sample)
+    expected = sorted_rows(tables.combined().collect())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    tables = TradeTables.from_sources(spark, sample)
     try:
-        text = plan_text(capped.combined())
+        text = plan_text(tables.combined())
         assert "BroadcastHashJoin" not in text
-        assert sorted_rows(capped.combined().collect()) == sorted_rows(small.combined().collect())
+        assert sorted_rows(tables.combined().collect()) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

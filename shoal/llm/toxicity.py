@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shoal.llm.tables import id_fold, read_table
 
 #: Labelled texts that the model is fitted on, at most.
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 5_000
 #: Words that the model weighs, at most: those most unevenly spread over the labels.
 WEIGHED_WORDS = 2_000
 #: Least z-score of that unevenness.
@@ -133,7 +133,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
         return pa.array([[sorted(word_codes(t)), sorted(word_codes(t, True))] for t in read], pa.list_(pa.list_(pa.int64())))
 
     rows = labelled.filter(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE_TEXTS).select("toxic", both("text").alias("codes"))
+    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE_TEXTS).repartition(SAMPLE_TEXTS // 200)
+    sample = sample.select("toxic", both("text").alias("codes"))
     found = sample.toArrow()
     codes = found.column("codes").combine_chunks()
     lists = codes.flatten()

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +33,18 @@ from shoal.llm.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The white space of the split pattern (Unicode's; Python's ``re`` adds \x1c to \x1f).
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No match of the pattern reaches from a non-space into white space, so texts
 #: fall into these chunks first; most of them recur and are looked up.
-CHUNK_PATTERN = r"\s*\S+|\s+"
-#: Each Python worker keeps the ids of up to twice so many chunks and pre-tokens, and of none longer.
-CACHED_PARTS = 500_000
+CHUNK_PATTERN = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+#: Each Python worker keeps the ids of about twice so many chunks and pre-tokens, and of none longer.
+CACHED_PARTS = 250_000
 CACHED_CHARS = 48
 #: Texts are encoded together up to so many characters.
 GROUP_CHARS = 1 << 20
+#: Ids are packed as in an Arrow array of 32-bit numbers.
+ID_BYTES = 4
 #: The rank of a pair that doesn't merge; above all ranks.
 NO_PAIR = 1 << 40
 
@@ -80,8 +84,8 @@ class RankQueue:
         return rank, positions
 
 
-def merge_bytes(pieces: list[bytes], ranks: dict[bytes, int]) -> list[tuple[int, ...]]:
-    """The ids of each pre-token. All of them share one queue; no pair reaches from one into the next."""
+def merge_bytes(pieces: list[bytes], ranks: dict[bytes, int], packed: dict[bytes, bytes]) -> list[bytes]:
+    """The packed ids of each pre-token. All of them share one queue; no pair reaches from one into the next."""
     data, rank_of = b"".join(pieces), ranks.get
     size = len(data)
     starts = list(accumulate(map(len, pieces), initial=0))
@@ -123,67 +127,58 @@ def merge_bytes(pieces: list[bytes], ranks: dict[bytes, int]) -> list[tuple[int,
                 break
     found = []
     for i, end in pairwise(starts):
-        ids = []
+        parts = []
         while i < end:
-            ids.append(ranks[data[i : after[i]]])
+            parts.append(packed[data[i : after[i]]])
             i = after[i]
-        found.append(tuple(ids))
+        found.append(b"".join(parts))
     return found
 
 
 class Codec:
-    """Encoder and decoder for one rank file."""
+    """Encoder and decoder for one rank file.
+
+    Ids are handled as packed 32-bit numbers, so that the ids of a text are
+    those of its chunks joined.
+    """
 
     def __init__(self, rank_path: str) -> None:
         with open(rank_path, "rb") as lines:
             pairs = (line.split() for line in lines if line.strip())
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.packed = {token: pack("=i", rank) for token, rank in self.ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(SPLIT_PATTERN).findall
-        self.chunks = regex.compile(CHUNK_PATTERN).findall
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def keep(self, part: str, ids: tuple[int, ...]) -> None:
-        if len(self.known) >= CACHED_PARTS:
+        self.chunks = re.compile(CHUNK_PATTERN).findall
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, chunks: set[str]) -> None:
+        """Add the ids of chunks, and of their pre-tokens, to the known ones."""
+        known, older = self.known, self.older
+        again = chunks & older.keys()
+        known.update((c, older[c]) for c in again)
+        cut = {c: self.pieces(c) for c in chunks - again}
+        pieces = {p for pieces in cut.values() for p in pieces} - known.keys()
+        again = pieces & older.keys()
+        known.update((p, older[p]) for p in again)
+        new = list(pieces - again)
+        known.update(zip(new, merge_bytes([p.encode() for p in new], self.ranks, self.packed)))
+        known.update((c, b"".join([known[p] for p in pieces])) for c, pieces in cut.items() if len(pieces) > 1)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text; the texts are held in memory together."""
+        cut = [self.chunks(text) for text in texts]
+        before = len(self.known)
+        self.learn(set().union(*cut) - self.known.keys())
+        ids_of = self.known.__getitem__
+        found = [b"".join(map(ids_of, chunks)) for chunks in cut]
+        for part in [p for p in islice(self.known, before, None) if len(p) > CACHED_CHARS]:
+            del self.known[part]
+        if len(self.known) > CACHED_PARTS:
             self.older, self.known = self.known, {}
-        self.known[part] = ids
-
-    def learn(self, chunks: set[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of chunks; those of the shorter ones, and of their pre-tokens, are kept."""
-        found = {c: ids for c in chunks if (ids := self.known.get(c) or self.older.get(c))}
-        cut = {c: self.pieces(c) for c in chunks if c not in found}
-        ids_of: dict[str, tuple[int, ...]] = {}
-        new = []
-        for piece in {p for pieces in cut.values() for p in pieces}:
-            if ids := self.known.get(piece) or self.older.get(piece):
-                ids_of[piece] = ids
-            elif (rank := self.ranks.get(piece.encode())) is not None:
-                ids_of[piece] = (rank,)
-            else:
-                new.append(piece)
-        ids_of.update(zip(new, merge_bytes([p.encode() for p in new], self.ranks)))
-        for chunk, pieces in cut.items():
-            found[chunk] = tuple(i for p in pieces for i in ids_of[p])
-        for part, ids in (ids_of | found).items():
-            if len(part) <= CACHED_CHARS and part not in self.known:
-                self.keep(part, ids)
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text; the texts are held in memory together."""
-        cut = [self.chunks(text) for text in texts]
-        known = self.known
-        found = self.learn({c for chunks in cut for c in chunks if c not in known})
-        out = []
-        for chunks in cut:
-            ids: list[int] = []
-            extend = ids.extend
-            for chunk in chunks:
-                extend(known.get(chunk) or found[chunk])
-            out.append(ids)
-        return out
-
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -212,12 +207,11 @@ def encode(text: Column | str, rank_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own, ends, values = codec(rank_path), [0], array("i")
-        for group in text_groups(texts):
-            for ids in own.encode(group):
-                values.extend(ids)
-                ends.append(len(values))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
+        own = codec(rank_path)
+        found = [ids for group in text_groups(texts) for ids in own.encode(group)]
+        ends = pa.array(accumulate((len(ids) // ID_BYTES for ids in found), initial=0), pa.int32())
+        values = pa.py_buffer(b"".join(found))
+        return pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), values.size // ID_BYTES, [None, values]))
 
     return encoded(text)
 

@@ -28,6 +28,10 @@ def made_up_texts(count: int, seed: int = 1) -> list[tuple[int, str | None]]:
     return [*enumerate(texts), (count, None), (count + 1, ""), (count + 2, " \t "), (count + 3, "one two"), (count + 4, "ONE two")]
 
 
+def encoded(codec: tokens.Codec, texts: list[str]) -> list[list[int]]:
+    return [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(texts)]
+
+
 @pytest.fixture(scope="module")
 def rows():
     return made_up_texts(80)
@@ -42,7 +46,7 @@ def documents(spark, rows):
 def test_bpe_equals_the_public_encoder_and_decodes_back(text):
     own = tokens.codec(RANKS)
     known = tiktoken.Encoding("same", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
-    (ids,) = own.encode([text])
+    (ids,) = encoded(own, [text])
     assert ids == known.encode_ordinary(text)
     assert own.decode(ids).decode() == text
 
@@ -52,7 +56,7 @@ def test_bpe_of_random_bytes_in_one_queue():
     own = tokens.codec(RANKS)
     known = tiktoken.Encoding("same", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
     texts = ["".join(draw.choices("abest hing's\n", k=draw.randint(0, 300))) for _ in range(200)]
-    assert own.encode(texts) == [known.encode_ordinary(t) for t in texts]
+    assert encoded(own, texts) == [known.encode_ordinary(t) for t in texts]
 
 
 def test_repeated_passages(documents, rows):

@@ -7,22 +7,25 @@ bad line and is skipped; a line with fewer fields is kept and padded with NULL.
 Spark's CSV modes do not give that rule directly (``DROPMALFORMED`` also drops
 short lines, ``PERMISSIVE`` keeps long lines truncated). So the file is read
 with the header's columns plus one overflow column and a corrupt-record
-column: a good or short line is at least one field short of that schema, so
-Spark marks it in the corrupt-record column and leaves the overflow column
-NULL; a line with one extra field fills the overflow column exactly and is not
-marked. Keeping rows that are marked and have no overflow keeps good and short
-lines and drops long ones. This needs CSV column pruning off, or a narrower
-projection changes which lines count as malformed.
+column. A line with one extra field fits that schema exactly; all others are
+marked as corrupt and come with their text. Of these, a line with fewer commas
+than the header has columns can't be too long. The few others (commas within
+quotes, or several extra fields) are parsed once more with a marker as their
+last field: the marker shows up within the overflow column only if the line
+isn't too long. This needs CSV column pruning off, or a narrower projection
+changes which lines count as malformed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OVERFLOW_COLUMN = "_shoal_overflow"
 CORRUPT_COLUMN = "_shoal_corrupt_record"
+#: A field that no source file holds.
+END_MARKER = "\u0001end"
 
 
 def read_csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
@@ -30,6 +33,15 @@ def read_csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     return spark.read.csv(path, header=True, inferSchema=False, encoding=encoding, escape='"').columns
 
 
+def has_at_most(line: Column, fields: int) -> Column:
+    """Whether a CSV line has at most so many fields."""
+    names = [f"f{i}" for i in range(fields + 1)]
+    marked = F.from_csv(F.concat(line, F.lit("," + END_MARKER)), ", ".join(f"{n} string" for n in names), {"escape": '"'})
+    ends_within = F.array_contains(F.array(*[F.coalesce(marked[n], F.lit("")) for n in names]), END_MARKER)
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    return F.when(commas < fields, True).otherwise(ends_within)
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str,
@@ -76,5 +88,6 @@ def read_csv_text(
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .csv(path)
     )
-    good = raw.filter(F.col(OVERFLOW_COLUMN).isNull() & F.col(CORRUPT_COLUMN).isNotNull())
+    corrupt = F.col(CORRUPT_COLUMN)
+    good = raw.filter(F.col(OVERFLOW_COLUMN).isNull() & corrupt.isNotNull() & has_at_most(corrupt, len(header)))
     return good.select(*[F.col(f"`{c}`") for c in header])

@@ -22,7 +22,6 @@ from shoal.operators import markets as mk
 from shoal.operators import prices as pr
 from shoal.operators import questions as q
 from shoal.operators.marts import sort_price_trends
-from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.operators.quality import check_accepted_values, check_not_null
 from shoal.operators.staging import rejected_fact_rows as _rejected
 from shoal.plans.inputs import TradeTables
@@ -522,26 +521,6 @@ def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return series(_adhoc(spark, source_dir))
 
 
-# What the analyst query returns, over the source tables.
-EXPORTERS_BY_VALUE_SQL = COMBINED_CTES + """
-SELECT country_name, SUM(value_usd) AS value_usd, SUM(quantity_tonnes) AS quantity_tonnes
-FROM combined
-WHERE trade_flow_code = 'E' AND data_quality_flag IN ('A', 'E') AND country_name IS NOT NULL
-GROUP BY country_name
-ORDER BY value_usd DESC, country_name
-LIMIT 100
-"""
-
-EXPORTERS_BY_VALUE_CHART_SQL = COMBINED_CTES + """
-SELECT country_name, SUM(value_usd) AS value_usd
-FROM combined
-WHERE trade_flow_code = 'E' AND data_quality_flag IN ('A', 'E') AND country_name IS NOT NULL
-GROUP BY country_name
-ORDER BY value_usd DESC, country_name
-LIMIT 20
-"""
-
-
 # ---------------------------------------------------------------- graphs and models
 
 

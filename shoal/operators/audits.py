@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.schemas import FACT_COLUMNS, NATURAL_KEY
 
 
@@ -37,23 +36,6 @@ def natural_key_duplicates(staged_value: DataFrame, staged_quantity: DataFrame)
     )
 
 
-NATURAL_KEY_DUPLICATES_SQL = COMBINED_CTES + """
-, rows AS (
-  SELECT 'value' AS source, trade_flow_code, country_un_code, commodity_fao_code, trade_year,
-         value_usd_thousands AS amount FROM stg_value
-  UNION ALL
-  SELECT 'quantity', trade_flow_code, country_un_code, commodity_fao_code, trade_year, quantity_tonnes
-  FROM stg_quantity
-)
-SELECT source, trade_flow_code, country_un_code, commodity_fao_code, trade_year,
-       count(*) AS row_count, count(DISTINCT amount) AS distinct_amounts,
-       max(amount) AS max_amount, min(amount) AS min_amount
-FROM rows
-GROUP BY source, trade_flow_code, country_un_code, commodity_fao_code, trade_year
-HAVING count(*) > 1
-"""
-
-
 def exact_duplicate_rows(raw_value: DataFrame, raw_quantity: DataFrame) -> DataFrame:
     """Loaded fact rows repeated field for field (NULL equals NULL), with copies."""
     rows = raw_value.select(F.lit("value").alias("source"), *FACT_COLUMNS).unionByName(
@@ -66,20 +48,6 @@ def exact_duplicate_rows(raw_value: DataFrame, raw_quantity: DataFrame) -> DataF
     )
 
 
-EXACT_DUPLICATE_ROWS_SQL = COMBINED_CTES + """
-, rows AS (
-  SELECT 'value' AS source, * FROM raw_value
-  UNION ALL
-  SELECT 'quantity' AS source, * FROM raw_quantity
-)
-SELECT source, TRADE_FLOW_CODE, COUNTRY_UN_CODE, COMMODITY_FAO_CODE, MEASURE, PERIOD, STATUS, VALUE,
-       count(*) AS copies
-FROM rows
-GROUP BY ALL
-HAVING count(*) > 1
-"""
-
-
 def _pad3(c):
     return F.when(F.length(c) >= 3, c).otherwise(F.lpad(c, 3, "0"))
 
@@ -100,20 +68,6 @@ def unmatched_country_codes(
     )
 
 
-UNMATCHED_COUNTRY_CODES_SQL = COMBINED_CTES + """
-, per_code AS (
-  SELECT country_un_code, count(*) AS row_count, sum(value_usd) AS value_usd
-  FROM stg_value GROUP BY country_un_code
-)
-SELECT p.country_un_code, p.row_count, p.value_usd,
-       EXISTS (SELECT 1 FROM ref_country c
-               WHERE c.UN_Code = CASE WHEN length(p.country_un_code) >= 3 THEN p.country_un_code
-                                      ELSE lpad(p.country_un_code, 3, '0') END) AS padded_match
-FROM per_code p
-WHERE NOT EXISTS (SELECT 1 FROM ref_country c WHERE c.UN_Code = p.country_un_code)
-"""
-
-
 def unmatched_commodity_codes(
     staged_value: DataFrame, commodities: DataFrame
 ) -> DataFrame:
@@ -129,30 +83,12 @@ def unmatched_commodity_codes(
     return per_code.join(codes, per_code["commodity_fao_code"] == codes["_code"], "left_anti")
 
 
-UNMATCHED_COMMODITY_CODES_SQL = COMBINED_CTES + """
-SELECT commodity_fao_code, count(*) AS row_count, sum(value_usd) AS value_usd,
-       min(trade_year) AS first_year, max(trade_year) AS last_year
-FROM stg_value v
-WHERE NOT EXISTS (SELECT 1 FROM ref_commodity c WHERE c.fao_code = v.commodity_fao_code)
-GROUP BY commodity_fao_code
-"""
-
-
 def orphan_quantities(staged_value: DataFrame, staged_quantity: DataFrame) -> DataFrame:
     """Staged quantity rows with no staged value row on their natural key."""
     keys = staged_value.select(*NATURAL_KEY)
     return staged_quantity.join(keys, on=NATURAL_KEY, how="left_anti")
 
 
-ORPHAN_QUANTITIES_SQL = COMBINED_CTES + """
-SELECT q.* FROM stg_quantity q
-WHERE NOT EXISTS (
-  SELECT 1 FROM stg_value v
-  WHERE v.trade_flow_code = q.trade_flow_code AND v.country_un_code = q.country_un_code
-    AND v.commodity_fao_code = q.commodity_fao_code AND v.trade_year = q.trade_year)
-"""
-
-
 def shared_commodity_names(commodities: DataFrame) -> DataFrame:
     """English names held by two or more codes (exact text, NULL left out)."""
     return (
@@ -168,14 +104,6 @@ def shared_commodity_names(commodities: DataFrame) -> DataFrame:
     )
 
 
-SHARED_COMMODITY_NAMES_SQL = COMBINED_CTES + """
-SELECT commodity_name_en AS commodity_name, count(*) AS code_count,
-       count(DISTINCT isscaap_group) AS group_count, min(fao_code) AS min_code, max(fao_code) AS max_code
-FROM ref_commodity WHERE commodity_name_en IS NOT NULL
-GROUP BY commodity_name_en HAVING count(*) >= 2
-"""
-
-
 def status_profile(raw_value: DataFrame, raw_quantity: DataFrame) -> DataFrame:
     """Loaded rows per source, flow code and status, with NULL values and share."""
     rows = raw_value.select(F.lit("value").alias("source"), "TRADE_FLOW_CODE", "STATUS", "VALUE").unionByName(
@@ -189,19 +117,6 @@ def status_profile(raw_value: DataFrame, raw_quantity: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("row_count") / total)
 
 
-STATUS_PROFILE_SQL = COMBINED_CTES + """
-, rows AS (
-  SELECT 'value' AS source, TRADE_FLOW_CODE, STATUS, VALUE FROM raw_value
-  UNION ALL SELECT 'quantity', TRADE_FLOW_CODE, STATUS, VALUE FROM raw_quantity
-), agg AS (
-  SELECT source, TRADE_FLOW_CODE AS trade_flow_code, STATUS AS status, count(*) AS row_count,
-         count(*) FILTER (WHERE VALUE IS NULL) AS null_value_count
-  FROM rows GROUP BY ALL
-)
-SELECT *, row_count / sum(row_count) OVER (PARTITION BY source) AS share FROM agg
-"""
-
-
 def yearly_coverage(combined: DataFrame) -> DataFrame:
     """Per year and flow code: rows, reporters, commodities, value, rows without
     quantity and value without a country or commodity name."""
@@ -216,16 +131,6 @@ def yearly_coverage(combined: DataFrame) -> DataFrame:
     )
 
 
-YEARLY_COVERAGE_SQL = COMBINED_CTES + """
-SELECT trade_year, trade_flow_code, count(*) AS row_count,
-       count(DISTINCT country_un_code) AS reporters, count(DISTINCT commodity_fao_code) AS commodities,
-       sum(value_usd) AS value_usd, count(*) FILTER (WHERE quantity_tonnes IS NULL) AS rows_without_quantity,
-       coalesce(sum(CASE WHEN country_name IS NULL OR commodity_name IS NULL THEN value_usd END), 0)
-         AS unnamed_value_usd
-FROM combined GROUP BY trade_year, trade_flow_code
-"""
-
-
 def estimated_value_share(staged_value: DataFrame) -> DataFrame:
     """Per reporter and year: staged value and the shares flagged A, E and other."""
     flag = F.col("data_quality_flag")
@@ -249,16 +154,6 @@ def estimated_value_share(staged_value: DataFrame) -> DataFrame:
     )
 
 
-ESTIMATED_VALUE_SHARE_SQL = COMBINED_CTES + """
-SELECT country_un_code, trade_year, sum(value_usd) AS value_usd,
-       coalesce(sum(CASE WHEN data_quality_flag = 'A' THEN value_usd END), 0) / sum(value_usd) AS official_share,
-       coalesce(sum(CASE WHEN data_quality_flag = 'E' THEN value_usd END), 0) / sum(value_usd) AS estimated_share,
-       coalesce(sum(CASE WHEN data_quality_flag NOT IN ('A', 'E') THEN value_usd END), 0) / sum(value_usd)
-         AS other_share
-FROM stg_value GROUP BY country_un_code, trade_year
-"""
-
-
 def series_gaps(staged_value: DataFrame) -> DataFrame:
     """Reporter, commodity and flow series with years missing inside their span."""
     agg = (
@@ -274,16 +169,6 @@ def series_gaps(staged_value: DataFrame) -> DataFrame:
     return agg.withColumn("missing_years", missing).filter(F.col("missing_years") > 0)
 
 
-SERIES_GAPS_SQL = COMBINED_CTES + """
-SELECT country_un_code, commodity_fao_code, trade_flow_code, min(trade_year) AS first_year,
-       max(trade_year) AS last_year, count(DISTINCT trade_year) AS years_present,
-       max(trade_year) - min(trade_year) + 1 - count(DISTINCT trade_year) AS missing_years
-FROM stg_value WHERE trade_year IS NOT NULL
-GROUP BY country_un_code, commodity_fao_code, trade_flow_code
-HAVING max(trade_year) - min(trade_year) + 1 - count(DISTINCT trade_year) > 0
-"""
-
-
 def flag_conflicts(staged_value: DataFrame, staged_quantity: DataFrame) -> DataFrame:
     """Matched value and quantity rows whose status flags differ."""
     v = staged_value.select(*NATURAL_KEY, F.col("data_quality_flag").alias("value_flag"), "value_usd")
@@ -295,16 +180,6 @@ def flag_conflicts(staged_value: DataFrame, staged_quantity: DataFrame) -> DataF
     )
 
 
-FLAG_CONFLICTS_SQL = COMBINED_CTES + """
-SELECT v.trade_flow_code, v.country_un_code, v.commodity_fao_code, v.trade_year,
-       v.data_quality_flag AS value_flag, q.data_quality_flag AS quantity_flag, v.value_usd, q.quantity_tonnes
-FROM stg_value v JOIN stg_quantity q
-  ON v.trade_flow_code = q.trade_flow_code AND v.country_un_code = q.country_un_code
- AND v.commodity_fao_code = q.commodity_fao_code AND v.trade_year = q.trade_year
-WHERE v.data_quality_flag <> q.data_quality_flag
-"""
-
-
 def mixed_measure_keys(raw_quantity: DataFrame) -> DataFrame:
     """Quantity keys (raw text, NULL equals NULL) reported in two or more units."""
     key = ["TRADE_FLOW_CODE", "COUNTRY_UN_CODE", "COMMODITY_FAO_CODE", "PERIOD"]
@@ -315,12 +190,3 @@ def mixed_measure_keys(raw_quantity: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("MEASURE")), ",").alias("measure_list"),
     )
     return agg.filter(F.col("measures") >= 2)
-
-
-MIXED_MEASURE_KEYS_SQL = COMBINED_CTES + """
-SELECT TRADE_FLOW_CODE, COUNTRY_UN_CODE, COMMODITY_FAO_CODE, PERIOD, count(DISTINCT MEASURE) AS measures,
-       count(*) AS row_count, array_to_string(list_sort(list_distinct(list(MEASURE))), ',') AS measure_list
-FROM raw_quantity
-GROUP BY TRADE_FLOW_CODE, COUNTRY_UN_CODE, COMMODITY_FAO_CODE, PERIOD
-HAVING count(DISTINCT MEASURE) >= 2
-"""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.components import connected_components
-from shoal.operators.reference_sql import null_token_sql
 
 
 def name_links(codes: DataFrame, code: str = "Code", name_en: str = "Name_En", name_fr: str = "Name_Fr") -> DataFrame:
@@ -36,20 +35,3 @@ def commodity_name_families(commodities: DataFrame) -> DataFrame:
     labelled = codes.join(families, "Code", "left").select("Code", F.coalesce("component", "Code").alias("family_id"))
     sizes = labelled.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_size"))
     return labelled.join(sizes, "family_id").select("Code", "family_id", "family_size")
-
-
-COMMODITY_NAME_FAMILIES_SQL = f"""
-WITH RECURSIVE codes AS (
-  SELECT {null_token_sql("Code")} AS code, {null_token_sql("Name_En")} AS ne, {null_token_sql("Name_Fr")} AS nf
-  FROM commodity_codes
-), links AS (
-  SELECT a.code AS a, b.code AS b FROM codes a JOIN codes b ON lower(trim(a.ne)) = lower(trim(b.ne))
-  UNION
-  SELECT a.code, b.code FROM codes a JOIN codes b ON a.nf = b.nf
-), reach(a, b) AS (
-  SELECT code, code FROM codes WHERE code IS NOT NULL
-  UNION
-  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
-)
-SELECT a AS Code, min(b) AS family_id, count(*) AS family_size FROM reach GROUP BY a
-"""

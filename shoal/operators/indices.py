@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions import ratio, trusted
-from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.session import ensure_checkpoint_dir
 
 
@@ -76,28 +75,3 @@ def unit_value_index(combined: DataFrame, flow: str = "E") -> DataFrame:
     upto = Window.orderBy("trade_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chained = F.lit(100.0) * F.exp(F.sum(F.coalesce(F.log(F.col("fisher")), F.lit(0.0))).over(upto))
     return series.withColumn("chain_index", chained)
-
-
-UNIT_VALUE_INDEX_SQL = COMBINED_CTES + """
-, uv AS (
-  SELECT commodity_fao_code, trade_year, sum(value_usd) / nullif(sum(quantity_tonnes), 0) AS p,
-         sum(quantity_tonnes) AS q
-  FROM trusted_exports
-  WHERE quantity_tonnes > 0 AND trade_year IS NOT NULL AND commodity_fao_code IS NOT NULL
-  GROUP BY commodity_fao_code, trade_year
-), links AS (
-  SELECT c.trade_year, count(*) AS matched_codes,
-         sum(c.p * pv.q) / nullif(sum(pv.p * pv.q), 0) AS laspeyres,
-         sum(c.p * c.q) / nullif(sum(pv.p * c.q), 0) AS paasche
-  FROM uv c JOIN uv pv ON c.commodity_fao_code = pv.commodity_fao_code AND c.trade_year = pv.trade_year + 1
-  GROUP BY c.trade_year
-), series AS (
-  SELECT min(trade_year) AS trade_year, 0 AS matched_codes, CAST(NULL AS DOUBLE) AS laspeyres,
-         CAST(NULL AS DOUBLE) AS paasche, CAST(NULL AS DOUBLE) AS fisher FROM uv
-  UNION ALL
-  SELECT trade_year, matched_codes, laspeyres, paasche, sqrt(laspeyres * paasche) FROM links
-)
-SELECT *, 100 * exp(sum(coalesce(ln(fisher), 0)) OVER (ORDER BY trade_year
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS chain_index
-FROM series WHERE trade_year IS NOT NULL
-"""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shoal.functions import ratio
 from shoal.operators.marts import trusted_exports
-from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.schemas import PRICE_SERIES_KEY
 
 PRICE = "global_avg_price_usd_per_tonne"
@@ -35,18 +34,6 @@ def price_yoy_all_commodities(price_trends: DataFrame) -> DataFrame:
     return rows.withColumn("change_pct", ratio(F.col("price") - F.col("prev_price"), F.col("prev_price")) * 100)
 
 
-PRICE_YOY_ALL_COMMODITIES_SQL = COMBINED_CTES + """
-, p AS (
-  SELECT commodity_name, isscaap_group, trade_flow_label, trade_year,
-         global_avg_price_usd_per_tonne AS price,
-         lag(trade_year) OVER w AS prev_year, lag(global_avg_price_usd_per_tonne) OVER w AS prev_price
-  FROM price_trends WHERE trade_year IS NOT NULL
-  WINDOW w AS (PARTITION BY commodity_name, isscaap_group, trade_flow_label ORDER BY trade_year)
-)
-SELECT *, (price - prev_price) / nullif(prev_price, 0) * 100 AS change_pct FROM p
-"""
-
-
 def rolling_price_average(price_trends: DataFrame, span_years: int = 3) -> DataFrame:
     """Weighted world price over the series' rows of the last ``span_years`` years."""
     w = _series_window().rangeBetween(-(span_years - 1), 0)
@@ -67,21 +54,6 @@ def rolling_price_average(price_trends: DataFrame, span_years: int = 3) -> DataF
     )
 
 
-ROLLING_PRICE_AVERAGE_SQL = COMBINED_CTES + """
-, r AS (
-  SELECT commodity_name, isscaap_group, trade_flow_label, trade_year,
-         sum(global_total_value_usd) OVER w AS rolling_value_usd,
-         sum(global_total_tonnes) OVER w AS rolling_tonnes, count(*) OVER w AS window_years
-  FROM price_trends WHERE trade_year IS NOT NULL
-  WINDOW w AS (PARTITION BY commodity_name, isscaap_group, trade_flow_label ORDER BY trade_year
-               RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
-)
-SELECT commodity_name, isscaap_group, trade_flow_label, trade_year, rolling_value_usd, rolling_tonnes,
-       rolling_value_usd / nullif(rolling_tonnes, 0) AS rolling_price, window_years
-FROM r
-"""
-
-
 def price_volatility(price_trends: DataFrame) -> DataFrame:
     """Spread of each series' yearly world prices: mean, sample stddev, cv, extremes."""
     agg = price_trends.groupBy(*PRICE_SERIES_KEY).agg(
@@ -102,20 +74,6 @@ def price_volatility(price_trends: DataFrame) -> DataFrame:
     )
 
 
-PRICE_VOLATILITY_SQL = COMBINED_CTES + """
-, a AS (
-  SELECT commodity_name, isscaap_group, trade_flow_label, count(*) AS years,
-         avg(global_avg_price_usd_per_tonne) AS mean_price,
-         stddev_samp(global_avg_price_usd_per_tonne) AS stddev_price,
-         min(global_avg_price_usd_per_tonne) AS min_price, max(global_avg_price_usd_per_tonne) AS max_price
-  FROM price_trends GROUP BY ALL
-)
-SELECT commodity_name, isscaap_group, trade_flow_label, years, mean_price, stddev_price,
-       stddev_price / nullif(mean_price, 0) AS cv, min_price, max_price
-FROM a
-"""
-
-
 def price_premium_by_exporter(combined: DataFrame) -> DataFrame:
     """Each named exporter's weighted price for a commodity name and year against
     the world export price of that name and year (all reporters, all groups)."""
@@ -138,23 +96,6 @@ def price_premium_by_exporter(combined: DataFrame) -> DataFrame:
     )
 
 
-PRICE_PREMIUM_BY_EXPORTER_SQL = COMBINED_CTES + """
-, per AS (
-  SELECT country_name, commodity_name, trade_year, sum(value_usd) AS v, sum(quantity_tonnes) AS t
-  FROM trusted_exports
-  WHERE quantity_tonnes > 0 AND commodity_name IS NOT NULL AND trade_year IS NOT NULL GROUP BY ALL
-), w AS (
-  SELECT *, v / nullif(t, 0) AS exporter_price,
-         sum(v) OVER (PARTITION BY commodity_name, trade_year)
-           / nullif(sum(t) OVER (PARTITION BY commodity_name, trade_year), 0) AS world_price
-  FROM per
-)
-SELECT country_name, commodity_name, trade_year, exporter_price, world_price,
-       exporter_price / nullif(world_price, 0) - 1 AS premium
-FROM w WHERE country_name IS NOT NULL
-"""
-
-
 def top_price_movers(price_trends: DataFrame, year0: int, year1: int, n: int = 20) -> DataFrame:
     """Commodity names whose world export price moved most, in percent, between two years."""
     rows = price_trends.filter((F.col("trade_flow_label") == "Export") & F.col("trade_year").isin(year0, year1))
@@ -172,22 +113,6 @@ def top_price_movers(price_trends: DataFrame, year0: int, year1: int, n: int = 2
     return agg.orderBy(F.abs("change_pct").desc(), F.col("commodity_name")).limit(n)
 
 
-TOP_PRICE_MOVERS_SQL = COMBINED_CTES + """
-, a AS (
-  SELECT commodity_name,
-         sum(CASE WHEN trade_year = 2010 THEN global_total_value_usd END)
-           / nullif(sum(CASE WHEN trade_year = 2010 THEN global_total_tonnes END), 0) AS price_start,
-         sum(CASE WHEN trade_year = 2022 THEN global_total_value_usd END)
-           / nullif(sum(CASE WHEN trade_year = 2022 THEN global_total_tonnes END), 0) AS price_end
-  FROM price_trends WHERE trade_flow_label = 'Export' AND trade_year IN (2010, 2022)
-  GROUP BY commodity_name
-)
-SELECT commodity_name, price_start, price_end, (price_end - price_start) / nullif(price_start, 0) * 100 AS change_pct
-FROM a WHERE price_start IS NOT NULL AND price_end IS NOT NULL
-ORDER BY abs(change_pct) DESC, commodity_name LIMIT 20
-"""
-
-
 def price_trend_slope(price_trends: DataFrame, min_years: int = 3) -> DataFrame:
     """Least-squares line of each series' world price on the year (years weighted equally)."""
     rows = price_trends.filter(F.col("trade_year").isNotNull())
@@ -208,17 +133,6 @@ def price_trend_slope(price_trends: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
-PRICE_TREND_SLOPE_SQL = COMBINED_CTES + """
-SELECT commodity_name, isscaap_group, trade_flow_label, count(*) AS years,
-       regr_slope(global_avg_price_usd_per_tonne, trade_year) AS slope,
-       regr_intercept(global_avg_price_usd_per_tonne, trade_year) AS intercept,
-       CASE WHEN var_pop(global_avg_price_usd_per_tonne) > 0
-            THEN regr_r2(global_avg_price_usd_per_tonne, trade_year) END AS r2
-FROM price_trends WHERE trade_year IS NOT NULL
-GROUP BY ALL HAVING count(*) >= 3
-"""
-
-
 def price_forecast(price_trends: DataFrame, min_years: int = 5) -> DataFrame:
     """Next year's world export price per commodity name and group from a
     log-linear trend fitted over its yearly prices."""
@@ -239,17 +153,3 @@ def price_forecast(price_trends: DataFrame, min_years: int = 5) -> DataFrame:
         F.exp(F.col("_a") + F.col("_b") * fy).alias("forecast_price"),
         (F.exp(F.col("_b")) - 1).alias("growth_rate"),
     )
-
-
-PRICE_FORECAST_SQL = COMBINED_CTES + """
-, a AS (
-  SELECT commodity_name, isscaap_group, count(*) AS years, max(trade_year) AS last_year,
-         regr_slope(ln(global_avg_price_usd_per_tonne), trade_year) AS b,
-         regr_intercept(ln(global_avg_price_usd_per_tonne), trade_year) AS a
-  FROM price_trends WHERE trade_flow_label = 'Export' AND trade_year IS NOT NULL
-  GROUP BY ALL HAVING count(*) >= 5
-)
-SELECT commodity_name, isscaap_group, years, last_year + 1 AS forecast_year,
-       exp(a + b * (last_year + 1)) AS forecast_price, exp(b) - 1 AS growth_rate
-FROM a
-"""

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shoal.functions import ratio, species_match
 from shoal.operators.joins import with_continent
 from shoal.operators.marts import trusted_exports, trusted_rows
-from shoal.operators.reference_sql import COMBINED_CTES
 
 
 def _top(df: DataFrame, measure: str, name: str, n: int) -> DataFrame:
@@ -37,16 +36,6 @@ def top_exporting_countries(combined: DataFrame, species: str, year: int, n: int
     return _top(agg, "value_usd", "country_name", n)
 
 
-TOP_EXPORTING_COUNTRIES_SQL = COMBINED_CTES + """
-SELECT country_name, sum(value_usd) AS value_usd
-FROM trusted_exports
-WHERE trade_year = 2022 AND lower(commodity_name) LIKE '%shrimp%' AND country_name IS NOT NULL
-GROUP BY country_name
-ORDER BY value_usd DESC, country_name ASC
-LIMIT 5
-"""
-
-
 def price_history(combined: DataFrame, species: str, since: int, flow: str = "E") -> DataFrame:
     """World weighted price of a species by year, with the change from the
     previous reported year in percent: trade_year, price_usd_per_tonne, change_pct."""
@@ -68,21 +57,6 @@ def price_history(combined: DataFrame, species: str, since: int, flow: str = "E"
     )
 
 
-PRICE_HISTORY_SQL = COMBINED_CTES + """
-, yearly AS (
-  SELECT trade_year, sum(value_usd) / nullif(sum(quantity_tonnes), 0) AS price_usd_per_tonne
-  FROM trusted
-  WHERE trade_flow_code = 'E' AND trade_year >= 2000 AND quantity_tonnes > 0
-    AND lower(commodity_name) LIKE '%salmon%'
-  GROUP BY trade_year
-)
-SELECT trade_year, price_usd_per_tonne,
-       (price_usd_per_tonne - lag(price_usd_per_tonne) OVER (ORDER BY trade_year))
-         / nullif(lag(price_usd_per_tonne) OVER (ORDER BY trade_year), 0) * 100 AS change_pct
-FROM yearly
-"""
-
-
 def imports_by_continent(combined: DataFrame, countries: DataFrame, year: int, n: int = 1) -> DataFrame:
     """Continents ranked by trusted import value in one year: continent, value_usd."""
     rows = trusted_rows(combined).filter((F.col("trade_flow_code") == "I") & (F.col("trade_year") == year))
@@ -91,16 +65,6 @@ def imports_by_continent(combined: DataFrame, countries: DataFrame, year: int, n
     return _top(agg, "value_usd", "continent", n)
 
 
-IMPORTS_BY_CONTINENT_SQL = COMBINED_CTES + """
-SELECT co.Continent_Group AS continent, sum(t.value_usd) AS value_usd
-FROM trusted t JOIN ref_country co ON t.country_un_code = co.UN_Code
-WHERE t.trade_flow_code = 'I' AND t.trade_year = 2020 AND co.Continent_Group IS NOT NULL
-GROUP BY co.Continent_Group
-ORDER BY value_usd DESC, continent ASC
-LIMIT 1
-"""
-
-
 def top_commodities(combined: DataFrame, year: int, n: int = 10) -> DataFrame:
     """Commodity names ranked by trusted export value in one year: commodity_name, value_usd."""
     rows = trusted_exports(combined).filter((F.col("trade_year") == year) & F.col("commodity_name").isNotNull())
@@ -108,16 +72,6 @@ def top_commodities(combined: DataFrame, year: int, n: int = 10) -> DataFrame:
     return _top(agg, "value_usd", "commodity_name", n)
 
 
-TOP_COMMODITIES_SQL = COMBINED_CTES + """
-SELECT commodity_name, sum(value_usd) AS value_usd
-FROM trusted_exports
-WHERE trade_year = 2023 AND commodity_name IS NOT NULL
-GROUP BY commodity_name
-ORDER BY value_usd DESC, commodity_name ASC
-LIMIT 10
-"""
-
-
 def export_increase(combined: DataFrame, species: str, year0: int, year1: int, n: int = 10) -> DataFrame:
     """Countries ranked by the absolute gain of their species export value
     between two years; a year without rows counts as 0."""
@@ -134,22 +88,6 @@ def export_increase(combined: DataFrame, species: str, year0: int, year1: int, n
     return _top(agg, "increase_usd", "country_name", n)
 
 
-EXPORT_INCREASE_SQL = COMBINED_CTES + """
-, per_country AS (
-  SELECT country_name,
-         coalesce(sum(CASE WHEN trade_year = 2010 THEN value_usd END), 0) AS value_start,
-         coalesce(sum(CASE WHEN trade_year = 2022 THEN value_usd END), 0) AS value_end
-  FROM trusted_exports
-  WHERE lower(commodity_name) LIKE '%tuna%' AND country_name IS NOT NULL AND trade_year IN (2010, 2022)
-  GROUP BY country_name
-)
-SELECT country_name, value_start, value_end, value_end - value_start AS increase_usd
-FROM per_country
-ORDER BY increase_usd DESC, country_name ASC
-LIMIT 10
-"""
-
-
 def top_commodity_by_volume(combined: DataFrame, country: str | None = None, n: int = 1) -> DataFrame:
     """Each country's n leading export commodity names by tonnes over all years."""
     rows = trusted_exports(combined).filter(
@@ -166,22 +104,6 @@ def top_commodity_by_volume(combined: DataFrame, country: str | None = None, n:
     return agg.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-TOP_COMMODITY_BY_VOLUME_SQL = COMBINED_CTES + """
-, per_pair AS (
-  SELECT country_name, commodity_name, sum(quantity_tonnes) AS quantity_tonnes
-  FROM trusted_exports
-  WHERE country_name IS NOT NULL AND commodity_name IS NOT NULL
-  GROUP BY country_name, commodity_name
-  HAVING sum(quantity_tonnes) IS NOT NULL
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY country_name
-                               ORDER BY quantity_tonnes DESC, commodity_name ASC) AS rn
-  FROM per_pair
-)
-SELECT country_name, commodity_name, quantity_tonnes FROM ranked WHERE rn <= 1
-"""
-
-
 def leading_exporters(combined: DataFrame, species: str | None = None, since: int | None = None,
                       until: int | None = None, n: int = 2) -> DataFrame:
     """The n named countries with the largest trusted export value, optionally of
@@ -211,26 +133,6 @@ def compare_countries(combined: DataFrame, species: str, country_1: str, country
     )
 
 
-_LEADERS_SQL = """
-, leaders AS (
-  SELECT country_name, row_number() OVER (ORDER BY v DESC, country_name ASC) AS pos
-  FROM (SELECT country_name, sum(value_usd) AS v FROM trusted_exports
-        WHERE country_name IS NOT NULL AND lower(commodity_name) LIKE '%salmon%'
-          AND trade_year >= {since} AND trade_year <= {until}
-        GROUP BY country_name) s
-)
-"""
-
-COMPARE_COUNTRIES_SQL = COMBINED_CTES + _LEADERS_SQL.format(since=2010, until=2023) + """
-SELECT t.trade_year,
-       sum(CASE WHEN l.pos = 1 THEN t.value_usd END) AS country_1_value_usd,
-       sum(CASE WHEN l.pos = 2 THEN t.value_usd END) AS country_2_value_usd
-FROM trusted_exports t JOIN leaders l ON t.country_name = l.country_name AND l.pos <= 2
-WHERE lower(t.commodity_name) LIKE '%salmon%' AND t.trade_year BETWEEN 2010 AND 2023
-GROUP BY t.trade_year
-"""
-
-
 def export_share(combined: DataFrame, species: str, countries: Sequence[str], since: int) -> DataFrame:
     """One row: a country group's share of world species export value since a year."""
     rows = trusted_exports(combined).filter(
@@ -243,15 +145,6 @@ def export_share(combined: DataFrame, species: str, countries: Sequence[str], si
     return agg.withColumn("share", ratio("group_value_usd", "world_value_usd"))
 
 
-EXPORT_SHARE_SQL = COMBINED_CTES + _LEADERS_SQL.format(since=2000, until=9999) + """
-SELECT sum(CASE WHEN l.pos IS NOT NULL THEN t.value_usd END) AS group_value_usd,
-       sum(t.value_usd) AS world_value_usd,
-       sum(CASE WHEN l.pos IS NOT NULL THEN t.value_usd END) / nullif(sum(t.value_usd), 0) AS share
-FROM trusted_exports t LEFT JOIN leaders l ON t.country_name = l.country_name AND l.pos <= 2
-WHERE lower(t.commodity_name) LIKE '%salmon%' AND t.trade_year >= 2000
-"""
-
-
 def price_change(combined: DataFrame, species: str, year0: int, year1: int, flow: str = "E") -> DataFrame:
     """One row: weighted species price in two years and the change in percent."""
     rows = trusted_rows(combined).filter(
@@ -270,20 +163,6 @@ def price_change(combined: DataFrame, species: str, year0: int, year1: int, flow
     )
 
 
-PRICE_CHANGE_SQL = COMBINED_CTES + """
-, p AS (
-  SELECT sum(CASE WHEN trade_year = 2010 THEN value_usd END)
-           / nullif(sum(CASE WHEN trade_year = 2010 THEN quantity_tonnes END), 0) AS price_start,
-         sum(CASE WHEN trade_year = 2022 THEN value_usd END)
-           / nullif(sum(CASE WHEN trade_year = 2022 THEN quantity_tonnes END), 0) AS price_end
-  FROM trusted
-  WHERE trade_flow_code = 'E' AND quantity_tonnes > 0 AND lower(commodity_name) LIKE '%shrimp%'
-    AND trade_year IN (2010, 2022)
-)
-SELECT price_start, price_end, (price_end - price_start) / nullif(price_start, 0) * 100 AS change_pct FROM p
-"""
-
-
 def export_growth_multiple(combined: DataFrame, country: str, year0: int, year1: int) -> DataFrame:
     """One row: a country's total export value in two years and their ratio."""
     rows = trusted_exports(combined).filter(
@@ -294,18 +173,3 @@ def export_growth_multiple(combined: DataFrame, country: str, year0: int, year1:
         _sum_when(F.col("trade_year") == year1).alias("value_end"),
     )
     return agg.withColumn("multiple", ratio("value_end", "value_start"))
-
-
-EXPORT_GROWTH_MULTIPLE_SQL = COMBINED_CTES + """
-, leader AS (
-  SELECT country_name FROM (
-    SELECT country_name, sum(value_usd) AS v FROM trusted_exports WHERE country_name IS NOT NULL
-    GROUP BY country_name ORDER BY v DESC, country_name ASC LIMIT 1) s
-)
-SELECT sum(CASE WHEN trade_year = 1990 THEN value_usd END) AS value_start,
-       sum(CASE WHEN trade_year = 2023 THEN value_usd END) AS value_end,
-       sum(CASE WHEN trade_year = 2023 THEN value_usd END)
-         / nullif(sum(CASE WHEN trade_year = 1990 THEN value_usd END), 0) AS multiple
-FROM trusted_exports
-WHERE country_name = (SELECT country_name FROM leader) AND trade_year IN (1990, 2023)
-"""

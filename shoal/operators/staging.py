@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions import number_or_null, quality_label, scale_to_usd, strict_double, strict_long
-from shoal.operators.reference_sql import COMBINED_CTES
 from shoal.schemas import FACT_COLUMNS, NEGLIGIBLE_STATUS
 
 
@@ -107,22 +106,3 @@ def rejected_fact_rows(raw_value: DataFrame, raw_quantity: DataFrame) -> DataFra
         )
 
     return rejected(raw_value, "value").unionByName(rejected(raw_quantity, "quantity"))
-
-
-REJECTED_FACT_ROWS_SQL = COMBINED_CTES + """
-, rows AS (
-  SELECT 'value' AS source, * FROM raw_value
-  UNION ALL SELECT 'quantity' AS source, * FROM raw_quantity
-), r AS (
-  SELECT *, CASE
-      WHEN STATUS IS NULL THEN 'null_status'
-      WHEN STATUS = 'N' THEN 'status_n'
-      WHEN VALUE IS NULL THEN 'null_value'
-      WHEN TRY_CAST(VALUE AS DOUBLE) IS NULL OR (PERIOD IS NOT NULL AND TRY_CAST(PERIOD AS BIGINT) IS NULL)
-        THEN 'unparseable'
-      WHEN NOT (TRY_CAST(VALUE AS DOUBLE) > 0) OR isnan(TRY_CAST(VALUE AS DOUBLE)) THEN 'not_positive'
-    END AS reason
-  FROM rows
-)
-SELECT * FROM r WHERE reason IS NOT NULL
-"""

@@ -181,22 +181,3 @@ def load_row_counts(spark: SparkSession, results: Sequence[LoadResult]) -> DataF
     """One row per load: table_name, rows_read, rows_stored."""
     rows = [(r.table, int(r.rows_read), int(r.rows_stored)) for r in results]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_stored bigint")
-
-
-# What the loads store, stated over the source tables.
-def _load_sql(select: str) -> str:
-    from shoal.operators.reference_sql import COMBINED_CTES
-
-    return COMBINED_CTES + select
-
-
-LOAD_TRADE_VALUE_SQL = _load_sql("SELECT * FROM raw_value")
-LOAD_TRADE_QUANTITY_SQL = _load_sql("SELECT * FROM raw_quantity")
-LOAD_COMMODITY_CODES_SQL = _load_sql("SELECT * FROM ref_commodity")
-LOAD_COUNTRY_GROUPS_SQL = _load_sql("SELECT * FROM ref_country")
-LOAD_ROW_COUNTS_SQL = _load_sql("""
-SELECT 'raw_trade_value' AS table_name, count(*) AS rows_read, count(*) AS rows_stored FROM trade_value
-UNION ALL SELECT 'raw_trade_quantity', count(*), count(*) FROM trade_quantity
-UNION ALL SELECT 'ref_commodity', count(*), count(*) FROM commodity_codes
-UNION ALL SELECT 'ref_country', count(*), count(*) FROM country_groups
-""")

@@ -50,18 +50,35 @@ FACT_SCHEMA = (
 )
 
 
-def value_rows():
-    return [(f, c, k, "V_USD_1000", y, s, v) for f, c, k, y, s, v, _, _ in FACTS]
+#: Series with worked trends: a price that doubles for five years, a jump, an outlier, a repeated row.
+SERIES = [
+    ("E", "578", "S1", "2000", "A", "1", "A", "1"),
+    ("E", "578", "S1", "2001", "A", "2", "A", "1"),
+    ("E", "578", "S1", "2002", "A", "4", "A", "1"),
+    ("E", "578", "S1", "2003", "A", "8", "A", "1"),
+    ("E", "578", "S1", "2004", "A", "16", "A", "1"),
+    ("E", "578", "P1", "2020", "A", "1048576", None, None),
+    ("E", "152", "S1", "2010", "A", "10", None, None),
+    ("E", "152", "S1", "2011", "A", "100", None, None),
+    *[("E", country, "T1", "2015", "A", "1", "A", "100") for country in ("578", "152", "356", "516")],
+    ("E", "036", "T1", "2015", "A", "10", "A", "100"),
+    ("I", "036", "P1", "2012", "A", "5", None, None),
+    ("I", "036", "P1", "2012", "A", "5", None, None),
+]
+
+
+def value_rows(facts=FACTS):
+    return [(f, c, k, "V_USD_1000", y, s, v) for f, c, k, y, s, v, _, _ in facts]
 
 
-def quantity_rows():
-    return [(f, c, k, "Q_TPW", y, qs, q) for f, c, k, y, _, _, qs, q in FACTS if q is not None]
+def quantity_rows(facts=FACTS):
+    return [(f, c, k, "Q_TPW", y, qs, q) for f, c, k, y, _, _, qs, q in facts if q is not None]
 
 
-def write_sources(spark, folder: str) -> str:
+def write_sources(spark, folder: str, facts=FACTS) -> str:
     """Write the four source tables as Parquet into ``folder``; returns it."""
-    spark.createDataFrame(value_rows(), FACT_SCHEMA).coalesce(1).write.parquet(f"{folder}/trade_value.parquet")
-    spark.createDataFrame(quantity_rows(), FACT_SCHEMA).coalesce(1).write.parquet(f"{folder}/trade_quantity.parquet")
+    spark.createDataFrame(value_rows(facts), FACT_SCHEMA).coalesce(1).write.parquet(f"{folder}/trade_value.parquet")
+    spark.createDataFrame(quantity_rows(facts), FACT_SCHEMA).coalesce(1).write.parquet(f"{folder}/trade_quantity.parquet")
     spark.createDataFrame(
         COMMODITIES, "Code string, Name_En string, Name_Fr string, ISSCAAP_Group string"
     ).coalesce(1).write.parquet(f"{folder}/commodity_codes.parquet")

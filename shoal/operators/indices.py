@@ -9,7 +9,10 @@ consecutive years, starting at 100 in the first year:
     L_t = sum p_t q_(t-1) / sum p_(t-1) q_(t-1)
     P_t = sum p_t q_t     / sum p_(t-1) q_t
     F_t = sqrt(L_t * P_t)
-    index_t = 100 * F_(first+1) * ... * F_t
+    index_t = 100 * F_(base+1) * ... * F_t
+
+A year that shares no code with the year before starts a new chain at 100;
+``base_year`` names the year a chain starts in.
 
 Unit values come from trusted rows with tonnes above zero. The per-code,
 per-year table is joined with itself shifted by one year, so the work is two
@@ -43,8 +46,8 @@ def unit_values(combined: DataFrame, flow: str = "E") -> DataFrame:
 def unit_value_index(combined: DataFrame, flow: str = "E") -> DataFrame:
     """One row per year: matched codes, Laspeyres, Paasche and Fisher links and the chained index.
 
-    The unit value table is read three times (this year, last year, first
-    year), so it is checkpointed once to the shared folder: the fact join
+    The unit value table is read three times (this year, last year, all
+    years), so it is checkpointed once to the shared folder: the fact join
     runs once and a lost executor does not recompute it.
     """
     ensure_checkpoint_dir(combined.sparkSession)
@@ -62,16 +65,11 @@ def unit_value_index(combined: DataFrame, flow: str = "E") -> DataFrame:
         ratio(F.sum(F.col("p1") * F.col("q0")), F.sum(F.col("p0") * F.col("q0"))).alias("laspeyres"),
         ratio(F.sum(F.col("p1") * F.col("q1")), F.sum(F.col("p0") * F.col("q1"))).alias("paasche"),
     ).withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche")))
-    first = uv.agg(F.min("trade_year").alias("trade_year")).filter(F.col("trade_year").isNotNull())
-    base = first.select(
-        "trade_year",
-        F.lit(0).cast("long").alias("matched_codes"),
-        F.lit(None).cast("double").alias("laspeyres"),
-        F.lit(None).cast("double").alias("paasche"),
-        F.lit(None).cast("double").alias("fisher"),
-    )
-    series = base.unionByName(links)
-    # One row per year: this window spans the year range only.
+    years = uv.select("trade_year").distinct()
+    series = years.join(links, "trade_year", "left").withColumn("matched_codes", F.coalesce("matched_codes", F.lit(0).cast("long")))
+    # One row per year: these windows span the year range only.
     upto = Window.orderBy("trade_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = F.lit(100.0) * F.exp(F.sum(F.coalesce(F.log(F.col("fisher")), F.lit(0.0))).over(upto))
+    series = series.withColumn("base_year", F.max(F.when(F.col("fisher").isNull(), F.col("trade_year"))).over(upto))
+    chain = Window.partitionBy("base_year").orderBy("trade_year")
+    chained = F.lit(100.0) * F.exp(F.sum(F.coalesce(F.log(F.col("fisher")), F.lit(0.0))).over(chain))
     return series.withColumn("chain_index", chained)

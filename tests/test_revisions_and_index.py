@@ -63,3 +63,11 @@ def test_unit_value_index_on_known_prices(spark):
     assert got[2001].laspeyres == pytest.approx(las)
     assert got[2001].paasche == pytest.approx(paa)
     assert got[2001].chain_index == pytest.approx(100 * math.sqrt(las * paa))
+
+
+def test_unit_value_index_restarts_after_a_gap(spark):
+    rows = [("E", "001", "A", year, "A", "Official", price / 1000, price, 1.0, price, "X", "XXX", "Export", "name A", "1")
+            for year, price in [(2000, 10.0), (2001, 20.0), (2003, 80.0), (2004, 80.0)]]
+    got = unit_value_index(spark.createDataFrame(rows, COMBINED_SCHEMA)).orderBy("trade_year").collect()
+    assert [(r.trade_year, r.base_year) for r in got] == [(2000, 2000), (2001, 2000), (2003, 2003), (2004, 2003)]
+    assert [r.chain_index for r in got] == pytest.approx([100.0, 200.0, 100.0, 100.0])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoal.plans.inputs import TradeTables
+from shoal.schemas import FACT_HEADER_MAP
 from shoal.streaming.combined import CombinedStream, read_stream_combined, read_stream_totals
 from shoal.streaming.ingest import stream_rejected, stream_staged_facts
 from shoal.operators.marts import export_totals_by_country_year
@@ -95,3 +96,15 @@ def test_stream_starts_on_an_empty_landing_folder(spark, sample, scratch):
     got = spark.read.parquet(out)
     year = F.col("trade_year")
     assert got.count() == staged.filter(year.isNull() | (year < 2005)).count()
+
+
+def test_stream_reads_source_and_clean_headers(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    stream_staged_facts(spark, landing, "value", out, ck).awaitTermination()
+    for code, headers in (("S1", FACT_HEADER_MAP.keys()), ("S2", FACT_HEADER_MAP.values())):
+        row = spark.createDataFrame([("E", "036", code, "V", "2020", "A", "5")], list(headers))
+        row.coalesce(1).write.mode("append").parquet(landing)
+    stream_staged_facts(spark, landing, "value", out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("trade_flow_code", "country_un_code", "commodity_fao_code").collect()
+    assert sorted(map(tuple, got)) == [("E", "036", "S1"), ("E", "036", "S2")]

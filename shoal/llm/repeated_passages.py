@@ -16,6 +16,7 @@ texts.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -51,7 +52,7 @@ def packed_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], count), lowest[starts]
 
 
-def _pack(values: list[int]) -> bytes:
+def _pack(values: array) -> bytes:
     return zstandard.compress(np.diff(np.array(values, np.int64), prepend=0).tobytes())
 
 
@@ -73,8 +74,8 @@ def _merged(docs: np.ndarray, crcs: np.ndarray, starts: np.ndarray, stops: np.nd
 def compare_group(documents: list[tuple[int, bytes]], buckets: int) -> Iterator[dict]:
     """Rows for the buckets from documents in ascending doc_id, and one row of spans found here already."""
     owners: dict[bytes, int] = {}
-    sent: dict[int, tuple[list, ...]] = defaultdict(lambda: ([], [], [], [], []))
-    found: tuple[list, ...] = ([], [], [], [])
+    sent: dict[int, tuple] = defaultdict(lambda: ([], *(array("q") for _ in PACKED[1:])))
+    found = tuple(array("q") for _ in PACKED[1:])
     for doc, text in documents:
         words, crc = text.split(), crc32(text)
         if len(words) < WINDOW:
@@ -100,33 +101,46 @@ def compare_group(documents: list[tuple[int, bytes]], buckets: int) -> Iterator[
 
 def repeats_in_bucket(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """Word spans of the windows in a bucket that a smaller document has too."""
-    codes, parts = [], []
+    lines, runs = [], []
     for row in rows.select(PACKED).to_pylist():
         sizes, docs, crcs, starts = (_unpack(row[k]) for k in PACKED[1:])
         if row["words"] is None:
             yield _merged(docs, crcs, starts, sizes)
-            continue
-        own = word_codes(zstandard.decompress(row["words"]).split())
-        # Position of each window among the words: a packed string has WINDOW - 1 words more than windows.
-        run = np.repeat(np.arange(len(sizes)), sizes)
-        within = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at = within + np.repeat(np.cumsum(sizes + WINDOW - 1) - sizes - WINDOW + 1, sizes)
-        parts.append((run_codes(own, WINDOW)[at], docs[run], crcs[run], starts[run] + within, at + sum(map(len, codes))))
-        codes.append(own)
-    if not parts:
+        else:
+            lines.append(row["words"])
+            runs.append((sizes, docs, crcs, starts))
+    if not lines:
         return
-    windows, docs, crcs, starts, at = map(np.concatenate, zip(*parts))
-    words = np.concatenate(codes)
-    order = np.lexsort((docs, windows))
-    windows, docs, at = windows[order], docs[order], at[order]
+    ends = np.cumsum([len(sizes) for sizes, *_ in runs])
+    sizes, docs, crcs, starts = map(np.concatenate, zip(*runs))
+    # A packed string has WINDOW - 1 words more than windows. Windows and words are numbered through the bucket.
+    windows_before = np.cumsum(sizes) - sizes
+    words_before = windows_before + np.arange(len(sizes)) * (WINDOW - 1)
+    run = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    windows = np.empty(len(run), np.uint64)
+    words = np.empty(len(run) + len(sizes) * (WINDOW - 1), np.uint64)
+    done = filled = 0
+    for line, end in zip(lines, ends.tolist()):
+        own = word_codes(zstandard.decompress(line).split())
+        words[done : done + len(own)] = own
+        stop = int(windows_before[end - 1] + sizes[end - 1])
+        windows[filled:stop] = run_codes(own, WINDOW)[np.arange(filled, stop) + run[filled:stop] * (WINDOW - 1) - done]
+        done, filled = done + len(own), stop
+    order = np.lexsort((docs[run], windows))
+    windows, run = windows[order], run[order]
     new = np.append(True, windows[1:] != windows[:-1])
+    del windows
     first = np.flatnonzero(new)[np.cumsum(new) - 1]  # the smallest document with this window
-    later = np.flatnonzero(docs > docs[first])
+    later = np.flatnonzero(docs[run] > docs[run[first]])
+    first = first[later]
+    within, within_first = (order[i] - windows_before[run[i]] for i in (later, first))
+    run, run_first = run[later], run[first]
+    at, at_first = words_before[run] + within, words_before[run_first] + within_first
     same = np.ones(len(later), bool)
     for i in range(WINDOW):
-        same &= words[at[later] + i] == words[at[first[later]] + i]
-    later = later[same]
-    yield _merged(docs[later], crcs[order][later], starts[order][later], starts[order][later] + WINDOW)
+        same &= words[at + i] == words[at_first + i]
+    run, start = run[same], (starts[run] + within)[same]
+    yield _merged(docs[run], crcs[run], start, start + WINDOW)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:

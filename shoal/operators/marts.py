@@ -49,14 +49,9 @@ def filter_trusted_flags(combined: DataFrame, flags: Sequence[str] = TRUSTED_FLA
     return combined.filter(trusted("data_quality_flag", flags))
 
 
-def trusted_rows(combined: DataFrame) -> DataFrame:
-    """Rows with an official or estimated value flag."""
-    return filter_trusted_flags(combined)
-
-
-def trusted_exports(combined: DataFrame) -> DataFrame:
+def trusted_exports(combined: DataFrame, flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Trusted rows of flow exactly E (re-exports are not exports)."""
-    return combined.filter((F.col("trade_flow_code") == "E") & trusted())
+    return filter_trusted_flags(combined, flags).filter(F.col("trade_flow_code") == "E")
 
 
 def filter_named_exports(combined: DataFrame) -> DataFrame:
@@ -68,7 +63,7 @@ def filter_named_exports(combined: DataFrame) -> DataFrame:
 
 def filter_priced_rows(combined: DataFrame) -> DataFrame:
     """Trusted rows with a known commodity and a positive quantity."""
-    return trusted_rows(combined).filter(
+    return filter_trusted_flags(combined).filter(
         F.col("commodity_name").isNotNull() & (F.col("quantity_tonnes") > 0)
     )
 

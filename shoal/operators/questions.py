@@ -1,6 +1,7 @@
 """The analyst questions, as parameterized operators over the combined table.
 
-Shared rules: only official and estimated rows count; "exports" means flow
+Shared rules: only official and estimated rows count, unless ``flags`` names
+other status flags; "exports" means flow
 exactly E; a species is a case-insensitive literal substring of the
 commodity name; rankings leave out NULL names and break ties by name
 ascending; year ranges are inclusive; a ratio with a missing or zero base is
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shoal.functions import ratio, species_match
 from shoal.operators.joins import with_continent
-from shoal.operators.marts import trusted_exports, trusted_rows
+from shoal.operators.marts import filter_trusted_flags, trusted_exports
+from shoal.schemas import TRUSTED_FLAGS
 
 
 def _top(df: DataFrame, measure: str, name: str, n: int) -> DataFrame:
@@ -27,19 +29,21 @@ def _sum_when(cond, col: str = "value_usd"):
     return F.sum(F.when(cond, F.col(col)))
 
 
-def top_exporting_countries(combined: DataFrame, species: str, year: int, n: int = 5) -> DataFrame:
+def top_exporting_countries(combined: DataFrame, species: str, year: int, n: int = 5,
+                            flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """The n largest exporters of a species in one year: country_name, value_usd."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         (F.col("trade_year") == year) & species_match("commodity_name", species) & F.col("country_name").isNotNull()
     )
     agg = rows.groupBy("country_name").agg(F.sum("value_usd").alias("value_usd"))
     return _top(agg, "value_usd", "country_name", n)
 
 
-def price_history(combined: DataFrame, species: str, since: int, flow: str = "E") -> DataFrame:
+def price_history(combined: DataFrame, species: str, since: int, flow: str = "E",
+                  flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """World weighted price of a species by year, with the change from the
     previous reported year in percent: trade_year, price_usd_per_tonne, change_pct."""
-    rows = trusted_rows(combined).filter(
+    rows = filter_trusted_flags(combined, flags).filter(
         (F.col("trade_flow_code") == flow)
         & (F.col("trade_year") >= since)
         & (F.col("quantity_tonnes") > 0)
@@ -57,25 +61,28 @@ def price_history(combined: DataFrame, species: str, since: int, flow: str = "E"
     )
 
 
-def imports_by_continent(combined: DataFrame, countries: DataFrame, year: int, n: int = 1) -> DataFrame:
+def imports_by_continent(combined: DataFrame, countries: DataFrame, year: int, n: int = 1,
+                         flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Continents ranked by trusted import value in one year: continent, value_usd."""
-    rows = trusted_rows(combined).filter((F.col("trade_flow_code") == "I") & (F.col("trade_year") == year))
+    rows = filter_trusted_flags(combined, flags).filter((F.col("trade_flow_code") == "I") & (F.col("trade_year") == year))
     rows = with_continent(rows.select("country_un_code", "value_usd"), countries)
     agg = rows.filter(F.col("continent").isNotNull()).groupBy("continent").agg(F.sum("value_usd").alias("value_usd"))
     return _top(agg, "value_usd", "continent", n)
 
 
-def top_commodities(combined: DataFrame, year: int, n: int = 10) -> DataFrame:
+def top_commodities(combined: DataFrame, year: int, n: int = 10,
+                    flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Commodity names ranked by trusted export value in one year: commodity_name, value_usd."""
-    rows = trusted_exports(combined).filter((F.col("trade_year") == year) & F.col("commodity_name").isNotNull())
+    rows = trusted_exports(combined, flags).filter((F.col("trade_year") == year) & F.col("commodity_name").isNotNull())
     agg = rows.groupBy("commodity_name").agg(F.sum("value_usd").alias("value_usd"))
     return _top(agg, "value_usd", "commodity_name", n)
 
 
-def export_increase(combined: DataFrame, species: str, year0: int, year1: int, n: int = 10) -> DataFrame:
+def export_increase(combined: DataFrame, species: str, year0: int, year1: int, n: int = 10,
+                    flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Countries ranked by the absolute gain of their species export value
     between two years; a year without rows counts as 0."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         species_match("commodity_name", species)
         & F.col("country_name").isNotNull()
         & F.col("trade_year").isin(year0, year1)
@@ -88,9 +95,10 @@ def export_increase(combined: DataFrame, species: str, year0: int, year1: int, n
     return _top(agg, "increase_usd", "country_name", n)
 
 
-def top_commodity_by_volume(combined: DataFrame, country: str | None = None, n: int = 1) -> DataFrame:
+def top_commodity_by_volume(combined: DataFrame, country: str | None = None, n: int = 1,
+                            flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Each country's n leading export commodity names by tonnes over all years."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         F.col("country_name").isNotNull() & F.col("commodity_name").isNotNull()
     )
     if country is not None:
@@ -105,10 +113,11 @@ def top_commodity_by_volume(combined: DataFrame, country: str | None = None, n:
 
 
 def leading_exporters(combined: DataFrame, species: str | None = None, since: int | None = None,
-                      until: int | None = None, n: int = 2) -> DataFrame:
+                      until: int | None = None, n: int = 2,
+                      flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """The n named countries with the largest trusted export value, optionally of
     one species and within a year range; used to pick countries to compare."""
-    rows = trusted_exports(combined).filter(F.col("country_name").isNotNull())
+    rows = trusted_exports(combined, flags).filter(F.col("country_name").isNotNull())
     if species is not None:
         rows = rows.filter(species_match("commodity_name", species))
     if since is not None:
@@ -120,9 +129,10 @@ def leading_exporters(combined: DataFrame, species: str | None = None, since: in
 
 
 def compare_countries(combined: DataFrame, species: str, country_1: str, country_2: str,
-                      year0: int, year1: int) -> DataFrame:
+                      year0: int, year1: int,
+                      flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """Yearly species export values of two countries side by side; gaps stay NULL."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         species_match("commodity_name", species)
         & F.col("trade_year").between(year0, year1)
         & F.col("country_name").isin(country_1, country_2)
@@ -133,9 +143,10 @@ def compare_countries(combined: DataFrame, species: str, country_1: str, country
     )
 
 
-def export_share(combined: DataFrame, species: str, countries: Sequence[str], since: int) -> DataFrame:
+def export_share(combined: DataFrame, species: str, countries: Sequence[str], since: int,
+                 flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """One row: a country group's share of world species export value since a year."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         species_match("commodity_name", species) & (F.col("trade_year") >= since)
     )
     agg = rows.agg(
@@ -145,9 +156,10 @@ def export_share(combined: DataFrame, species: str, countries: Sequence[str], si
     return agg.withColumn("share", ratio("group_value_usd", "world_value_usd"))
 
 
-def price_change(combined: DataFrame, species: str, year0: int, year1: int, flow: str = "E") -> DataFrame:
+def price_change(combined: DataFrame, species: str, year0: int, year1: int, flow: str = "E",
+                 flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """One row: weighted species price in two years and the change in percent."""
-    rows = trusted_rows(combined).filter(
+    rows = filter_trusted_flags(combined, flags).filter(
         (F.col("trade_flow_code") == flow)
         & (F.col("quantity_tonnes") > 0)
         & species_match("commodity_name", species)
@@ -163,9 +175,10 @@ def price_change(combined: DataFrame, species: str, year0: int, year1: int, flow
     )
 
 
-def export_growth_multiple(combined: DataFrame, country: str, year0: int, year1: int) -> DataFrame:
+def export_growth_multiple(combined: DataFrame, country: str, year0: int, year1: int,
+                           flags: Sequence[str] = TRUSTED_FLAGS) -> DataFrame:
     """One row: a country's total export value in two years and their ratio."""
-    rows = trusted_exports(combined).filter(
+    rows = trusted_exports(combined, flags).filter(
         (F.col("country_name") == country) & F.col("trade_year").isin(year0, year1)
     )
     agg = rows.agg(

@@ -16,7 +16,8 @@ from shoal.functions import number_or_null, quality_label, scale_to_usd, strict_
 from shoal.schemas import FACT_COLUMNS, NEGLIGIBLE_STATUS
 
 
-def _kept_by_status_and_value(status: Column, value: Column) -> Column:
+def kept_by_status_and_value(status: Column, value: Column) -> Column:
+    """Whether staging may keep a row, before its value is read as a number."""
     # A NULL status is dropped too: NULL != 'N' is not true.
     return status.isNotNull() & (status != NEGLIGIBLE_STATUS) & value.isNotNull()
 
@@ -28,14 +29,14 @@ def _positive(x: Column) -> Column:
 
 def filter_valid_observations(raw: DataFrame) -> DataFrame:
     """Rows with a status other than N, a value present and above zero (strict parse)."""
-    return raw.filter(_kept_by_status_and_value(F.col("STATUS"), F.col("VALUE"))).filter(
+    return raw.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE"))).filter(
         _positive(strict_double("VALUE"))
     )
 
 
 def stage_trade_value(raw: DataFrame) -> DataFrame:
     """Raw value rows -> typed rows in USD with a quality label; MEASURE is dropped."""
-    kept = raw.filter(_kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
+    kept = raw.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
     typed = kept.select(
         F.col("TRADE_FLOW_CODE").alias("trade_flow_code"),
         F.col("COUNTRY_UN_CODE").alias("country_un_code"),
@@ -58,7 +59,7 @@ def stage_trade_value(raw: DataFrame) -> DataFrame:
 
 def stage_trade_quantity(raw: DataFrame) -> DataFrame:
     """Raw quantity rows -> typed rows; every quantity is read as tonnes, MEASURE ignored."""
-    kept = raw.filter(_kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
+    kept = raw.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
     typed = kept.select(
         F.col("TRADE_FLOW_CODE").alias("trade_flow_code"),
         F.col("COUNTRY_UN_CODE").alias("country_un_code"),

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.marts import build_price_trends, build_top_exporters, build_trade_combined
-from shoal.operators.staging import stage_trade_quantity, stage_trade_value
+from shoal.operators.staging import kept_by_status_and_value, stage_trade_quantity, stage_trade_value
 from shoal.schemas import RAW_QUANTITY, RAW_VALUE, REF_COMMODITY, REF_COUNTRY
 from shoal.sources.files import read_source, source_path
-from shoal.sources.loaders import conform_commodities, conform_countries, conform_trade_facts
+from shoal.sources.loaders import (
+    apply_null_tokens,
+    conform_commodities,
+    conform_countries,
+    fact_columns,
+)
 from shoal.sources.tables import Warehouse
 
 # Source table names inside a folder of source files.
@@ -44,15 +49,22 @@ class TradeTables:
     years: tuple[int, ...] | None = None
     since: int | None = None
     until: int | None = None
+    # The fact rows as the source files hold them, where these are read directly.
+    source_value: DataFrame | None = None
+    source_quantity: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "TradeTables":
         """Source files conformed exactly as the loaders would store them."""
         p = source_paths(source_dir, fmt)
+        value = fact_columns(read_source(spark, p[SOURCE_VALUE], fmt))
+        quantity = fact_columns(read_source(spark, p[SOURCE_QUANTITY], fmt))
         return cls(
-            raw_value=conform_trade_facts(read_source(spark, p[SOURCE_VALUE], fmt)),
-            raw_quantity=conform_trade_facts(read_source(spark, p[SOURCE_QUANTITY], fmt)),
+            source_value=value,
+            source_quantity=quantity,
+            raw_value=apply_null_tokens(value),
+            raw_quantity=apply_null_tokens(quantity),
             commodities=conform_commodities(read_source(spark, p[SOURCE_COMMODITIES], fmt, multi_line=True)),
             countries=conform_countries(read_source(spark, p[SOURCE_COUNTRIES], fmt, multi_line=True)),
         )
@@ -110,11 +122,23 @@ class TradeTables:
             staged = staged.filter(F.col("trade_year") <= self.until)
         return staged
 
+    def _to_stage(self, raw: DataFrame, source: DataFrame | None) -> DataFrame:
+        """The raw rows without those that staging or the flow limit would drop anyway.
+
+        Source rows are filtered before their missing-value tokens become
+        NULL, because only filters on plain columns reach the file scan.
+        """
+        rows = raw if source is None else source
+        rows = rows.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
+        if self.flows is not None:
+            rows = rows.filter(F.col("TRADE_FLOW_CODE").isin(*self.flows))
+        return rows if source is None else apply_null_tokens(rows)
+
     def staged_value(self) -> DataFrame:
-        return self._memo("sv", lambda: self._limit(stage_trade_value(self.raw_value)))
+        return self._memo("sv", lambda: self._limit(stage_trade_value(self._to_stage(self.raw_value, self.source_value))))
 
     def staged_quantity(self) -> DataFrame:
-        return self._memo("sq", lambda: self._limit(stage_trade_quantity(self.raw_quantity)))
+        return self._memo("sq", lambda: self._limit(stage_trade_quantity(self._to_stage(self.raw_quantity, self.source_quantity))))
 
     def combined(self) -> DataFrame:
         return self._memo(

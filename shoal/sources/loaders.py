@@ -106,9 +106,14 @@ def apply_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> Dat
     return df.select(*[null_tokens_to_null(_q(c), tokens).alias(c) for c in df.columns])
 
 
+def fact_columns(df: DataFrame) -> DataFrame:
+    """Source fact rows -> the seven text columns, missing-value tokens still in place."""
+    return require_columns(rename_columns(df, FACT_HEADER_MAP), FACT_COLUMNS)
+
+
 def conform_trade_facts(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Source fact rows -> the seven raw text columns with NULL tokens applied."""
-    return apply_null_tokens(require_columns(rename_columns(df, FACT_HEADER_MAP), FACT_COLUMNS), tokens)
+    return apply_null_tokens(fact_columns(df), tokens)
 
 
 def conform_commodities(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS, rules: Sequence[HeaderRule] = COMMODITY_RULES) -> DataFrame:

@@ -50,6 +50,14 @@ def test_year_and_flow_reach_both_fact_scans(spark, sample):
         assert "2022" in f and "= E)" in f
 
 
+def test_status_value_and_flow_are_pushed_to_both_fact_scans(spark, sample):
+    text = formatted(jobs.top_commodities(spark, sample))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "STATUS" in line]
+    assert len(pushed) == 2
+    for line in pushed:
+        assert "Not(EqualTo(STATUS,N))" in line and "IsNotNull(VALUE)" in line and "EqualTo(TRADE_FLOW_CODE,E)" in line
+
+
 def test_scans_read_only_needed_columns(spark, sample):
     text = formatted(jobs.top_commodities(spark, sample))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]

@@ -72,3 +72,12 @@ def test_export_growth_multiple(tables):
 def test_species_match_is_literal(tables):
     # A regex-looking species must match literally, not as a pattern.
     assert rows(q.top_exporting_countries(tables.combined(), "s.lmon", 2022)) == []
+
+
+def test_other_status_flags_on_request(spark):
+    columns = "trade_flow_code string, data_quality_flag string, trade_year long, commodity_name string, value_usd double"
+    facts = [("E", "A", 2020, "Cod", 5.0), ("E", "X", 2020, "Cod", 3.0), ("I", "X", 2020, "Cod", 9.0), ("E", None, 2020, "Cod", 7.0)]
+    combined = spark.createDataFrame(facts, columns)
+    assert rows(q.top_commodities(combined, 2020)) == [("Cod", 5.0)]
+    assert rows(q.top_commodities(combined, 2020, flags=["X"])) == [("Cod", 3.0)]
+    assert rows(q.top_commodities(combined, 2020, flags=["A", "X"])) == [("Cod", 8.0)]

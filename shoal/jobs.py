@@ -362,7 +362,7 @@ def price_premium_by_exporter(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_price_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty largest world export price moves, 2010 to 2022."""
-    return pr.top_price_movers(_tables(spark, source_dir).price_trends(), 2010, 2022, 20)
+    return pr.top_price_movers(_exports(spark, source_dir, years=[2010, 2022]).price_trends(), 2010, 2022, 20)
 
 
 def price_trend_slope(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +372,7 @@ def price_trend_slope(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-year export price forecast from a log-linear trend."""
-    return pr.price_forecast(_tables(spark, source_dir).price_trends(), 5)
+    return pr.price_forecast(_exports(spark, source_dir).price_trends(), 5)
 
 
 # ---------------------------------------------------------------- distributions

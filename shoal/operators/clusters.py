@@ -15,26 +15,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.operators.marts import trusted_exports
+from shoal.session import stored_once
 
 NO_GROUP = "none"
 
 
-def export_mix(combined: DataFrame) -> DataFrame:
-    """Per reporter code: value share of each species group (one column per group)."""
-    rows = trusted_exports(combined).select(
-        "country_un_code",
-        F.coalesce(F.col("isscaap_group"), F.lit(NO_GROUP)).alias("grp"),
-        "value_usd",
+def exports_by_group(combined: DataFrame) -> DataFrame:
+    """Trusted export value of each reporter code and species group, with the reporter's name."""
+    return trusted_exports(combined).groupBy("country_un_code", "isscaap_group").agg(
+        F.max("country_name").alias("country_name"), F.sum("value_usd").alias("v")
     )
-    per = rows.groupBy("country_un_code", "grp").agg(F.sum("value_usd").alias("v"))
-    per = per.withColumn("share", F.col("v") / F.sum("v").over(Window.partitionBy("country_un_code")))
-    return per.groupBy("country_un_code").pivot("grp").agg(F.first("share")).na.fill(0.0)
+
+
+def export_mix(by_group: DataFrame) -> DataFrame:
+    """Per reporter code: value share of each species group (one column per group)."""
+    share = F.col("v") / F.sum("v").over(Window.partitionBy("country_un_code"))
+    shares = by_group.select("country_un_code", F.coalesce("isscaap_group", F.lit(NO_GROUP)).alias("grp"), share.alias("share"))
+    return shares.groupBy("country_un_code").pivot("grp").agg(F.sum("share")).na.fill(0.0)
 
 
 def country_export_clusters(combined: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """One row per exporting reporter code: its name, total export value, leading
     species group and its share, and the cluster of countries with a similar mix."""
-    mix = export_mix(combined)
+    by_group = stored_once(exports_by_group(combined), "export-clusters")
+    mix = export_mix(by_group)
     features = [c for c in mix.columns if c != "country_un_code"]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(mix)
     n_countries = assembled.count()
@@ -44,11 +48,9 @@ def country_export_clusters(combined: DataFrame, k: int = 6, seed: int = 7, max_
     )
     clustered = model.transform(assembled).select("country_un_code", "cluster")
 
-    exports = trusted_exports(combined)
-    totals = exports.groupBy("country_un_code").agg(
-        F.max("country_name").alias("country_name"), F.sum("value_usd").alias("export_value_usd")
+    totals = by_group.groupBy("country_un_code").agg(
+        F.max("country_name").alias("country_name"), F.sum("v").alias("export_value_usd")
     )
-    by_group = exports.groupBy("country_un_code", "isscaap_group").agg(F.sum("value_usd").alias("v"))
     w = Window.partitionBy("country_un_code").orderBy(F.col("v").desc(), F.col("isscaap_group").asc_nulls_last())
     lead = (
         by_group.withColumn("_rn", F.row_number().over(w))

@@ -11,7 +11,8 @@ both, taken at the most specific level that has such rows:
     5. same flow and year
 
 Each level is one grouped aggregate joined back on its keys, so the work is
-a handful of shuffles whatever the data size. A row with no reference price
+a handful of shuffles whatever the data size. The combined rows feed all levels,
+so the columns in use are stored once in the shared folder. A row with no reference price
 at any level keeps NULL tonnes.
 """
 
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions import ratio, trusted
+from shoal.schemas import NATURAL_KEY
+from shoal.session import stored_once
 
 LEVELS: Sequence[tuple[str, Sequence[str]]] = (
     ("code_flow_year", ("commodity_fao_code", "trade_flow_code", "trade_year")),
@@ -45,6 +48,8 @@ def impute_quantities(combined: DataFrame, levels=LEVELS) -> DataFrame:
     Columns: the natural key, commodity_name, isscaap_group, data_quality_flag,
     value_usd, reference_price, imputed_tonnes, method.
     """
+    used = [*NATURAL_KEY, "commodity_name", "isscaap_group", "data_quality_flag", "value_usd", "quantity_tonnes"]
+    combined = stored_once(combined.select(*used), "imputation")
     priced = combined.filter(trusted() & (F.col("quantity_tonnes") > 0))
     missing = combined.filter(F.col("quantity_tonnes").isNull())
     out = missing

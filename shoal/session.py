@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,6 +63,13 @@ def run_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/shoal/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(table: DataFrame, label: str) -> DataFrame:
+    """The same rows read back from the shared folder, for a table that a job uses several times."""
+    path = run_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, reading the setting from the session."""
     shared_dir(spark)

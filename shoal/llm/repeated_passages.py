@@ -34,8 +34,8 @@ WINDOW = 13
 #: Words in the runs whose lowest hash is a window's minimiser.
 MINIMISER_WORDS = 3
 #: Text bytes that share a bucket, and that a task compares by itself.
-BUCKET_BYTES = 16 << 20
-GROUP_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 
 SPAN_SCHEMA = "doc_id long, text_crc long, start int, stop int"
 PACKED = ("words", "sizes", "docs", "crcs", "starts")

@@ -1,12 +1,18 @@
 """Training sequences filled with lexically related documents.
 
-Documents are tokenised and dealt over shards of about equal size. Each shard
-has its own BM25 inverted index over token ids. A sequence begins with a seed,
-the first document not yet placed; the index ranks the unused documents by
-their match with the seed's most telling tokens, and they fill the sequence in
-that order. A document that doesn't fit whole is cut, and the rest of it seeds
-the next sequence. So all sequences of a shard but its last are full, and the
-last is cut into pieces whose lengths are powers of two, which need no padding.
+Documents are tokenised and put in a lexical order: each draws three of its
+tokens, telling ones more likely, in such a way that similar documents tend to
+draw the same. The order is cut into shards of about equal size, so related
+documents share a shard however many there are, and a large group of them is
+split by its next tokens. Each shard has a BM25 inverted index over token ids,
+with the document frequencies and the mean length of all documents.
+
+A sequence begins with a seed, the first document not yet placed; the index
+ranks the unused documents by their match with all tokens of the seed, and they
+fill the sequence in that order. A document that doesn't fit whole is cut, and
+the rest of it seeds the next sequence. So all sequences of a shard but its last
+are full, and the last is cut into pieces whose lengths are powers of two, which
+need no padding.
 
 Each document ends with the end token, also an empty or null one. Every token
 lies in exactly one piece.
@@ -17,6 +23,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -25,15 +32,20 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.tables import input_parts, read_table
+from shoal.llm.tables import read_table
 from shoal.llm.tokens import RANK_FILE, SPLIT_PATTERN
+from shoal.llm.words import mixed
+from shoal.session import stored_once
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
-#: Text bytes in a shard.
+#: Bytes of packed ids in a shard; a document counts as DOCUMENT_BYTES more.
 SHARD_BYTES = 8 << 20
-#: Tokens of a seed that are looked up, those with the highest BM25 weight in it.
-QUERY_TOKENS = 24
+DOCUMENT_BYTES = 512
+#: Documents of a shard that are read to find where it begins and ends.
+SAMPLED_DOCUMENTS = 200
+#: Tokens that give a document its place in the lexical order.
+PLACE_TOKENS = 3
 K1, B = 1.2, 0.75
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -58,10 +70,63 @@ def token_ids(text: Column | str, rank_path: str) -> Column:
     return encoded(text)
 
 
+@dataclass
+class TokenStatistics:
+    """Of all documents: their number, their tokens, and how many documents hold each token."""
+
+    documents: int
+    tokens: int
+    found_in: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.rarity = np.maximum(0, np.log((self.documents - self.found_in + 0.5) / (self.found_in + 0.5)))
+        drawn = mixed(np.arange(1, len(self.found_in) + 1, dtype=np.uint64)) >> np.uint64(11)
+        self.draws = np.where(self.found_in > 1, -np.log((drawn + 0.5) / (1 << 53)), np.inf)
+
+    def weights(self, tokens: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of tokens that occur ``counts`` times in documents of the given lengths."""
+        return self.rarity[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths * self.documents / self.tokens))
+
+    def place(self, ids: np.ndarray, mark: int) -> int:
+        """The place of a document in the lexical order; ``mark`` orders documents that draw the same tokens.
+
+        The lowest of exponential draws, each divided by a token's weight,
+        falls on the same token in two documents the more often, the more
+        weight they share. Squared weights favour the most telling tokens.
+        """
+        tokens, counts = np.unique(ids, return_counts=True)
+        weights = self.weights(tokens, counts, len(ids))
+        drawn = self.draws[tokens] / np.maximum(weights**2, 1e-300)
+        first = tokens[np.argsort(drawn, kind="stable")[:PLACE_TOKENS]].tolist()
+        place = 0
+        for token in first + [0] * (PLACE_TOKENS - len(first)):
+            place = place << 16 | token & 0xFFFF
+        return (place << 16 | mark & 0xFFFF) - (1 << 63)
+
+
+def count_tokens(tokens: DataFrame) -> TokenStatistics:
+    """Count over all documents (ids). One number for each token of the vocabulary reaches the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = [np.frombuffer(i.as_py(), "<u4") for i in batch.column(0)]
+            if documents:
+                found, counts = np.unique(np.concatenate([np.unique(d) for d in documents]), return_counts=True)
+                token = np.append(found.astype(np.int64), [-1, -2])
+                yield pa.RecordBatch.from_pydict({"token": token, "n": np.append(counts, [len(documents), sum(map(len, documents))])})
+
+    counted = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    totals = dict(zip(counted.column("token").to_pylist(), counted.column("n").to_pylist()))
+    documents, length = totals.pop(-1, 0), totals.pop(-2, 0)
+    found_in = np.zeros(max(totals, default=0) + 1, np.int64)
+    found_in[list(totals)] = list(totals.values())
+    return TokenStatistics(documents, length, found_in)
+
+
 class Bm25Index:
     """Postings of the tokens of a shard's documents, by token, with their BM25 weights."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], statistics: TokenStatistics) -> None:
         self.size = len(documents)
         lengths = np.array([len(d) for d in documents])
         pairs = np.concatenate(documents).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
@@ -69,17 +134,19 @@ class Bm25Index:
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
         counts = np.diff(np.append(first, len(pairs)))
         tokens, self.documents = np.divmod(pairs[first], self.size)
-        self.starts = np.searchsorted(tokens, np.arange(tokens[-1] + 2))
-        found_in = np.diff(self.starts)[tokens]
-        rarity = np.maximum(0, np.log((self.size - found_in + 0.5) / (found_in + 0.5)))
-        self.weights = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.documents] / lengths.mean()))
-        by_document = np.lexsort((-self.weights, self.documents))
-        starts = np.searchsorted(self.documents[by_document], np.arange(self.size + 1))
-        self.queries = [tokens[by_document[a : min(b, a + QUERY_TOKENS)]] for a, b in zip(starts[:-1], starts[1:])]
+        self.weights = statistics.weights(tokens, counts, lengths[self.documents])
+        telling = self.weights > 0
+        tokens, self.documents, self.weights = tokens[telling], self.documents[telling], self.weights[telling]
+        self.starts = np.searchsorted(tokens, np.arange(len(statistics.found_in) + 1))
+        by_document = np.argsort(self.documents, kind="stable")
+        self.queries = np.split(tokens[by_document], np.searchsorted(self.documents[by_document], np.arange(1, self.size)))
 
     def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
         """The unused documents that match a seed, best first."""
-        parts = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed].tolist()]
+        tokens = self.queries[seed]
+        if not len(tokens):
+            return
+        parts = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens + 1].tolist())]
         found = np.concatenate([self.documents[p] for p in parts])
         scores = np.bincount(found, weights=np.concatenate([self.weights[p] for p in parts]), minlength=self.size)
         scores[used] = 0
@@ -88,9 +155,9 @@ class Bm25Index:
             yield best
 
 
-def fill_sequences(documents: list[np.ndarray], size: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
+def fill_sequences(documents: list[np.ndarray], statistics: TokenStatistics, size: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover all tokens of the documents."""
-    index = Bm25Index(documents)
+    index = Bm25Index(documents, statistics)
     used = np.zeros(len(documents), bool)
     sequence, rest, position, waiting = 0, -1, 0, iter(range(len(documents)))
     last: list[tuple[int, int, int]] = []
@@ -137,6 +204,28 @@ def fill_sequences(documents: list[np.ndarray], size: int = SEQUENCE_TOKENS) ->
             start, length, at = start + part, length - part, at + part
 
 
+def shard_edges(tokens: DataFrame, statistics: TokenStatistics) -> np.ndarray:
+    """The places at which a new shard begins, from a sample that the rows' own hashes choose."""
+    shards = (4 * statistics.tokens + DOCUMENT_BYTES * statistics.documents) // SHARD_BYTES + 1
+    every = statistics.documents // (SAMPLED_DOCUMENTS * shards) + 1
+    sample = tokens.filter(F.pmod(F.xxhash64("ids", "doc_id"), F.lit(every)) == 0)
+    found = sample.select(lexical_place(statistics).alias("place"), F.octet_length("ids").alias("size")).toArrow()
+    places, sizes = found.column("place").to_numpy(), found.column("size").to_numpy() + DOCUMENT_BYTES
+    order = np.argsort(places)
+    filled = np.cumsum(sizes[order])
+    return places[order][np.searchsorted(filled, filled[-1] * np.arange(1, shards) / shards)] if len(places) else places
+
+
+def lexical_place(statistics: TokenStatistics) -> Column:
+    """The place of each document (doc_id, ids)."""
+
+    @F.arrow_udf("long")
+    def placed(ids: pa.Array, marks: pa.Array) -> pa.Array:
+        return pa.array((statistics.place(np.frombuffer(i.as_py(), "<u4"), m) for i, m in zip(ids, marks.to_pylist())), pa.int64())
+
+    return placed(F.col("ids"), F.xxhash64("doc_id", "ids"))
+
+
 def pack_documents(documents: DataFrame, rank_path: str) -> DataFrame:
     """Cut documents (doc_id, text) into pieces of training sequences.
 
@@ -144,20 +233,25 @@ def pack_documents(documents: DataFrame, rank_path: str) -> DataFrame:
     before it), length, doc_tokens, sequence_id, offset (in the sequence) and
     ids (packed little-endian 32-bit numbers).
     """
-    shards = input_parts(documents, "text", SHARD_BYTES)
+    tokens = stored_once(documents.select(F.col("doc_id").cast("long").alias("doc_id"), token_ids("text", rank_path).alias("ids")), "tokens")
+    statistics = count_tokens(tokens)
+    edges = shard_edges(tokens, statistics)
+
+    @F.arrow_udf("long")
+    def shard(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(edges, places.to_numpy(), side="right"), pa.int64())
 
     def packed(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        rows = rows.sort_by([("place", "ascending"), ("doc_id", "ascending"), ("ids", "ascending")])
         names, data = rows.column("doc_id").to_pylist(), [i.as_py() for i in rows.column("ids")]
         lengths = [len(d) // 4 for d in data]
-        pieces = list(fill_sequences([np.frombuffer(d, "<u4") for d in data]))
+        pieces = list(fill_sequences([np.frombuffer(d, "<u4") for d in data], statistics))
         columns = zip(*((names[d], start, length, lengths[d], key[0].as_py() << 32 | sequence, offset, data[d][4 * start : 4 * (start + length)]) for d, start, length, sequence, offset in pieces))
         kinds = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
         return pa.Table.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)], schema=pa.schema(kinds))
 
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
-    tokens = documents.select(shard.alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), token_ids("text", rank_path).alias("ids"))
-    return tokens.groupBy("shard").applyInArrow(packed, PIECE_SCHEMA)
+    placed = tokens.withColumn("place", lexical_place(statistics))
+    return placed.withColumn("shard", shard("place")).groupBy("shard").applyInArrow(packed, PIECE_SCHEMA)
 
 
 def pack_corpus(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -105,6 +105,19 @@ def test_packing_places_each_token_once(documents, rows):
         assert ends[-1] & (ends[-1] - 1) == 0 and ends[-1] <= packing.SEQUENCE_TOKENS
 
 
+def test_packing_joins_related_documents_of_a_large_table(spark, monkeypatch):
+    draw = random.Random(4)
+    topics = [["".join(draw.choices("abcdefghiklmnoprstu", k=6)) for _ in range(12)] for _ in range(30)]
+    made = [(i, " ".join(draw.choices(topics[i % 30], k=60))) for i in range(900)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", 40_000)
+    sequences = {}
+    for r in packing.pack_documents(spark.createDataFrame(made, SCHEMA), RANKS).collect():
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.doc_id % 30))
+    assert len({s >> 32 for s in sequences}) > 5
+    pairs = [a[1] == b[1] for pieces in map(sorted, sequences.values()) for a, b in zip(pieces, pieces[1:])]
+    assert sum(pairs) / len(pairs) > 0.7
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(1200)]
     pairs = [(" ".join(words[:800]), " ".join(words[k : 800 + k])) for k in (0, 80, 400)] + [("", None), ("a b", "a b")]

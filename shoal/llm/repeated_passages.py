@@ -7,6 +7,12 @@ lowest hash among the short word runs in a window) travel together as one
 packed string. Equal windows have equal minimisers, so they meet in the same
 bucket, where sorting brings equal windows together.
 
+Word runs that many documents hold are found in a sample first. They are a
+window's minimiser only if it has no other run. So the windows at the edges of a
+common passage, which also hold a document's own words, spread over the buckets
+by those words. A window of common runs alone travels by itself, to a bucket
+that all its words decide. The sample only decides how the work is spread.
+
 A task first compares the documents it has read itself. Of texts that repeat
 among them, only the smallest document's copy goes on to the bucket; a passage
 in a third of all documents reaches it once for each group of documents read,
@@ -36,19 +42,47 @@ MINIMISER_WORDS = 3
 #: Text bytes that share a bucket, and that a task compares by itself.
 BUCKET_BYTES = 8 << 20
 GROUP_BYTES = 4 << 20
+#: A word run is common if so many documents hold it in a sample of one in SAMPLE_EVERY.
+COMMON_DOCUMENTS = 10
+SAMPLE_EVERY = 1000
 
 SPAN_SCHEMA = "doc_id long, text_crc long, start int, stop int"
 PACKED = ("words", "sizes", "docs", "crcs", "starts")
 
 
-def packed_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window (exclusive) of each run of windows with one minimiser, and the minimisers."""
+def common_runs(documents: DataFrame) -> np.ndarray:
+    """The sorted codes of word runs that many documents (doc_id, text) hold."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column(0):
+                runs = np.unique(run_codes(word_codes(value.as_py().split()), MINIMISER_WORDS))
+                yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64)})
+
+    sample = documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE_EVERY)) == 0)
+    counted = sample.select("text").mapInArrow(held, "run long").groupBy("run").count()
+    return np.sort(counted.filter(F.col("count") >= COMMON_DOCUMENTS).toArrow().column("run").to_numpy().view(np.uint64))
+
+
+def packed_runs(codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window (exclusive) of each run of windows with one minimiser, and the minimisers.
+
+    A window whose word runs are all in ``common`` is alone, with its own code as minimiser.
+    """
     runs = run_codes(codes, MINIMISER_WORDS)
+    if len(common):
+        known = common[np.minimum(np.searchsorted(common, runs), len(common) - 1)] == runs
+        runs = runs >> np.uint64(1) | known.astype(np.uint64) << np.uint64(63)
     count = len(codes) - WINDOW + 1
     lowest = runs[:count].copy()
     for i in range(1, WINDOW - MINIMISER_WORDS + 1):
         np.minimum(lowest, runs[i : i + count], out=lowest)
-    starts = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1])
+    new = lowest[1:] != lowest[:-1]
+    if len(common):
+        alone = lowest >> np.uint64(63) == 1
+        lowest[alone] = run_codes(codes, WINDOW)[alone]
+        new |= alone[1:] | alone[:-1]
+    starts = np.concatenate([[0], np.flatnonzero(new) + 1])
     return starts, np.append(starts[1:], count), lowest[starts]
 
 
@@ -71,7 +105,7 @@ def _merged(docs: np.ndarray, crcs: np.ndarray, starts: np.ndarray, stops: np.nd
     return pa.RecordBatch.from_pydict({"doc_id": docs[at], "text_crc": crcs[at], "start": starts[at].astype(np.int32), "stop": ends.astype(np.int32)})
 
 
-def compare_group(documents: list[tuple[int, bytes]], buckets: int) -> Iterator[dict]:
+def compare_group(documents: list[tuple[int, bytes]], buckets: int, common: np.ndarray) -> Iterator[dict]:
     """Rows for the buckets from documents in ascending doc_id, and one row of spans found here already."""
     owners: dict[bytes, int] = {}
     sent: dict[int, tuple] = defaultdict(lambda: ([], *(array("q") for _ in PACKED[1:])))
@@ -82,7 +116,7 @@ def compare_group(documents: list[tuple[int, bytes]], buckets: int) -> Iterator[
             continue
         line = b" ".join(words)
         offsets = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-        first, last, minimisers = packed_runs(word_codes(words))
+        first, last, minimisers = packed_runs(word_codes(words), common)
         cuts = zip(first.tolist(), last.tolist(), (minimisers % np.uint64(buckets)).tolist(), offsets[first].tolist(), (offsets[last + WINDOW - 1] - 1).tolist())
         for start, stop, bucket, begin, end in cuts:
             packed = line[begin:end]
@@ -150,12 +184,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     may overlap. A null doc_id comes before all others.
     """
     buckets = input_parts(documents, "text", BUCKET_BYTES)
+    rows = documents.select(id_or_least("doc_id"), F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
+    common = common_runs(rows)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int64()), *((k, pa.binary()) for k in PACKED)])
 
         def flushed(group: list[tuple[int, bytes]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist(list(compare_group(sorted(group), buckets)), schema)
+            return pa.RecordBatch.from_pylist(list(compare_group(sorted(group), buckets, common)), schema)
 
         group, size = [], 0
         for batch in batches:
@@ -169,7 +205,6 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         if group:
             yield flushed(group)
 
-    rows = documents.select(id_or_least("doc_id"), F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
     packed = rows.mapInArrow(compared, "bucket long, " + ", ".join(f"{k} binary" for k in PACKED))
 
     def repeats(rows: pa.Table) -> pa.Table:

@@ -59,7 +59,23 @@ def test_bpe_of_random_bytes_in_one_queue():
     assert encoded(own, texts) == [known.encode_ordinary(t) for t in texts]
 
 
-def test_repeated_passages(documents, rows):
+def test_a_common_passage_spreads_over_the_buckets(spark, monkeypatch):
+    draw = random.Random(6)
+    own = lambda count: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(count))
+    passage = own(40)
+    made = [(i, f"{own(30)} {passage} {own(30)}") for i in range(1000)]
+    monkeypatch.setattr(repeated_passages, "SAMPLE_EVERY", 10)
+    common = repeated_passages.common_runs(spark.createDataFrame(made, SCHEMA).selectExpr("doc_id", "cast(text as binary) text"))
+    assert len(common) == 38
+    sent = repeated_passages.compare_group([(i, text.encode()) for i, text in made], 64, common)
+    windows = [int(repeated_passages._unpack(row["sizes"]).sum()) for row in sent if row["words"]]
+    assert max(windows) < 2 * sum(windows) / 64
+
+
+@pytest.mark.parametrize("sample_every", [1, 1000])
+def test_repeated_passages(documents, rows, monkeypatch, sample_every):
+    monkeypatch.setattr(repeated_passages, "SAMPLE_EVERY", sample_every)
+    monkeypatch.setattr(repeated_passages, "COMMON_DOCUMENTS", 2)
     first, expected = {}, {}
     for doc, text in rows:
         words = (text or "").split()

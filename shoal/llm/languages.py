@@ -9,6 +9,9 @@ a penalty that grows with the logarithm of the number of words. The language
 with the largest share is the document's language.
 
 A text that is null or has no letter gets the language ``und`` and no shares.
+
+``keep_identified`` also drops letter noise and texts in none of the languages:
+their likelihood per letter falls far short of what labelled documents have.
 """
 
 from __future__ import annotations
@@ -31,6 +34,12 @@ SPACE = 32
 PENALTY = 4.0
 STEPS = 12
 SMOOTHING = 0.5
+#: A text may fall short of the typical likelihood by so many times what 95 % of labelled documents do.
+TOLERANCE = 6.0
+#: Least such shortfall, where labelled documents are all alike.
+LEAST_SHORTFALL = 4.0
+#: Short texts vary more, by the root of their letters; beyond so many letters documents differ as much as before.
+VARYING_LETTERS = 400
 
 
 def _folded_letters() -> np.ndarray:
@@ -86,6 +95,14 @@ class LanguageModel:
             best, chosen, found = gained, order[:size], part
         return {self.languages[i]: float(share) for share, i in sorted(zip(found, chosen), key=lambda x: (-x[0], x[1]))}
 
+    def likelihood(self, text: str | None) -> tuple[float, float] | None:
+        """Log-likelihood per letter with each word in its likeliest language, and how much it counts; None without letters."""
+        cells, starts = trigram_cells(letters_of(text)) if text else ((), ())
+        if not len(cells):
+            return None
+        words = np.add.reduceat(self.log_odds[cells], starts, axis=0).max(axis=1) if self.languages else np.zeros(1)
+        return float(words.sum() / len(cells)), float(np.sqrt(min(len(cells), VARYING_LETTERS)))
+
 
 def mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
     """Shares by expectation-maximisation, and their log-likelihood."""
@@ -147,7 +164,44 @@ def identify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
 
 
+def typical_likelihood(labelled: DataFrame, model: LanguageModel) -> tuple[float, float]:
+    """The median log-likelihood per letter of texts, and how far a text may fall short of it.
+
+    Tasks return a histogram, whose size doesn't depend on the number of texts.
+    """
+
+    @F.arrow_udf("struct<likelihood:double,root:double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        found = (model.likelihood(t.as_py()) for t in texts)
+        return pa.array([f and {"likelihood": round(f[0], 2), "root": round(f[1])} for f in found], pa.struct({"likelihood": pa.float64(), "root": pa.float64()}))
+
+    found = labelled.select(measured("text").alias("m")).filter("m IS NOT NULL").groupBy("m.likelihood", "m.root").count().toArrow()
+    likelihood, root, count = (found.column(i).to_numpy() for i in range(3))
+    if not len(count) or not model.languages:
+        return 0.0, float("inf")
+
+    def quantile(values: np.ndarray, part: float) -> float:
+        order = np.argsort(values)
+        return float(values[order][np.searchsorted(np.cumsum(count[order]), part * count.sum())])
+
+    typical = quantile(likelihood, 0.5)
+    return typical, TOLERANCE * max(LEAST_SHORTFALL, quantile((typical - likelihood) * root, 0.95))
+
+
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents in which a language can be identified, learned from their own ``lang`` labels."""
-    model = learn_languages(documents)
-    return documents.filter(identify("text", model)["language"] != UNKNOWN)
+    """The documents in a language that their own ``lang`` labels teach.
+
+    What is typical is measured on a fourth of the labelled documents, with a
+    model of the others. Without labels all documents with a letter stay.
+    """
+    labelled = documents.filter("lang IS NOT NULL")
+    held_out = F.coalesce(id_fold("doc_id", 4) == 2, F.lit(False))
+    typical, tolerated = typical_likelihood(labelled.filter(held_out), learn_languages(labelled.filter(~held_out)))
+    model = learn_languages(labelled)
+
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        found = (model.likelihood(t.as_py()) for t in texts)
+        return pa.array([f is not None and (typical - f[0]) * f[1] <= tolerated for f in found], pa.bool_())
+
+    return documents.filter(identified("text"))

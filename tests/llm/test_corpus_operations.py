@@ -191,6 +191,17 @@ def test_mixed_languages(spark):
     assert set(found[0].shares) == {"en"} and abs(found[1].shares["de"] - 1 / 3) < 0.05
 
 
+def test_noise_and_unknown_languages_are_dropped(spark, data_dir):
+    draw = random.Random(7)
+    clean = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    noise = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(50))  # made up
+    odd = [(-1, noise, None), (-2, "Быстрая лиса прыгает через ленивую собаку у реки", None), (-3, "12 %", None), (-4, None, None)]
+    odd = spark.createDataFrame(odd, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in languages.keep_identified(clean.union(odd)).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in clean.filter("text rlike '[a-zA-Z]'").collect()}
+    assert [r.doc_id for r in languages.keep_identified(odd).orderBy("doc_id").collect()] == [-2, -1]
+
+
 def test_toxicity_ignores_the_mere_mention_of_a_group():
     draw = random.Random(5)
     texts, labels = [], []

@@ -7,14 +7,15 @@ twin, in which the identity terms are swapped for others of the same kind, and
 training also penalises the squared difference of the two scores. What is left
 to decide by are the words that insult, whoever is meant.
 
-The model is fitted on a bounded sample of labelled texts (SAMPLE_TEXTS); every
-text is then scored whole. A null or empty text has no words and gets the
+The model is fitted on a bounded sample of distinct labelled texts (SAMPLE_TEXTS);
+every text is then scored whole. A null or empty text has no words and gets the
 score of the bias alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -24,9 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.llm.tables import id_fold, read_table
+from shoal.session import stored_once
 
-#: Labelled texts that the model is fitted on, at most.
-SAMPLE_TEXTS = 5_000
+#: Distinct labelled texts that the model is fitted on, at most.
+SAMPLE_TEXTS = 20_000
+#: Texts whose words a task counts at once.
+COUNTED_TEXTS = 500
 #: Words that the model weighs, at most: those most unevenly spread over the labels.
 WEIGHED_WORDS = 2_000
 #: Least z-score of that unevenness.
@@ -124,16 +128,50 @@ def fit(own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, steps
     return ToxicityModel(dict(zip(vocabulary.tolist(), weights.tolist())), bias)
 
 
+def sampled_texts(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
+    """Up to SAMPLE_TEXTS distinct texts that have a label, chosen by a hash of the text.
+
+    Copies of a text count once, as toxic if one of their labels says so.
+    """
+    rows = labelled.filter(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic"))
+    mark = F.xxhash64("text")
+    last = rows.select(mark.alias("mark")).distinct().orderBy("mark").limit(SAMPLE_TEXTS).agg(F.max("mark")).first()[0]
+    return rows.filter(mark <= F.lit(last)).groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+
+def uneven_words(sample: DataFrame) -> np.ndarray:
+    """The sorted codes of the words that ``fit`` may weigh, counted over all texts of the sample."""
+    rate = min(max(sample.agg(F.avg("toxic")).first()[0] or 0.0, 1e-3), 1 - 1e-3)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), COUNTED_TEXTS):
+                part = batch.slice(start, COUNTED_TEXTS)
+                rows, codes = _flat([np.fromiter(word_codes(t.as_py()), np.int64) for t in part.column(0)])
+                words, places, seen = np.unique(codes, return_inverse=True, return_counts=True)
+                toxic = np.bincount(places, weights=part.column(1).to_numpy()[rows], minlength=len(words))
+                yield pa.RecordBatch.from_pydict({"word": words, "seen": seen, "toxic": toxic})
+
+    counted = sample.select("text", "toxic").mapInArrow(count, "word long, seen long, toxic double")
+    words = counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    z = F.abs(F.col("toxic") - rate * F.col("seen")) / F.sqrt(rate * (1 - rate) * F.col("seen") + 1)
+    found = words.filter(z >= LEAST_Z - 1e-6).select("word").toArrow().column("word").to_numpy()
+    return np.union1d(found, [crc32(w.encode()) for w in SWAPS]).astype(np.int64)
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit the model on up to SAMPLE_TEXTS rows that have a label, chosen by a hash of the text."""
+    """Fit the model on a sample of the rows that have a label.
+
+    Only words that the model may weigh reach the driver.
+    """
+    sample = stored_once(sampled_texts(labelled, text, toxic).repartition(SAMPLE_TEXTS // 200), "toxicity-sample")
+    known = set(uneven_words(sample).tolist())
 
     @F.arrow_udf("array<array<long>>")
     def both(texts: pa.Array) -> pa.Array:
         read = (t.as_py() for t in texts)
-        return pa.array([[sorted(word_codes(t)), sorted(word_codes(t, True))] for t in read], pa.list_(pa.list_(pa.int64())))
+        return pa.array([[sorted(known & word_codes(t)), sorted(known & word_codes(t, True))] for t in read], pa.list_(pa.list_(pa.int64())))
 
-    rows = labelled.filter(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE_TEXTS).repartition(SAMPLE_TEXTS // 200)
     sample = sample.select("toxic", both("text").alias("codes"))
     found = sample.toArrow()
     codes = found.column("codes").combine_chunks()

@@ -218,6 +218,25 @@ def test_toxicity_ignores_the_mere_mention_of_a_group():
     assert fair.score("women awful") > 0.5 > fair.score("women fine")
 
 
+def test_copies_take_one_place_in_the_toxicity_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 50)
+    copied = [(f"copy {i % 40}", int(i == 3)) for i in range(400)]
+    rows = copied + [(f"text {i}", 0) for i in range(40)] + [("no label", None), (None, 0)]
+    sample = toxicity.sampled_texts(spark.createDataFrame(rows, "text string, toxic int")).collect()
+    assert len({r.text for r in sample}) == len(sample) == 50
+    assert all(r.toxic == (r.text == "copy 3") for r in sample)
+
+
+def test_toxicity_is_learned_as_from_all_words(spark):
+    draw = random.Random(8)
+    rows = [(f"{i} {draw.choice(['women', 'men'])} {' '.join(draw.choices(['tea', 'sun', 'road', 'sea'], k=3))} {'awful' if i % 4 == 0 else 'fine'}{chr(97 + i % 26)}", int(i % 4 == 0)) for i in range(600)]
+    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    codes = lambda swapped: [np.array(sorted(toxicity.word_codes(t, swapped))) for t, _ in rows]
+    whole = toxicity.fit(codes(False), codes(True), np.array([float(t) for _, t in rows]))
+    assert learned.weights.keys() == whole.weights.keys()
+    assert all(abs(learned.weights[w] - whole.weights[w]) < 1e-6 for w in whole.weights)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.group_near_duplicates(empty).isEmpty()

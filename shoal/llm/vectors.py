@@ -93,12 +93,16 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, count: int = NEIG
     def in_blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         vectors = vectors.filter("vector IS NOT NULL AND vec_id IS NOT NULL")
         blocks = vectors.count() // size + 1
-        return vectors.withColumns({name: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "length": F.size("vector")}), blocks
+        return vectors.withColumns({name: F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")), "length": F.size("vector")}), blocks
+
+    def every(blocks: int) -> Column:
+        """All block numbers, of the type that ``in_blocks`` gives: both sides of a cogroup are dealt by a hash that depends on it."""
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
     asked, query_blocks = in_blocks(queries, QUERY_VECTORS, "query_block")
     searched, blocks = in_blocks(candidates, BLOCK_VECTORS, "block")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    searched = searched.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    asked = asked.withColumn("block", every(blocks))
+    searched = searched.withColumn("query_block", every(query_blocks))
 
     def best(asked: pa.Table, searched: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []

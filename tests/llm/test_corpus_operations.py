@@ -159,7 +159,19 @@ def test_a_new_shard_only_takes_rows(spark):
         assert slots == list(range(len(slots))) and abs(len(slots) / 3000 - share) < 0.05
 
 
-def test_vectors_with_ties_and_bad_rows(spark):
+@pytest.fixture
+def scattered(spark):
+    """Shuffled rows stay in their own partitions, as on large tables."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_vectors_with_ties_and_bad_rows(spark, scattered, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 30)
+    monkeypatch.setattr(vectors, "QUERY_VECTORS", 2)
     draw = np.random.default_rng(2)
     made = [(i, [float(x) for x in draw.normal(size=6).round(1)]) for i in range(200)]
     made += [(200, made[0][1]), (201, None), (202, [1.0, None] * 3), (203, [float("nan")] * 6)]

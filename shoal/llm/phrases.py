@@ -244,9 +244,9 @@ def mine_phrases(documents: DataFrame, least: int = LEAST_COUNT, most: int = PHR
     counted = phrases.withColumnRenamed("count", "a")
     left = scored.join(covered(counted), ["language", "phrase"], "left_anti")
     order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = left.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= most)
+    best = left.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)  # a plain filter lets each task keep its best rows only
     words = runs.filter("print IS NULL").groupBy("language").agg(F.sum("count").alias("n"))
-    return best.join(words, "language").select(F.col("language").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(words, "language").select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def strongest_phrases(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,27 +30,23 @@ def number_or_null(c: str | Column) -> Column:
     A cast alone also reads the type suffixes of program source (``12d``, ``5f``).
     """
     c = _col(c)
-    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
+    last = F.substring(F.rtrim(c, F.lit(" \t\r\n")), -1, 1)
+    suffixed = last.isin("d", "D", "f", "F") & ~F.lower(c).contains("inf")
+    return F.when(~suffixed, c.try_cast("double"))
 
 
 def strict_double(c: str | Column, what: str = "VALUE") -> Column:
     """Text to double; text that is not a number fails the query, NULL stays NULL."""
     c = _col(c)
-    parsed = number_or_null(c)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a number: "), c)).cast("double"),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"{what} is not a number: "), c)).cast("double")
+    return F.coalesce(number_or_null(c), F.when(c.isNotNull(), failure))
 
 
 def strict_long(c: str | Column, what: str = "PERIOD") -> Column:
     """Text to bigint; text that is not a whole number fails the query, NULL stays NULL."""
     c = _col(c)
-    parsed = c.try_cast("long")
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), c)).cast("long"),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), c)).cast("long")
+    return F.coalesce(c.try_cast("long"), F.when(c.isNotNull(), failure))
 
 
 def scale_to_usd(thousands: str | Column) -> Column:

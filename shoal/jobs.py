@@ -36,7 +36,7 @@ from shoal.schemas import (
     REF_COUNTRY,
 )
 from shoal.session import run_dir
-from shoal.sources.tables import Warehouse, overwrite_table
+from shoal.sources.tables import Warehouse
 
 
 def _tables(spark: SparkSession, source_dir: str) -> TradeTables:
@@ -53,8 +53,7 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def _store_and_read(spark: SparkSession, df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
-    overwrite_table(df, wh.path(table))
-    return wh.read(spark, table)
+    return wh.store(df, table)
 
 
 def _stored_combined(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
@@ -448,19 +447,18 @@ def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from shoal.plans.pipeline import load_all
     from shoal.sources.loaders import load_row_counts as counts
 
-    wh = _warehouse(spark, "loads")
-    return counts(spark, load_all(spark, source_paths(source_dir), wh))
+    draft = _warehouse(spark, "loads").draft(spark)
+    loads = load_all(draft, source_paths(source_dir))
+    draft.publish()
+    return counts(spark, loads)
 
 
 def mart_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight declared checks, run on freshly built and stored marts."""
-    from shoal.operators.quality import quality_report
     from shoal.plans.inputs import source_paths
-    from shoal.plans.pipeline import build_marts, load_all
+    from shoal.plans.pipeline import refresh
 
-    wh = _warehouse(spark, "quality")
-    load_all(spark, source_paths(source_dir), wh)
-    return quality_report(build_marts(spark, wh))
+    return refresh(spark, source_paths(source_dir), _warehouse(spark, "quality")).report
 
 
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,11 +499,10 @@ ORDER BY value_usd DESC, country_name
 def _adhoc(spark: SparkSession, source_dir: str) -> DataFrame:
     from shoal.plans.adhoc import adhoc_sql as run, publish_marts
     from shoal.plans.inputs import source_paths
-    from shoal.plans.pipeline import build_marts, load_all
+    from shoal.plans.pipeline import refresh, stored_marts
 
-    wh = _warehouse(spark, "adhoc")
-    load_all(spark, source_paths(source_dir), wh)
-    publish_marts(build_marts(spark, wh))
+    result = refresh(spark, source_paths(source_dir), _warehouse(spark, "adhoc"))
+    publish_marts(stored_marts(result.release))
     return run(spark, EXPORTERS_BY_VALUE_QUERY, 100)
 
 

@@ -23,7 +23,7 @@ from shoal.sources.loaders import (
     conform_countries,
     fact_columns,
 )
-from shoal.sources.tables import Warehouse
+from shoal.sources.tables import Release, Warehouse
 
 # Source table names inside a folder of source files.
 SOURCE_VALUE = "trade_value"
@@ -71,12 +71,16 @@ class TradeTables:
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: Warehouse) -> "TradeTables":
-        """The stored raw tables and lookups."""
+        """The stored raw tables and lookups of the current release."""
+        return cls.from_release(warehouse.release(spark))
+
+    @classmethod
+    def from_release(cls, release: Release) -> "TradeTables":
         return cls(
-            raw_value=warehouse.read(spark, RAW_VALUE),
-            raw_quantity=warehouse.read(spark, RAW_QUANTITY),
-            commodities=warehouse.read(spark, REF_COMMODITY),
-            countries=warehouse.read(spark, REF_COUNTRY),
+            raw_value=release.read(RAW_VALUE),
+            raw_quantity=release.read(RAW_QUANTITY),
+            commodities=release.read(REF_COMMODITY),
+            countries=release.read(REF_COUNTRY),
         )
 
     def _memo(self, key, make):

@@ -26,7 +26,7 @@ from shoal.schemas import (
     REF_COUNTRY,
 )
 from shoal.sources.files import read_source
-from shoal.sources.tables import Warehouse, overwrite_table, stored_rows
+from shoal.sources.tables import Draft, Warehouse, stored_rows
 
 
 @dataclass(frozen=True)
@@ -124,10 +124,18 @@ def conform_countries(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> Dat
     return apply_null_tokens(keep_present_columns(df, COUNTRY_COLUMNS), tokens)
 
 
+def store_load(df: DataFrame, draft: Draft, table: str) -> LoadResult:
+    """Write a loaded table to a draft release and count its rows there."""
+    rows_read = draft.store(df, table)
+    path = draft.folder(table)
+    return LoadResult(table, path, rows_read, stored_rows(draft.spark, path))
+
+
 def _store(spark: SparkSession, df: DataFrame, warehouse: Warehouse, table: str) -> LoadResult:
-    path = warehouse.path(table)
-    rows_read = overwrite_table(df, path, count_rows=True)
-    return LoadResult(table, path, rows_read, stored_rows(spark, path))
+    draft = warehouse.draft(spark)
+    result = store_load(df, draft, table)
+    draft.publish()
+    return result
 
 
 def load_trade_facts(

@@ -641,3 +641,111 @@ def unit_value_index(spark: SparkSession, source_dir: str) -> DataFrame:
     from shoal.operators.indices import unit_value_index as index
 
     return index(_exports(spark, source_dir).combined(), "E")
+
+
+# ---------------------------------------------------------------- repairs and relations
+
+
+def repaired_trade_combined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined table without repeated, revised and misread rows; what was left out is stored beside it."""
+    from shoal.operators import repairs
+    from shoal.operators.marts import build_trade_combined as combine
+    from shoal.operators.revisions import ORDER, with_file_position
+    from shoal.operators.staging import stage_trade_quantity as quantities, stage_trade_value as values
+    from shoal.plans.inputs import source_paths
+    from shoal.session import stored_once
+    from shoal.sources.loaders import conform_trade_facts
+
+    def judged(source: str, measures: list[str] | None = None) -> DataFrame:
+        rows = with_file_position(spark.read.parquet(source_paths(source_dir)[source]))
+        return stored_once(repairs.with_removal_reason(conform_trade_facts(rows, dimensions=[ORDER]), ORDER, measures), source)
+
+    value, quantity = judged("trade_value"), judged("trade_quantity", [repairs.TONNES])
+    lists = _tables(spark, source_dir)
+    staged = values(repairs.kept_rows(value)), quantities(repairs.kept_rows(quantity))
+    draft = _warehouse(spark, "repaired").draft(spark)
+    draft.store(combine(*staged, lists.countries, lists.commodities), "repaired_trade_combined")
+    draft.store(repairs.removed_rows(value, "value").unionByName(repairs.removed_rows(quantity, "quantity")), "removed_fact_rows")
+    return draft.publish().read("repaired_trade_combined")
+
+
+def publish_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A refresh whose seven tables and two staging views can be queried by name in the current database."""
+    from shoal.plans.inputs import source_paths
+    from shoal.plans.pipeline import refresh
+    from shoal.plans.relations import publish_relations as publish
+
+    warehouse = Warehouse(run_dir(spark, "relations"), database=spark.catalog.currentDatabase())
+    refresh(spark, source_paths(source_dir), warehouse)
+    return publish(spark, warehouse)
+
+
+# ---------------------------------------------------------------- partners and growth
+
+
+def _partner_facts(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    from shoal.schemas import PARTNER_COLUMN
+    from shoal.sources.files import read_source, source_path
+    from shoal.sources.loaders import conform_trade_facts
+
+    return conform_trade_facts(read_source(spark, source_path(source_dir, table)), dimensions=[PARTNER_COLUMN])
+
+
+def _partner_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shoal.operators.staging import stage_trade_value as stage
+    from shoal.schemas import PARTNER_COLUMN
+
+    return stage(_partner_facts(spark, source_dir, "partner_value"), [PARTNER_COLUMN])
+
+
+def partner_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each country sold to each partner per year, by value and tonnes."""
+    from shoal.operators.partners import partner_flows as flows
+    from shoal.operators.staging import stage_trade_quantity as stage
+    from shoal.schemas import PARTNER_COLUMN
+
+    quantity = stage(_partner_facts(spark, source_dir, "partner_quantity"), [PARTNER_COLUMN])
+    return flows(_partner_values(spark, source_dir), quantity, _tables(spark, source_dir).countries)
+
+
+def mirror_trade_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports as sellers report them beside imports as buyers do."""
+    from shoal.operators.partners import mirror_trade_gaps as gaps
+
+    return gaps(_partner_values(spark, source_dir))
+
+
+def import_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How concentrated each country's suppliers are, per species group and year."""
+    from shoal.operators.partners import import_dependence as dependence
+
+    return dependence(_partner_values(spark, source_dir), _tables(spark, source_dir).commodities)
+
+
+def reconciled_trade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One best figure for every flow between two countries."""
+    from shoal.operators.partners import mirror_trade_gaps as gaps, reconciled_trade_matrix as reconciled
+    from shoal.session import stored_once
+
+    return reconciled(stored_once(gaps(_partner_values(spark, source_dir)), "mirrored"))
+
+
+def export_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's yearly export growth by price, volume, new and dropped commodities."""
+    from shoal.operators.growth import export_growth_drivers as drivers
+
+    return drivers(_exports(spark, source_dir).combined())
+
+
+def export_specialisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revealed comparative advantage per country, commodity name and year."""
+    from shoal.operators.growth import export_specialisation as specialisation
+
+    return specialisation(_exports(spark, source_dir).combined())
+
+
+def exports_by_flag_choice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exporting countries ranked under three choices of status flags."""
+    from shoal.operators.growth import exports_by_flag_choice as by_choice
+
+    return by_choice(_exports(spark, source_dir).combined())

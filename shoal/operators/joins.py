@@ -11,14 +11,16 @@ skewed partitions at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.schemas import NATURAL_KEY
 
 
-def join_value_quantity(value: DataFrame, quantity: DataFrame) -> DataFrame:
-    """Attach quantity_tonnes to staged value rows on the natural key.
+def join_value_quantity(value: DataFrame, quantity: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:
+    """Attach quantity_tonnes to staged value rows on the natural key, or on another ``key``.
 
     Both sides are fact tables that grow with the data, so the quantity side
     is never broadcast (a compressed file can look small to the planner's
@@ -26,8 +28,8 @@ def join_value_quantity(value: DataFrame, quantity: DataFrame) -> DataFrame:
     on the natural key, which spills rather than failing, and adaptive
     execution splits a skewed partition if one appears.
     """
-    q = quantity.select(*NATURAL_KEY, "quantity_tonnes").hint("merge")
-    return value.join(q, on=NATURAL_KEY, how="left")
+    q = quantity.select(*key, "quantity_tonnes").hint("merge")
+    return value.join(q, on=list(key), how="left")
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:

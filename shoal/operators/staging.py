@@ -9,6 +9,8 @@ being dropped silently. The rows staging drops can be kept for audit with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ def filter_valid_observations(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_trade_value(raw: DataFrame) -> DataFrame:
-    """Raw value rows -> typed rows in USD with a quality label; MEASURE is dropped."""
+def stage_trade_value(raw: DataFrame, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Raw value rows -> typed rows in USD with a quality label; MEASURE is dropped.
+
+    ``dimensions`` are further columns to keep, in lower case.
+    """
     kept = raw.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
     typed = kept.select(
         F.col("TRADE_FLOW_CODE").alias("trade_flow_code"),
@@ -44,6 +49,7 @@ def stage_trade_value(raw: DataFrame) -> DataFrame:
         F.col("PERIOD"),
         F.col("STATUS").alias("data_quality_flag"),
         strict_double("VALUE").alias("value_usd_thousands"),
+        *dimensions,
     ).filter(_positive(F.col("value_usd_thousands")))
     return typed.select(
         "trade_flow_code",
@@ -54,11 +60,15 @@ def stage_trade_value(raw: DataFrame) -> DataFrame:
         "value_usd_thousands",
         scale_to_usd("value_usd_thousands").alias("value_usd"),
         quality_label("data_quality_flag").alias("data_quality_label"),
+        *[F.col(name).alias(name.lower()) for name in dimensions],
     )
 
 
-def stage_trade_quantity(raw: DataFrame) -> DataFrame:
-    """Raw quantity rows -> typed rows; every quantity is read as tonnes, MEASURE ignored."""
+def stage_trade_quantity(raw: DataFrame, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Raw quantity rows -> typed rows; every quantity is read as tonnes, MEASURE ignored.
+
+    ``dimensions`` are further columns to keep, in lower case.
+    """
     kept = raw.filter(kept_by_status_and_value(F.col("STATUS"), F.col("VALUE")))
     typed = kept.select(
         F.col("TRADE_FLOW_CODE").alias("trade_flow_code"),
@@ -67,6 +77,7 @@ def stage_trade_quantity(raw: DataFrame) -> DataFrame:
         F.col("PERIOD"),
         F.col("STATUS").alias("data_quality_flag"),
         strict_double("VALUE").alias("quantity_tonnes"),
+        *dimensions,
     ).filter(_positive(F.col("quantity_tonnes")))
     return typed.select(
         "trade_flow_code",
@@ -75,6 +86,7 @@ def stage_trade_quantity(raw: DataFrame) -> DataFrame:
         strict_long("PERIOD").alias("trade_year"),
         "data_quality_flag",
         "quantity_tonnes",
+        *[F.col(name).alias(name.lower()) for name in dimensions],
     )
 
 

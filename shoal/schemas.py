@@ -26,6 +26,9 @@ FACT_COLUMNS = [
     "VALUE",
 ]
 
+# The further column of facts that also name the other country.
+PARTNER_COLUMN = "PARTNER_UN_CODE"
+
 RAW_FACT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FACT_COLUMNS])
 
 # Whole-field text that the loaders read as a missing value. These are the
@@ -144,3 +147,7 @@ REF_COUNTRY = "ref_country"
 MART_COMBINED = "mart_trade_combined"
 MART_TOP_EXPORTERS = "mart_top_exporters"
 MART_PRICE_TRENDS = "mart_price_trends"
+
+# Names of the staging views.
+STAGING_VALUE = "stg_trade_value"
+STAGING_QUANTITY = "stg_trade_quantity"

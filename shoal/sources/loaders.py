@@ -101,19 +101,19 @@ def pick_columns_by_header(df: DataFrame, rules: Sequence[HeaderRule]) -> DataFr
 
 
 def apply_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Turn whole-field missing-value tokens into NULL in every column."""
+    """Turn whole-field missing-value tokens into NULL in every text column."""
     tokens = list(tokens)
-    return df.select(*[null_tokens_to_null(_q(c), tokens).alias(c) for c in df.columns])
+    return df.select(*[null_tokens_to_null(_q(c), tokens).alias(c) if kind == "string" else _q(c) for c, kind in df.dtypes])
 
 
-def fact_columns(df: DataFrame) -> DataFrame:
-    """Source fact rows -> the seven text columns, missing-value tokens still in place."""
-    return require_columns(rename_columns(df, FACT_HEADER_MAP), FACT_COLUMNS)
+def fact_columns(df: DataFrame, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Source fact rows -> the seven text columns and ``dimensions``, missing-value tokens still in place."""
+    return require_columns(rename_columns(df, FACT_HEADER_MAP), [*FACT_COLUMNS, *dimensions])
 
 
-def conform_trade_facts(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Source fact rows -> the seven raw text columns with NULL tokens applied."""
-    return apply_null_tokens(fact_columns(df), tokens)
+def conform_trade_facts(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS, dimensions: Sequence[str] = ()) -> DataFrame:
+    """Source fact rows -> the seven raw text columns and ``dimensions`` with NULL tokens applied."""
+    return apply_null_tokens(fact_columns(df, dimensions), tokens)
 
 
 def conform_commodities(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS, rules: Sequence[HeaderRule] = COMMODITY_RULES) -> DataFrame:

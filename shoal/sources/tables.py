@@ -111,6 +111,22 @@ class Draft(Release):
         self.written.add(table)
         return rows
 
+    def store_parts(self, df: DataFrame, table: str, column: str) -> str:
+        """Write ``df`` in one part for each value of ``column``; returns the folder that holds them.
+
+        No table points to it yet. Spark sizes the files: a large part is split,
+        small ones are written by one task.
+        """
+        folder = f"{table}/{uuid.uuid4().hex}"
+        df.hint("rebalance", column).write.partitionBy(column).parquet(self.warehouse.path(folder))
+        return folder
+
+    def kept(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once and read back, for a step that uses it several times; not a table of the release."""
+        folder = self.warehouse.path(f"_work/{label}-{uuid.uuid4().hex}")
+        write_table(df, folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def publish(self) -> Release:
         """Make all tables of the draft the current ones, at once."""
         tables = F.create_map(*[F.lit(text) for pair in sorted(self.tables.items()) for text in pair])

@@ -12,7 +12,10 @@ arrives. Instead each micro-batch:
    touched, from every staged row of those cells (a partition-pruned read),
    and replaces just those cells of the combined table;
 3. recomputes the export totals of the years touched and replaces those
-   years of the totals table.
+   years of the totals table;
+4. after every ``merge_every`` batches, merges the folders of the batches before
+   it into one. Readers of the combined table don't see that: its cells are
+   replaced only by steps 2 and 3.
 
 The state lives in ordinary tables under the shared folder and the stream's
 progress in its checkpoint, so a stopped job resumes with the next batch and
@@ -21,6 +24,7 @@ the final tables equal a batch build over all rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -75,6 +79,27 @@ def key_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(buckets)).cast("int")
 
 
+_STAGED_FIELDS = [
+    T.StructField(name, {YEAR: T.LongType()}.get(name, T.DoubleType() if name.startswith(("value_", "quantity_")) else T.StringType()))
+    for name in _FACT_COLUMNS
+]
+
+
+def _read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder from whatever storage holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass
 class CombinedStreamPaths:
     root: str
@@ -83,6 +108,14 @@ class CombinedStreamPaths:
     def staged(self) -> str:
         return f"{self.root}/staged_facts"
 
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/merged_facts"
+
+    @property
+    def merges(self) -> str:
+        return f"{self.root}/merges"
+
     @property
     def combined(self) -> str:
         return f"{self.root}/mart_trade_combined"
@@ -111,22 +144,25 @@ class CombinedStream:
         commodities: DataFrame,
         *,
         buckets: int | None = None,
+        merge_every: int = 50,
     ):
         self.spark = spark
         self.paths = CombinedStreamPaths(root.rstrip("/"))
         self.countries = countries
         self.commodities = commodities
+        self.merge_every = merge_every
+        self._made: dict[str, int] = {}  # folders that this object has written, with the last batch in each
         self.buckets = self._settled_buckets(buckets or default_buckets(spark))
 
     def _settled_buckets(self, wanted: int) -> int:
         """The bucket count of this stream's first start, so that late rows still meet
         those staged before, whatever the session's settings are by then."""
-        try:
-            return self.spark.read.schema("buckets int").parquet(self.paths.settings).first()["buckets"]
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(self.paths.settings)
+        stored = _read_if_stored(self.spark, self.paths.settings, "buckets int")
+        settled = stored and stored.first()
+        if settled:
+            return settled["buckets"]
+        # The folder may be there without a row, if the first start was stopped here.
+        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("append").parquet(self.paths.settings)
         return wanted
 
     def facts_stream(self, value_source: str, quantity_source: str, fmt: str = "parquet",
@@ -137,13 +173,55 @@ class CombinedStream:
         )
         return value.unionByName(qty).withColumn(BUCKET, key_bucket(self.buckets))
 
+    def _last_merge(self) -> tuple[int, str | None]:
+        """The last batch whose rows were merged, and the folder that holds all merged rows."""
+        records = _read_if_stored(self.spark, self.paths.merges, "upto long, folder string")
+        last = records and records.agg(F.max(F.struct("upto", "folder")).alias("last")).first()["last"]
+        return (last["upto"], last["folder"]) if last else (-1, None)
+
+    def staged_facts(self) -> DataFrame:
+        """All staged rows with their batch_id, each once; merged ones have batch_id -1."""
+        upto, folder = self._last_merge()
+        layout = T.StructType([*_STAGED_FIELDS, T.StructField(BUCKET, T.IntegerType())])
+        numbered = T.StructType([*layout, T.StructField("batch_id", T.LongType())])
+        pieces = _read_if_stored(self.spark, self.paths.staged, numbered)
+        if pieces is None:
+            pieces = self.spark.createDataFrame([], numbered)
+        # Pieces that were merged may still be there.
+        pieces = pieces.filter(F.col("batch_id") > upto)
+        if folder is None:
+            return pieces
+        return pieces.unionByName(self.spark.read.schema(layout).parquet(folder).withColumn("batch_id", F.lit(-1).cast("long")))
+
+    def merge_pieces(self, upto: int | None = None) -> None:
+        """Merge the stored rows of all batches up to ``upto`` into one folder.
+
+        By default all but the last batch are merged, as that one may be retried.
+        The merged rows count from the moment that a small record of them is
+        stored; a merge that stops before is started anew by the next. Pieces that
+        this object has written are then removed; those of an earlier run are no
+        longer read, and left to the storage's retention rules.
+        """
+        facts = self.staged_facts()
+        if upto is None:
+            upto = (facts.agg(F.max("batch_id")).first()[0] or 0) - 1
+        if upto <= self._last_merge()[0]:
+            return
+        name = uuid.uuid4().hex
+        folder, record = f"{self.paths.merged}/{name}", f"{self.paths.merges}/merge={name}"
+        rows = facts.filter(F.col("batch_id") <= upto).drop("batch_id")
+        rows.repartition(YEAR, BUCKET).write.partitionBy(YEAR, BUCKET).parquet(folder)
+        self.spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1).write.parquet(record)
+        for path in [path for path, last in self._made.items() if last <= upto]:
+            _remove(self.spark, path)
+            del self._made[path]
+        self._made |= {folder: upto, record: upto}
+
     def _staged_cells(self, cells: DataFrame, years: set[int | None], buckets: set[int]) -> DataFrame:
         """All staged rows of the cells; the plain filters let the scan skip other folders."""
-        staged = self.spark.read.parquet(self.paths.staged)
+        staged = self.staged_facts()
         in_years = F.col(YEAR).isin([y for y in years if y is not None])
         staged = staged.filter((in_years | F.col(YEAR).isNull()) if None in years else in_years).filter(F.col(BUCKET).isin(list(buckets)))
-        # Partition columns come back typed by inference; restore the declared types.
-        staged = staged.withColumn(YEAR, F.col(YEAR).cast("long")).withColumn(BUCKET, F.col(BUCKET).cast("int"))
         return staged.join(F.broadcast(cells), [staged[YEAR].eqNullSafe(cells["_y"]), staged[BUCKET] == cells["_b"]], "left_semi")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -157,6 +235,9 @@ class CombinedStream:
             .partitionBy(YEAR, BUCKET)
             .parquet(batch_path)
         )
+        self._made[batch_path] = batch_id
+        if batch_id - self._last_merge()[0] > self.merge_every:
+            self.merge_pieces(batch_id - 1)
         written = spark.read.parquet(batch_path)
         # At most (years x buckets) cells: a small, bounded list.
         cells = [

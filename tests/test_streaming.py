@@ -85,6 +85,36 @@ def test_combined_stream_with_late_quantities(spark, sample, scratch):
     assert rows_close(sorted_rows(totals.collect()), sorted_rows(export_totals_by_country_year(t.combined()).collect()))
 
 
+def test_merged_pieces_keep_all_rows(spark, sample, scratch, monkeypatch):
+    t = TradeTables.from_sources(spark, sample)
+    landings = {}
+    for name in ("trade_value", "trade_quantity"):
+        paths = split_into_files(spark, f"{sample}/{name}.parquet", os.path.join(scratch, name), 4)
+        landings[name] = os.path.join(scratch, f"{name}-landing")
+        move_in(paths, landings[name], 4 if name == "trade_value" else 2)
+    root = os.path.join(scratch, "stream")
+    run = lambda stream: stream.start(*landings.values(), max_files_per_trigger=1).awaitTermination()
+    pieces = lambda: sorted(name for name in os.listdir(f"{root}/staged_facts") if name.startswith("batch_id="))
+    stream = CombinedStream(spark, root, t.countries, t.commodities, merge_every=2)
+    run(stream)
+    stream.merge_pieces()
+    assert len(pieces()) == 1 and len(os.listdir(f"{root}/merges")) == 1
+    # A merge that stops before it is recorded is made again; late quantities still reach their values.
+    move_in(paths, landings["trade_quantity"], 4)
+    stream = CombinedStream(spark, root, t.countries, t.commodities)
+    run(stream)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", lambda *args, **options: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream.merge_pieces()
+    stream.merge_pieces()
+    stream.merge_pieces()
+    staged = stream.staged_facts()
+    assert staged.count() == t.staged_value().count() + t.staged_quantity().count()
+    got = read_stream_combined(spark, stream.paths.combined)
+    assert rows_close(sorted_rows(got.collect()), sorted_rows(t.combined().collect()))
+
+
 def test_stream_starts_on_an_empty_landing_folder(spark, sample, scratch):
     landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
     os.makedirs(landing)

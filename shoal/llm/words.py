@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-#: Word codes kept by each Python worker.
-KEPT_WORDS = 400_000
+#: Word codes kept by each Python worker, in about 18 MB. Workers go on to other steps with them.
+KEPT_WORDS = 50_000
 
 
 class _Codes(dict):

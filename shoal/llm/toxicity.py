@@ -128,6 +128,11 @@ def fit(own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, steps
     return ToxicityModel(dict(zip(vocabulary.tolist(), weights.tolist())), bias)
 
 
+def last_sampled(marks: DataFrame) -> int | None:
+    """The greatest ``mark`` (hash of a text) in the sample; a text is in it if its mark is among the lowest."""
+    return marks.select("mark").distinct().orderBy("mark").limit(SAMPLE_TEXTS).agg(F.max("mark")).first()[0]
+
+
 def sampled_texts(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
     """Up to SAMPLE_TEXTS distinct texts that have a label, chosen by a hash of the text.
 
@@ -135,8 +140,19 @@ def sampled_texts(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     """
     rows = labelled.filter(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic"))
     mark = F.xxhash64("text")
-    last = rows.select(mark.alias("mark")).distinct().orderBy("mark").limit(SAMPLE_TEXTS).agg(F.max("mark")).first()[0]
-    return rows.filter(mark <= F.lit(last)).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return rows.filter(mark <= F.lit(last_sampled(rows.select(mark.alias("mark"))))).groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+
+def sampled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sample of :func:`sampled_texts` from documents (doc_id, text) and their labels (doc_id, toxic).
+
+    The labels are joined to hashes first, so only sampled texts are shuffled.
+    """
+    known = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    marked = documents.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    last = last_sampled(marked.select("doc_id", "mark").join(known, "doc_id"))
+    texts = marked.filter(F.col("mark") <= F.lit(last)).join(known, "doc_id")
+    return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def uneven_words(sample: DataFrame) -> np.ndarray:
@@ -160,11 +176,16 @@ def uneven_words(sample: DataFrame) -> np.ndarray:
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit the model on a sample of the rows that have a label.
+    """Fit the model on a sample of the rows that have a label."""
+    return learn_from_sample(sampled_texts(labelled, text, toxic))
+
+
+def learn_from_sample(sample: DataFrame) -> ToxicityModel:
+    """Fit the model on all texts of ``sample`` (text, toxic).
 
     Only words that the model may weigh reach the driver.
     """
-    sample = stored_once(sampled_texts(labelled, text, toxic).repartition(SAMPLE_TEXTS // 200), "toxicity-sample")
+    sample = stored_once(sample.repartition(SAMPLE_TEXTS // 200), "toxicity-sample")
     known = set(uneven_words(sample).tolist())
 
     @F.arrow_udf("array<array<long>>")
@@ -190,12 +211,6 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     return scored(text)
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label ``toxic``; a document with several labels counts as toxic if one says so."""
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(known, "doc_id")
-
-
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for toxicity.
 
@@ -205,12 +220,12 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents", "doc_id", "text")
     labels = read_table(spark, source_dir, "labels", "doc_id", "toxic")
     held_out = F.coalesce(id_fold("doc_id", 5) == 0, F.lit(False))
-    model = learn_toxicity(labelled_documents(documents, labels.filter(~held_out)))
+    model = learn_from_sample(sampled_documents(documents, labels.filter(~held_out)))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_civil(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier, taught by ``labels``, doesn't find toxic."""
-    model = learn_toxicity(labelled_documents(documents, labels))
+    model = learn_from_sample(sampled_documents(documents, labels))
     return documents.filter(toxicity("text", model) < 0.5)

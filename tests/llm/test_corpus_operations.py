@@ -239,6 +239,17 @@ def test_copies_take_one_place_in_the_toxicity_sample(spark, monkeypatch):
     assert all(r.toxic == (r.text == "copy 3") for r in sample)
 
 
+def test_documents_are_sampled_as_their_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 30)
+    texts = spark.createDataFrame([(i, f"text {i % 90}", "x") for i in range(120)] + [(200, None, None), (None, "no id", "")], "doc_id long, text string, toxic string")
+    labels = [(i, int(i % 7 == 0)) for i in range(0, 120, 2)] + [(4, 1), (6, None), (200, 1), (999, 1), (None, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    joined = texts.select("doc_id", "text").join(labels, "doc_id")
+    found, expected = (sorted(map(tuple, s.collect()), key=str) for s in (toxicity.sampled_documents(texts, labels), toxicity.sampled_texts(joined)))
+    assert found == expected and len(found) == 30
+    assert toxicity.sampled_documents(texts, labels.filter("false")).isEmpty()
+
+
 def test_toxicity_is_learned_as_from_all_words(spark):
     draw = random.Random(8)
     rows = [(f"{i} {draw.choice(['women', 'men'])} {' '.join(draw.choices(['tea', 'sun', 'road', 'sea'], k=3))} {'awful' if i % 4 == 0 else 'fine'}{chr(97 + i % 26)}", int(i % 4 == 0)) for i in range(600)]

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.llm.tables import input_parts, read_table
@@ -36,6 +36,8 @@ LEAST_COUNT = 10
 #: A phrase goes if a longer one around it has so many percent of its occurrences.
 COVERED_PERCENT = 50
 PHRASES_OF_A_LANGUAGE = 2000
+#: Parts of a language that are ranked by themselves first.
+RANKED_PARTS = 128
 UNKNOWN_LANGUAGE = "und"
 SCORE_UNIT = 1_000_000
 #: Text bytes that a task counts together, and that share a bucket.
@@ -243,8 +245,13 @@ def mine_phrases(documents: DataFrame, least: int = LEAST_COUNT, most: int = PHR
     scored = weakest_cuts(phrases)
     counted = phrases.withColumnRenamed("count", "a")
     left = scored.join(covered(counted), ["language", "phrase"], "left_anti")
-    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = left.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)  # a plain filter lets each task keep its best rows only
+
+    def ranked(rows: DataFrame, *part: Column) -> DataFrame:
+        order = Window.partitionBy("language", *part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+
+    # The best of a language are among the best of each of its parts, so no task ranks a whole language.
+    best = ranked(ranked(left, F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))))
     words = runs.filter("print IS NULL").groupBy("language").agg(F.sum("count").alias("n"))
     return best.join(words, "language").select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 

@@ -5,7 +5,9 @@ of a hash choose one of BINS bins, and each bin keeps its lowest hash. A bin
 that got none borrows from a filled one: of the filled bins it takes the one
 that a hash of both bin numbers ranks first. For an empty bin every filled bin
 is equally likely, independently of other empty bins and alike in all texts,
-which is what optimal densification asks for; no probing loop is needed.
+which is what optimal densification asks for; no probing loop is needed. A
+borrowed hash is mixed with the number of the bin, so that bins that borrow from
+the same one still hold different bits.
 A fingerprint stores the low four bits of each bin's hash, one hexadecimal
 digit per bin. Two unlike bins agree in four bits with a probability of 1/16;
 ``likeness`` takes that out of the share of equal digits.
@@ -65,7 +67,7 @@ def fingerprint(text: Column | str) -> Column:
     def low_bits(number: Column, filled: Column, bins: Column) -> Column:
         borrowed = F.array_min(F.transform(filled, lambda h: F.struct(F.xxhash64(number, bin_of(h)), h.alias("hash"))))["hash"]
         own = F.array_position(bins, number)
-        value = F.when(own > 0, F.get(filled, (own - 1).cast("int"))).otherwise(borrowed)
+        value = F.when(own > 0, F.get(filled, (own - 1).cast("int"))).when(F.size(filled) > 0, F.xxhash64(borrowed, number))
         return F.coalesce(value, F.lit(0)).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
 
     def packed(filled: Column, bins: Column, first: int) -> Column:

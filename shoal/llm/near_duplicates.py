@@ -35,7 +35,7 @@ from xxhash import xxh3_128_digest
 from shoal.llm.tables import read_table
 from shoal.llm.words import mixed, run_codes, word_codes
 from shoal.operators.components import connected_components
-from shoal.session import run_dir
+from shoal.session import run_dir, stored_once
 
 #: At a similarity of 0.8 a pair shares none of 32 bands of 5 once in 300,000 times.
 BANDS = 32
@@ -216,6 +216,15 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller doc_id in their group."""
-    dropped = group_near_duplicates(documents).filter("NOT kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Every row is a document of its own, also if others share its doc_id or if it
+    has none (it then comes after all others). So of repeated rows one stays, and
+    different texts under one doc_id all stay. Texts without words have no near
+    duplicates. All columns stay as they are.
+    """
+    numbered = stored_once(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered-documents")
+    groups = group_near_duplicates(numbered.select(F.col("number").alias("doc_id"), "document.text"))
+    members = numbered.select("number", F.col("document.doc_id").alias("id")).join(groups.withColumnRenamed("doc_id", "number"), "number")
+    firsts = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "number"))["number"].alias("number"))
+    return numbered.join(firsts, "number", "left_semi").select("document.*")

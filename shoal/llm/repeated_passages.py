@@ -256,17 +256,22 @@ def _without(text: bytes, words: list[bytes], drop: np.ndarray) -> bytes:
     return b"".join(parts) + text[at:]
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Documents with their repeated passages cut from ``text``, and n_words and n_removed.
+def cut_documents(documents: DataFrame) -> DataFrame:
+    """Each row of ``documents`` as the struct ``document``, and beside it the struct
+    ``cut``: its text without repeated passages, n_words and n_removed.
 
-    Windows are judged on the texts as given. All other columns stay; a null
-    text stays null and has no words.
+    Windows are judged on the texts as given. A null text stays null and has no
+    words. Repeated rows are all cut alike, as none of them has a smaller doc_id.
     """
-    spans = repeated_spans(documents).groupBy("doc_id", "text_crc").agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
-    keyed = documents.withColumns({"_id": id_or_least("doc_id"), "_crc": F.crc32(F.col("text").cast("binary"))})
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_crc").alias("_crc"), "_starts", "_stops")
-    cut = keyed.join(spans, ["_id", "_crc"], "left").withColumn("_cut", without_spans("text", F.col("_starts"), F.col("_stops")))
-    return cut.withColumns({"text": F.col("_cut.text"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")}).drop("_id", "_crc", "_starts", "_stops", "_cut")
+    spans = repeated_spans(documents).groupBy("doc_id", "text_crc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    keyed = documents.select(F.struct("*").alias("document"), id_or_least("doc_id"), F.crc32(F.col("text").cast("binary")).alias("text_crc"))
+    return keyed.join(spans, ["doc_id", "text_crc"], "left").select("document", without_spans("document.text", F.col("starts"), F.col("stops")).alias("cut"))
+
+
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """The same rows and columns, with repeated passages cut from ``text``."""
+    cut = cut_documents(documents)
+    return cut.select(*(F.col("cut.text" if name == "text" else f"document.`{name}`").alias(name) for name in documents.columns))
 
 
 def deduplicate_passages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,6 +280,6 @@ def deduplicate_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_sha256, the digest of the words
     that are left, joined by one space.
     """
-    cut = remove_repeated_passages(read_table(spark, source_dir, "documents", "doc_id", "text"))
+    cut = cut_documents(read_table(spark, source_dir, "documents", "doc_id", "text")).select("document.doc_id", "cut.*")
     line = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(line.cast("binary"), 256).alias("kept_sha256"))

@@ -39,6 +39,8 @@ CELLS = 1 << 20
 #: Weight of the shorter context, in occurrences.
 BLEND = 4.0
 ALPHABET = 128
+#: The median margins are right to one rank in so many; exact ones would gather all margins in one task.
+MEDIAN_ACCURACY = 100_000
 #: URLs are scored together in groups of so many.
 GROUP_URLS = 2_000
 
@@ -137,7 +139,7 @@ def learn_urls(decided: DataFrame) -> UrlModel:
     model = UrlModel(np.zeros((2, CELLS), np.float32))
     for kind, name in enumerate(("rejected", "accepted")):
         model.counts[kind, found["cell"]] = found[name]
-    medians = decided.groupBy("accepted").agg(F.median(margin(F.col("url"), model)).alias("median")).collect()
+    medians = decided.groupBy("accepted").agg(F.percentile_approx(margin(F.col("url"), model), 0.5, MEDIAN_ACCURACY).alias("median")).collect()
     typical = {row["accepted"]: row["median"] for row in medians}
     if len(typical) == 2:
         model.threshold = (typical[True] + typical[False]) / 2
@@ -146,17 +148,22 @@ def learn_urls(decided: DataFrame) -> UrlModel:
     return model
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
-    """Add host, path, rule, margin and verdict (``allow`` or ``block``) to pages by their ``url``."""
-    judged = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    judged = judged.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path")
-    model = learn_urls(judged.filter("_rule IS NOT NULL").select(text.alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted")))
-    scored = judged.withColumn("margin", margin(text, model))
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, into: str = "judged") -> DataFrame:
+    """Judge pages by their ``url``.
+
+    Adds one column, ``into``, a struct of host, path, rule (null without one),
+    verdict (``allow`` or ``block``) and margin. All other columns stay as they are.
+    """
+    host, path = host_of(F.col("url")), path_of(F.col("url"))
+    parts = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
+    parts = parts.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("found"), F.concat("host", "path").alias("url"))
+    model = learn_urls(parts.filter("found IS NOT NULL").select("url", (F.col("found.verdict") == "allow").alias("accepted")))
+    scored = parts.withColumn("margin", margin(F.col("url"), model))
     own = F.when(F.col("margin") >= model.threshold, "allow").otherwise("block")
-    return scored.withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", own)}).drop("_rule")
+    judged = F.struct("host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "margin")
+    return scored.select(*(F.col(f"page.`{name}`") for name in pages.columns if name != into), judged.alias(into))
 
 
 def judge_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge the URL of every page. Returns page_id, host, path, rule and verdict."""
-    return filter_urls(read_table(spark, source_dir, "pages", "page_id", "url")).select("page_id", "host", "path", "rule", "verdict", "margin")
+    """Judge the URL of every page. Returns page_id, host, path, rule, verdict and margin."""
+    return filter_urls(read_table(spark, source_dir, "pages", "page_id", "url")).select("page_id", "judged.*")

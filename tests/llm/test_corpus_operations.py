@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from shoal.llm import languages, near_duplicates, packing, repeated_passages, sharding, tokens, toxicity, urls, vectors
 from shoal.llm.fingerprints import BINS, fingerprint, likeness, with_next
@@ -84,11 +85,20 @@ def test_repeated_passages(documents, rows, monkeypatch, sample_every):
             if first.setdefault(tuple(words[i : i + 13]), doc) < doc:
                 gone.update(range(i, i + 13))
         expected[doc] = (len(words), len(gone), [w for i, w in enumerate(words) if i not in gone])
-    found = repeated_passages.remove_repeated_passages(documents).collect()
+    found = repeated_passages.cut_documents(documents).select("document.doc_id", "cut.*").collect()
     assert {r.doc_id: (r.n_words, r.n_removed, (r.text or "").split()) for r in found} == expected
     assert sum(r.n_removed for r in found) > 0
 
 
+def test_cutting_passages_keeps_columns_of_any_name(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    names = ["_id", "text_crc", "starts", "n_words", "a.b", "document", "cut"]
+    table = spark.createDataFrame([(1, line, *names), (2, f"own {line}", *names), (2, f"own {line}", *names), (None, None, *names)], ["doc_id", "text", *names])
+    found = repeated_passages.remove_repeated_passages(table)
+    assert found.columns == table.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, line, *names), (2, "own", *names), (2, "own", *names), (None, None, *names)], key=str)
+
+
 def test_near_duplicates(documents, rows):
     sets = {}
     for doc, text in rows:
@@ -104,6 +114,17 @@ def test_near_duplicates(documents, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {d: (len(sets[d]), g, d == g) for d, g in group.items()}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    near = text("a") + " end"
+    rows = [(5, text("a")), (3, near), (3, text("b")), (7, text("b")), (7, text("c")), (8, text("d")), (8, text("d")), (None, text("d")), (None, text("e")), (None, text("e")), (9, None), (9, "")]
+    table = spark.createDataFrame([(*r, "kept as it is") for r in rows], "doc_id long, text string, number string").repartition(4)
+    found = near_duplicates.keep_one_of_each_group(table)
+    assert found.columns == table.columns
+    expected = [(3, near), (3, text("b")), (7, text("c")), (8, text("d")), (None, text("e")), (9, None), (9, "")]
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_packing_places_each_token_once(documents, rows):
     known = packing.tokenizer(RANKS)
     sequences = {}
@@ -143,6 +164,13 @@ def test_fingerprints_estimate_similarity(spark):
         assert abs(near - true) < 5 * (0.3 / BINS) ** 0.5 and (true < 1 or near == 1)
 
 
+def test_fingerprints_tell_short_texts_apart(spark):
+    pairs = [(f"a{i} b c d e f", f"g{i} h j k l m") for i in range(200)]
+    table = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    assert max(r[0] for r in table.select(likeness("a", "b")).collect()) < 0.15
+    assert spark.createDataFrame([("",), (None,), (" ",)], "a string").select(fingerprint("a")).distinct().first()[0] == [0] * (BINS // 16)
+
+
 def test_next_row_wraps_around(spark):
     table = spark.createDataFrame([(5, "e"), (1, "a"), (9, "i"), (5, "f"), (None, "n")], SCHEMA)
     found = {r.text: r.next_text for r in with_next(table, "doc_id", ["text"], {}).collect()}
@@ -187,7 +215,10 @@ def test_vectors_with_ties_and_bad_rows(spark, scattered, monkeypatch):
 def test_longest_url_rule_wins_and_models_judge_the_rest(spark):
     pages = [(i, f"http://{'good' if i % 2 else 'spam'}{i}.{'org/x' if i % 2 else 'com/de/x'}") for i in range(60)]
     pages += [(100, "http://good7.net/x"), (101, "http://SPAM8.net/de/x"), (102, None), (103, "a.Example.org/es/"), (104, "ftp://a.Example.org/es/?q#f")]
-    found = {r.page_id: r for r in urls.filter_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
+    table = spark.createDataFrame(pages, "page_id long, url string").withColumns({"host": F.lit("own"), "margin": F.lit(1)})
+    judged = urls.filter_urls(table)
+    assert judged.columns == [*table.columns, "judged"] and {r.host for r in judged.collect()} == {"own"}
+    found = {r.page_id: r.judged for r in judged.collect()}
     assert (found[104].host, found[104].path, found[104].rule, found[104].verdict) == ("a.example.org", "/es/", "example.org/es/", "block")
     assert (found[100].verdict, found[101].verdict) == ("allow", "block")
     assert (found[102].host, found[103].path, found[103].rule) == ("", "", None)
@@ -263,7 +294,9 @@ def test_toxicity_is_learned_as_from_all_words(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.group_near_duplicates(empty).isEmpty()
+    assert near_duplicates.keep_one_of_each_group(empty).isEmpty()
     assert repeated_passages.remove_repeated_passages(empty).isEmpty()
+    assert urls.filter_urls(spark.createDataFrame([], "page_id long, url string")).isEmpty()
     assert packing.pack_documents(empty, RANKS).isEmpty()
 
 

@@ -9,22 +9,24 @@ the context is (smoothed variable-order Markov models). A URL without a rule is
 judged by the difference of the two log-likelihoods per character, against a
 threshold calibrated on the decided URLs.
 
-Substrings are counted by hash in a table of fixed size, over all decided URLs.
-A null URL, or one without ``://``, has an empty host and path, and is judged by
-the models as an empty URL.
+The models are a table of all substrings of the URLs with their exact counts, so
+they grow with the pages. A URL is a row of windows, one for each character with
+the five before it; distinct windows are scored once, and the windows of each URL
+are joined to their scores.
+
+A null URL, or one without ``://``, has an empty host and path. The models read
+the whole URL, a null one as empty. Copies of a URL count as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.llm.tables import read_table
+from shoal.session import stored_once
 
 #: Verdict, host and path prefix.
 RULES = (
@@ -35,14 +37,14 @@ RULES = (
     ("block", "com", "/de/"),
 )
 ORDER = 5
-CELLS = 1 << 20
 #: Weight of the shorter context, in occurrences.
 BLEND = 4.0
 ALPHABET = 128
 #: The median margins are right to one rank in so many; exact ones would gather all margins in one task.
 MEDIAN_ACCURACY = 100_000
-#: URLs are scored together in groups of so many.
-GROUP_URLS = 2_000
+KINDS = ("accepted", "rejected")
+#: Marks before the first character of a URL and after its last.
+START, END = "\x02", "\x03"
 
 
 def host_of(url: Column) -> Column:
@@ -65,87 +67,68 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] =
     return found
 
 
-def substring_cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character of each text (and an end mark): the cells of its context
-    and of the context with the character, for contexts of 0 to ORDER characters;
-    and the number of the text."""
-    lines = [("\x02" * ORDER + t + "\x03").encode("utf-32-le", "replace") for t in texts]
-    points = np.frombuffer(b"".join(lines), np.uint32).astype(np.uint64)
-    sizes = np.array([len(line) // 4 for line in lines])
-    text = np.repeat(np.arange(len(texts)), sizes)
-    at = np.flatnonzero(np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER)
-    contexts, longer = [], []
-    for length in range(ORDER + 1):
-        code = np.full(len(at), length + 1, np.uint64)
-        for back in range(length, 0, -1):
-            code = (code ^ points[at - back]) * np.uint64(0x9E3779B97F4A7C15)
-            code ^= code >> np.uint64(29)
-        contexts.append(code)
-        code = (code ^ points[at] ^ np.uint64(1 << 40)) * np.uint64(0xD6E8FEB86659FD93)
-        longer.append(code ^ code >> np.uint64(29))
-    cells = lambda codes: ((np.stack(codes) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44)).astype(np.int64)
-    return cells(contexts), cells(longer), text[at]
-
-
-@dataclass
-class UrlModel:
-    """``counts[i]``: substrings of rejected (0) and accepted (1) URLs by cell."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def margins(self, urls: list[str]) -> np.ndarray:
-        """Log-likelihood per character as an accepted URL less that as a rejected one."""
-        contexts, longer, text = substring_cells(urls)
-        total = np.zeros(len(text))
-        for counts, sign in zip(self.counts, (-1, 1)):
-            chance = np.full(len(text), 1 / ALPHABET)
-            for context, full in zip(contexts, longer):
-                chance = (counts[full] + BLEND * chance) / (np.maximum(counts[context], counts[full]) + BLEND)
-            total += sign * np.log(chance)
-        return np.bincount(text, weights=total, minlength=len(urls)) / np.bincount(text, minlength=len(urls))
-
-
-def margin(url: Column, model: UrlModel) -> Column:
-    @F.arrow_udf("double")
-    def scored(urls: pa.Array) -> pa.Array:
-        parts = (urls[i : i + GROUP_URLS].to_pylist() for i in range(0, len(urls), GROUP_URLS))
-        return pa.array(np.concatenate([model.margins(p) for p in parts]) if len(urls) else [], pa.float64())
-
-    return scored(url)
-
-
-def learn_urls(decided: DataFrame) -> UrlModel:
-    """Count the substrings of decided URLs (url, accepted), and calibrate the threshold.
-
-    The threshold is halfway between the median margins of the two kinds. With
-    one kind only, every URL is judged like it; with none, all are accepted.
+def whole_url(url: Column) -> Column:
+    """The URL as the models read it: the host in lower case, a null one empty."""
+    parts = r"^((?s:.*?)://)[^/?#]*((?s:.*))$"
+    known = F.concat(F.regexp_extract(url, parts, 1), host_of(url), F.regexp_extract(url, parts, 2))
+    return F.coalesce(F.when(F.contains(url, F.lit("://")), known).otherwise(url), F.lit(""))
+
+
+def windows(text: Column) -> Column:
+    """Each character of a text, and its end mark, with the ORDER characters before it."""
+    characters = F.split(F.concat(F.lit(START * ORDER), text, F.lit(END)), "")
+    return F.transform(
+        F.sequence(F.lit(0), F.size(characters) - ORDER - 1),
+        lambda i: F.concat(*(F.get(characters, i + back) for back in range(ORDER + 1))),
+    )
+
+
+def score_windows(counted: DataFrame) -> DataFrame:
+    """The log-likelihood of each window's last character as part of an accepted URL less that of a rejected one.
+
+    ``counted`` holds distinct windows with their occurrences in URLs of both
+    kinds. Going from no context to the longest, each step joins a substring to
+    the same one without its first character. So many rows share a key as there are
+    different characters, at most.
+    """
+    shorter = None
+    for length in range(1, ORDER + 2):
+        own = counted.groupBy(F.substring("window", -length, length).alias("part")).agg(*(F.sum(kind).alias(kind) for kind in KINDS))
+        context = Window.partitionBy(F.substring("part", 1, length - 1))
+        own = own.select("part", *KINDS, *(F.sum(kind).over(context).alias(f"{kind}_context") for kind in KINDS))
+        if shorter is None:
+            own = own.withColumns({f"{kind}_before": F.lit(1 / ALPHABET) for kind in KINDS})
+        else:
+            own = own.withColumn("ending", F.substring("part", 2, length - 1)).join(shorter, "ending")
+        chances = ((F.col(kind) + BLEND * F.col(f"{kind}_before")) / (F.col(f"{kind}_context") + BLEND) for kind in KINDS)
+        shorter = own.select(F.col("part").alias("ending"), *(chance.alias(f"{kind}_before") for kind, chance in zip(KINDS, chances)))
+    return shorter.select(F.col("ending").alias("window"), (F.log("accepted_before") - F.log("rejected_before")).alias("score"))
+
+
+def url_margins(urls: DataFrame) -> DataFrame:
+    """The margin of each distinct URL: its log-likelihood per character as an accepted one less that as a rejected one.
+
+    ``urls`` holds a unique ``key``, the ``url``, and how often it was accepted
+    and rejected. Returns key, margin and these counts. Scores are sent to all tasks
+    only while Spark finds them small; else windows and scores are shuffled, and
+    common windows split by adaptive execution.
     """
+    counted = urls.select(F.explode(windows(F.col("url"))).alias("window"), *KINDS).groupBy("window").agg(*(F.sum(k).alias(k) for k in KINDS))
+    scores = stored_once(score_windows(stored_once(counted, "url-windows")), "url-scores")
+    each = urls.select("key", *KINDS, F.explode(windows(F.col("url"))).alias("window")).join(scores, "window")
+    return each.groupBy("key").agg(F.avg("score").alias("margin"), *(F.first(kind).alias(kind) for kind in KINDS))
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CELLS), np.int64)
-        for batch in batches:
-            accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for start in range(0, len(batch), GROUP_URLS):
-                contexts, longer, text = substring_cells(batch.column(0)[start : start + GROUP_URLS].to_pylist())
-                for kind in (0, 1):
-                    own = accepted[start : start + GROUP_URLS][text] == kind
-                    counts[kind] += np.bincount(np.concatenate([contexts[:, own].ravel(), longer[:, own].ravel()]), minlength=CELLS)
-        cells = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_pydict({"cell": cells, "rejected": counts[0][cells], "accepted": counts[1][cells]})
-
-    parts = decided.select("url", "accepted").mapInArrow(count, "cell long, rejected long, accepted long")
-    found = parts.groupBy("cell").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas()
-    model = UrlModel(np.zeros((2, CELLS), np.float32))
-    for kind, name in enumerate(("rejected", "accepted")):
-        model.counts[kind, found["cell"]] = found[name]
-    medians = decided.groupBy("accepted").agg(F.percentile_approx(margin(F.col("url"), model), 0.5, MEDIAN_ACCURACY).alias("median")).collect()
-    typical = {row["accepted"]: row["median"] for row in medians}
+def margin_threshold(margins: DataFrame) -> float:
+    """Halfway between the median margins of distinct accepted and rejected URLs.
+
+    With one kind only, every URL is judged like it; with none, all are accepted.
+    """
+    decided = margins.filter("accepted + rejected > 0").groupBy((F.col("accepted") > 0).alias("accepted"))
+    typical = {r["accepted"]: r["median"] for r in decided.agg(F.percentile_approx("margin", 0.5, MEDIAN_ACCURACY).alias("median")).collect()}
     if len(typical) == 2:
-        model.threshold = (typical[True] + typical[False]) / 2
-    else:
-        model.threshold = float("inf") if False in typical else float("-inf")
-    return model
+        return (typical[True] + typical[False]) / 2
+    return float("inf") if False in typical else float("-inf")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, into: str = "judged") -> DataFrame:
@@ -154,12 +137,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     Adds one column, ``into``, a struct of host, path, rule (null without one),
     verdict (``allow`` or ``block``) and margin. All other columns stay as they are.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    parts = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    parts = parts.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("found"), F.concat("host", "path").alias("url"))
-    model = learn_urls(parts.filter("found IS NOT NULL").select("url", (F.col("found.verdict") == "allow").alias("accepted")))
-    scored = parts.withColumn("margin", margin(F.col("url"), model))
-    own = F.when(F.col("margin") >= model.threshold, "allow").otherwise("block")
+    url = F.col("url")
+    parts = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"), path_of(url).alias("path"), whole_url(url).alias("url"))
+    parts = parts.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("found"), F.unhex(F.md5("url")).alias("key"))
+    times = (F.count_if(F.col("found.verdict") == verdict).alias(kind) for verdict, kind in zip(("allow", "block"), KINDS))
+    distinct = stored_once(parts.groupBy("key", "url").agg(*times), "urls")
+    margins = stored_once(url_margins(distinct), "url-margins")
+    scored = parts.join(margins.select("key", "margin"), "key", "left")
+    own = F.when(F.col("margin") >= margin_threshold(margins), "allow").otherwise("block")
     judged = F.struct("host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "margin")
     return scored.select(*(F.col(f"page.`{name}`") for name in pages.columns if name != into), judged.alias(into))
 

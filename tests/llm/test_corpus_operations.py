@@ -1,8 +1,10 @@
 """Corpus operations against brute force, on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -224,6 +226,34 @@ def test_longest_url_rule_wins_and_models_judge_the_rest(spark):
     assert (found[102].host, found[103].path, found[103].rule) == ("", "", None)
 
 
+def test_url_margins_equal_a_plain_model_of_all_substrings(spark):
+    draw = random.Random(5)
+    texts = ["", "é/\n?😀", "a" * 3000, *("".join(draw.choices("abc/.", k=draw.randint(1, 30))) for _ in range(60))]
+    texts = list(dict.fromkeys(texts))
+    rows = [(str(i).encode(), t, i % 3, 2 * (i % 5 == 0)) for i, t in enumerate(texts)]
+    counts = [Counter(), Counter()]  # substrings and, as pairs with None, contexts
+    spots = lambda t: [("\x02" * urls.ORDER + t + "\x03")[i : i + urls.ORDER + 1] for i in range(len(t) + 1)]
+    for _, text, *times in rows:
+        for window in spots(text):
+            for length in range(urls.ORDER + 1):
+                for kind in (0, 1):
+                    counts[kind][window[-length - 1 :]] += times[kind]
+                    counts[kind][window[-length - 1 : -1], None] += times[kind]
+
+    def chance(window: str, kind: int) -> float:
+        found = 1 / urls.ALPHABET
+        for length in range(urls.ORDER + 1):
+            found = (counts[kind][window[-length - 1 :]] + urls.BLEND * found) / (counts[kind][window[-length - 1 : -1], None] + urls.BLEND)
+        return found
+
+    table = spark.createDataFrame(rows, "key binary, url string, accepted long, rejected long").repartition(5)
+    margins = {bytes(r.key): r.margin for r in urls.url_margins(table).collect()}
+    assert margins.keys() == {r[0] for r in rows}
+    for key, text, *_ in rows:
+        each = [math.log(chance(w, 0)) - math.log(chance(w, 1)) for w in spots(text)]
+        assert margins[key] == pytest.approx(sum(each) / len(each))
+
+
 def test_mixed_languages(spark):
     one, two = "the house and the garden with that thing ", "der Garten und das Haus mit einem Ding "
     rows = [(one * 3, "en"), (two * 3, "de"), (None, "de"), (one, None)]

@@ -2,10 +2,12 @@
 
 A logistic model reads which words and word stems a text has. Identity terms tend to stand
 near abuse in labelled data, so a plain classifier learns to dislike the terms
-themselves. Here each labelled text that names a group gets a counterfactual
-twin, in which the identity terms are swapped for others of the same kind, and
-training also penalises the squared difference of the two scores. What is left
-to decide by are the words that insult, whoever is meant.
+themselves. Here each labelled text gets a counterfactual twin, and training also
+penalises the squared difference of the two scores. In the twin of a text that
+names a group, the identity terms are swapped for others of the same kind, so all
+groups count alike. The twin of any other text mentions a group that the text
+doesn't, so a mention counts for little. What is left to decide by are the words
+that insult, whoever is meant. The terms are a parameter.
 
 The model is fitted on a bounded sample of distinct labelled texts (SAMPLE_TEXTS);
 every text is then scored whole. A null or empty text has no words and gets the
@@ -15,7 +17,7 @@ score of the bias alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -31,9 +33,7 @@ from shoal.session import stored_once
 SAMPLE_TEXTS = 20_000
 #: Texts whose words a task counts at once.
 COUNTED_TEXTS = 500
-#: Words that the model weighs, at most: those most unevenly spread over the labels.
-WEIGHED_WORDS = 2_000
-#: Least z-score of that unevenness.
+#: The model weighs words that are unevenly spread over the labels: by this z-score at least.
 LEAST_Z = 4.0
 #: Words also count by their first letters, so that an insult is known in all its endings.
 STEM_LETTERS = (3, 4, 5, 6, 7)
@@ -57,19 +57,30 @@ IDENTITY_TERMS = (
 find_words = re.compile(r"[^\W\d_]+").findall
 
 
-def _swaps() -> dict[str, str]:
-    lines = [line.split() for line in IDENTITY_TERMS]
-    return {term: line[(i + 1) % len(line)] for line in lines for i, term in enumerate(line)}
+def term_swaps(lines: Sequence[str]) -> dict[str, str]:
+    """Each identity term with the next of its line."""
+    split = [line.lower().split() for line in lines]
+    return {term: line[(i + 1) % len(line)] for line in split for i, term in enumerate(line)}
 
 
-SWAPS = _swaps()
+def text_words(text: str | None) -> set[str]:
+    return set(find_words(text.lower())) if text else set()
 
 
-def word_codes(text: str | None, swapped: bool = False) -> set[int]:
-    """Codes of the distinct words and stems of a text, or of its counterfactual twin."""
-    words = set(find_words(text.lower())) if text else set()
-    if swapped:
-        words = {SWAPS.get(w, w) for w in words}
+def twin_words(words: set[str], swaps: dict[str, str]) -> set[str]:
+    """The words of a counterfactual twin: identity terms swapped or, where there are none, one added.
+
+    The first word in order decides which one is added, so it is the same in every run.
+    """
+    if not swaps:
+        return words
+    if words.isdisjoint(swaps):
+        return words | {list(swaps)[crc32(min(words, default="").encode()) % len(swaps)]}
+    return {swaps.get(w, w) for w in words}
+
+
+def word_codes(words: set[str]) -> set[int]:
+    """Codes of words and their stems."""
     stems = {w[:n] + "-" for w in words for n in STEM_LETTERS if len(w) > n}
     return {crc32(part.encode()) for part in words | stems}
 
@@ -82,7 +93,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        total = self.bias + sum(self.weights[c] for c in self.weights.keys() & word_codes(text))
+        total = self.bias + sum(self.weights[c] for c in self.weights.keys() & word_codes(text_words(text)))
         return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
 
 
@@ -91,7 +102,10 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
 
 
-def fit(own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, steps: int = 400) -> ToxicityModel:
+def fit(
+    own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, terms: Sequence[str] = IDENTITY_TERMS,
+    penalty: float = COUNTERFACTUAL_WEIGHT, steps: int = 400,
+) -> ToxicityModel:
     """Fit the model on the word codes of texts and of their counterfactual twins."""
     if not len(toxic):
         return ToxicityModel({}, 0.0)
@@ -100,10 +114,8 @@ def fit(own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, steps
     words, places, seen = np.unique(codes, return_inverse=True, return_counts=True)
     bad = np.bincount(places, weights=toxic[rows], minlength=len(words))
     z = np.abs(bad - rate * seen) / np.sqrt(rate * (1 - rate) * seen + 1)
-    identity = np.isin(words, [crc32(w.encode()) for w in SWAPS])
-    chosen = np.flatnonzero((z >= LEAST_Z) | identity)
-    chosen = np.sort(chosen[np.lexsort((words[chosen], -z[chosen], ~identity[chosen]))][:WEIGHED_WORDS])
-    vocabulary = words[chosen]
+    identity = np.isin(words, [crc32(w.encode()) for w in term_swaps(terms)])
+    vocabulary = words[(z >= LEAST_Z) | identity]
 
     def columns(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(vocabulary, codes), max(len(vocabulary) - 1, 0))
@@ -118,7 +130,7 @@ def fit(own: list[np.ndarray], twins: list[np.ndarray], toxic: np.ndarray, steps
         total = np.bincount(row, weights=weights[column], minlength=size)
         change = total - np.bincount(twin_row, weights=weights[twin_column], minlength=size)
         error = 1 / (1 + np.exp(-(total + bias))) - toxic
-        pull = 2 * COUNTERFACTUAL_WEIGHT * change
+        pull = 2 * penalty * change
         slope = np.bincount(column, weights=(error + pull)[row], minlength=len(weights))
         slope -= np.bincount(twin_column, weights=pull[twin_row], minlength=len(weights))
         slope = np.append(slope / size + DECAY * weights, error.mean())
@@ -155,7 +167,7 @@ def sampled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def uneven_words(sample: DataFrame) -> np.ndarray:
+def uneven_words(sample: DataFrame, terms: Sequence[str] = IDENTITY_TERMS) -> np.ndarray:
     """The sorted codes of the words that ``fit`` may weigh, counted over all texts of the sample."""
     rate = min(max(sample.agg(F.avg("toxic")).first()[0] or 0.0, 1e-3), 1 - 1e-3)
 
@@ -163,7 +175,7 @@ def uneven_words(sample: DataFrame) -> np.ndarray:
         for batch in batches:
             for start in range(0, len(batch), COUNTED_TEXTS):
                 part = batch.slice(start, COUNTED_TEXTS)
-                rows, codes = _flat([np.fromiter(word_codes(t.as_py()), np.int64) for t in part.column(0)])
+                rows, codes = _flat([np.fromiter(word_codes(text_words(t.as_py())), np.int64) for t in part.column(0)])
                 words, places, seen = np.unique(codes, return_inverse=True, return_counts=True)
                 toxic = np.bincount(places, weights=part.column(1).to_numpy()[rows], minlength=len(words))
                 yield pa.RecordBatch.from_pydict({"word": words, "seen": seen, "toxic": toxic})
@@ -172,33 +184,35 @@ def uneven_words(sample: DataFrame) -> np.ndarray:
     words = counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     z = F.abs(F.col("toxic") - rate * F.col("seen")) / F.sqrt(rate * (1 - rate) * F.col("seen") + 1)
     found = words.filter(z >= LEAST_Z - 1e-6).select("word").toArrow().column("word").to_numpy()
-    return np.union1d(found, [crc32(w.encode()) for w in SWAPS]).astype(np.int64)
+    return np.union1d(found, [crc32(w.encode()) for w in term_swaps(terms)]).astype(np.int64)
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", terms: Sequence[str] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit the model on a sample of the rows that have a label."""
-    return learn_from_sample(sampled_texts(labelled, text, toxic))
+    return learn_from_sample(sampled_texts(labelled, text, toxic), terms)
 
 
-def learn_from_sample(sample: DataFrame) -> ToxicityModel:
+def learn_from_sample(sample: DataFrame, terms: Sequence[str] = IDENTITY_TERMS, penalty: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
     """Fit the model on all texts of ``sample`` (text, toxic).
 
+    Each line of ``terms`` holds identity terms that can stand for each other.
     Only words that the model may weigh reach the driver.
     """
     sample = stored_once(sample.repartition(SAMPLE_TEXTS // 200), "toxicity-sample")
-    known = set(uneven_words(sample).tolist())
+    known, swaps = set(uneven_words(sample, terms).tolist()), term_swaps(terms)
 
     @F.arrow_udf("array<array<long>>")
     def both(texts: pa.Array) -> pa.Array:
-        read = (t.as_py() for t in texts)
-        return pa.array([[sorted(known & word_codes(t)), sorted(known & word_codes(t, True))] for t in read], pa.list_(pa.list_(pa.int64())))
+        read = (text_words(t.as_py()) for t in texts)
+        pairs = [[sorted(known & word_codes(w)), sorted(known & word_codes(twin_words(w, swaps)))] for w in read]
+        return pa.array(pairs, pa.list_(pa.list_(pa.int64())))
 
     sample = sample.select("toxic", both("text").alias("codes"))
     found = sample.toArrow()
     codes = found.column("codes").combine_chunks()
     lists = codes.flatten()
     each = [lists[i].values.to_numpy(zero_copy_only=False) for i in range(len(lists))]
-    return fit(each[::2], each[1::2], found.column("toxic").to_numpy())
+    return fit(each[::2], each[1::2], found.column("toxic").to_numpy(), terms, penalty)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -225,7 +239,7 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def keep_civil(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_civil(documents: DataFrame, labels: DataFrame, terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
     """The documents that the classifier, taught by ``labels``, doesn't find toxic."""
-    model = learn_from_sample(sampled_documents(documents, labels))
+    model = learn_from_sample(sampled_documents(documents, labels), terms)
     return documents.filter(toxicity("text", model) < 0.5)

@@ -275,6 +275,33 @@ def test_noise_and_unknown_languages_are_dropped(spark, data_dir):
     assert [r.doc_id for r in languages.keep_identified(odd).orderBy("doc_id").collect()] == [-2, -1]
 
 
+def word_codes_of(texts: list[str], swapped: bool) -> list[np.ndarray]:
+    swaps = toxicity.term_swaps(toxicity.IDENTITY_TERMS)
+    words = map(toxicity.text_words, texts)
+    return [np.array(sorted(toxicity.word_codes(toxicity.twin_words(w, swaps) if swapped else w))) for w in words]
+
+
+def test_twins_swap_terms_or_mention_one():
+    swaps = toxicity.term_swaps(["Cats dogs birds", "one"])
+    assert swaps == {"cats": "dogs", "dogs": "birds", "birds": "cats", "one": "one"}
+    assert toxicity.twin_words({"birds", "fly"}, swaps) == {"cats", "fly"}
+    added = toxicity.twin_words({"they", "fly"}, swaps)
+    assert len(added) == 3 and len(added & swaps.keys()) == 1
+    assert toxicity.twin_words({"fly"}, {}) == {"fly"} and len(toxicity.twin_words(set(), swaps)) == 1
+
+
+def test_a_group_named_mostly_in_toxic_documents_is_not_held_against_it(spark, data_dir):
+    """Labelled documents of the sample tables; a made-up group is named in most toxic and few other ones."""
+    folder = os.path.join(data_dir, "sf0.1")
+    documents, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
+    named = F.when(F.crc32(F.col("text").cast("binary")) % 100 < F.when(F.col("toxic") == 1, 80).otherwise(2), F.concat("text", F.lit(" Zembrians")))
+    sample = documents.join(labels, "doc_id").select(F.coalesce(named, "text").alias("text"), F.col("toxic").cast("double").alias("toxic"))
+    terms = ["zembrians quorlans"]
+    fair, plain = (toxicity.learn_from_sample(sample.filter("text IS NOT NULL"), terms, penalty) for penalty in (toxicity.COUNTERFACTUAL_WEIGHT, 0.0))
+    rise = lambda model: model.score("the Zembrians of that") - model.score("the of that")
+    assert rise(plain) > 0.2 and rise(fair) < rise(plain) / 4
+
+
 def test_toxicity_ignores_the_mere_mention_of_a_group():
     draw = random.Random(5)
     texts, labels = [], []
@@ -283,7 +310,7 @@ def test_toxicity_ignores_the_mere_mention_of_a_group():
         group = "women" if draw.random() < (0.9 if toxic else 0.1) else "men"
         texts.append(" ".join([draw.choice(["tea", "sun", "road"]), group, "awful" if toxic and draw.random() < 0.8 else "fine"]))
         labels.append(float(toxic))
-    codes = lambda swapped: [np.array(sorted(toxicity.word_codes(t, swapped))) for t in texts]
+    codes = lambda swapped: word_codes_of(texts, swapped)
     fair = toxicity.fit(codes(False), codes(True), np.array(labels))
     plain = toxicity.fit(codes(False), codes(False), np.array(labels))
     gap = lambda m: abs(m.score("women sun") - m.score("men sun"))
@@ -315,7 +342,7 @@ def test_toxicity_is_learned_as_from_all_words(spark):
     draw = random.Random(8)
     rows = [(f"{i} {draw.choice(['women', 'men'])} {' '.join(draw.choices(['tea', 'sun', 'road', 'sea'], k=3))} {'awful' if i % 4 == 0 else 'fine'}{chr(97 + i % 26)}", int(i % 4 == 0)) for i in range(600)]
     learned = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
-    codes = lambda swapped: [np.array(sorted(toxicity.word_codes(t, swapped))) for t, _ in rows]
+    codes = lambda swapped: word_codes_of([t for t, _ in rows], swapped)
     whole = toxicity.fit(codes(False), codes(True), np.array([float(t) for _, t in rows]))
     assert learned.weights.keys() == whole.weights.keys()
     assert all(abs(learned.weights[w] - whole.weights[w]) < 1e-6 for w in whole.weights)

@@ -646,21 +646,26 @@ def unit_value_index(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- repairs and relations
 
 
-def repaired_trade_combined(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The combined table without repeated, revised and misread rows; what was left out is stored beside it."""
-    from shoal.operators import repairs
-    from shoal.operators.marts import build_trade_combined as combine
+def _judged_facts(spark: SparkSession, source_dir: str, source: str, measures: list[str] | None = None) -> DataFrame:
+    """All rows of a fact table with repaired codes and the reason why a row is left out."""
+    from shoal.operators.repairs import with_removal_reason
     from shoal.operators.revisions import ORDER, with_file_position
-    from shoal.operators.staging import stage_trade_quantity as quantities, stage_trade_value as values
     from shoal.plans.inputs import source_paths
     from shoal.session import stored_once
     from shoal.sources.loaders import conform_trade_facts
 
-    def judged(source: str, measures: list[str] | None = None) -> DataFrame:
-        rows = with_file_position(spark.read.parquet(source_paths(source_dir)[source]))
-        return stored_once(repairs.with_removal_reason(conform_trade_facts(rows, dimensions=[ORDER]), ORDER, measures), source)
+    rows = with_file_position(spark.read.parquet(source_paths(source_dir)[source]))
+    return stored_once(with_removal_reason(conform_trade_facts(rows, dimensions=[ORDER]), ORDER, measures), source)
 
-    value, quantity = judged("trade_value"), judged("trade_quantity", [repairs.TONNES])
+
+def repaired_trade_combined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined table without repeated, revised and misread rows; what was left out is stored beside it."""
+    from shoal.operators import repairs
+    from shoal.operators.marts import build_trade_combined as combine
+    from shoal.operators.staging import stage_trade_quantity as quantities, stage_trade_value as values
+
+    value = _judged_facts(spark, source_dir, "trade_value")
+    quantity = _judged_facts(spark, source_dir, "trade_quantity", [repairs.TONNES])
     lists = _tables(spark, source_dir)
     staged = values(repairs.kept_rows(value)), quantities(repairs.kept_rows(quantity))
     draft = _warehouse(spark, "repaired").draft(spark)
@@ -669,6 +674,16 @@ def repaired_trade_combined(spark: SparkSession, source_dir: str) -> DataFrame:
     return draft.publish().read("repaired_trade_combined")
 
 
+def fill_unreported_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trade series with estimates for the years that its country didn't report."""
+    from shoal.operators.repairs import kept_rows
+    from shoal.operators.series import fill_unreported_years as fill, negligible_years
+    from shoal.operators.staging import stage_trade_value as stage
+
+    value = _judged_facts(spark, source_dir, "trade_value")
+    return fill(stage(kept_rows(value)), negligible_years(value))
+
+
 def publish_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh whose seven tables and two staging views can be queried by name in the current database."""
     from shoal.plans.inputs import source_paths
@@ -722,6 +737,13 @@ def import_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
     return dependence(_partner_values(spark, source_dir), _tables(spark, source_dir).commodities)
 
 
+def import_origins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each country's supply of a species group came from, traced back through countries that resold it."""
+    from shoal.operators.origins import import_origins as origins
+
+    return origins(_partner_values(spark, source_dir), _tables(spark, source_dir).commodities)
+
+
 def reconciled_trade_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """One best figure for every flow between two countries."""
     from shoal.operators.partners import mirror_trade_gaps as gaps, reconciled_trade_matrix as reconciled

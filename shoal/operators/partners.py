@@ -36,7 +36,8 @@ def partner_flows(value: DataFrame, quantity: DataFrame, countries: DataFrame) -
     return flows.select("country_un_code", "country_name", PARTNER, "partner_name", "trade_year", "export_value_usd", "export_tonnes")
 
 
-def _padded(value: DataFrame) -> DataFrame:
+def padded_partners(value: DataFrame) -> DataFrame:
+    """Both countries' codes with leading zeros."""
     return value.withColumns({"country_un_code": padded_country("country_un_code"), PARTNER: padded_country(PARTNER)})
 
 
@@ -47,7 +48,7 @@ def mirror_trade_gaps(value: DataFrame) -> DataFrame:
     output row. ``reported_by`` says which side reports, ``gap_usd`` how much
     more the buyer does.
     """
-    known = _padded(filter_trusted_flags(value)).filter(F.col("trade_flow_code").isin("E", "I") & F.col(PARTNER).isNotNull() & F.col("trade_year").isNotNull())
+    known = padded_partners(filter_trusted_flags(value)).filter(F.col("trade_flow_code").isin("E", "I") & F.col(PARTNER).isNotNull() & F.col("trade_year").isNotNull())
     sold = F.col("trade_flow_code") == "E"
     sides = known.select(
         F.when(sold, F.col("country_un_code")).otherwise(F.col(PARTNER)).alias("exporter_un_code"),
@@ -68,7 +69,7 @@ def import_dependence(value: DataFrame, commodities: DataFrame) -> DataFrame:
     Shares are of all imports of the group, also those without a partner. Of
     equal suppliers the lowest code leads.
     """
-    imports = _padded(filter_trusted_flags(value)).filter("trade_flow_code = 'I' AND trade_year IS NOT NULL")
+    imports = padded_partners(filter_trusted_flags(value)).filter("trade_flow_code = 'I' AND trade_year IS NOT NULL")
     groups = commodity_lookup(commodities).select(F.col("_fao_code").alias("commodity_fao_code"), "isscaap_group")
     key = ["country_un_code", "isscaap_group", "trade_year"]
     suppliers = imports.join(groups, "commodity_fao_code", "left").groupBy(*key, PARTNER).agg(F.sum("value_usd").alias("supplied"))

@@ -46,6 +46,8 @@ DOCUMENT_BYTES = 512
 SAMPLED_DOCUMENTS = 200
 #: Tokens that give a document its place in the lexical order.
 PLACE_TOKENS = 3
+#: Tokens found in one of so many documents of a shard, or more, are common in it.
+COMMON_SHARE = 16
 K1, B = 1.2, 0.75
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -64,8 +66,8 @@ def token_ids(text: Column | str, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         own, end = tokenizer(rank_path), np.array([END_TOKEN], "<u4").tobytes()
-        ids = (own.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts)
-        return pa.array((i.astype("<u4").tobytes() + end for i in ids), pa.binary())
+        ids = (own.encode_ordinary(t.as_py() or "") for t in texts)
+        return pa.array((np.array(i, "<u4").tobytes() + end for i in ids), pa.binary())
 
     return encoded(text)
 
@@ -124,7 +126,12 @@ def count_tokens(tokens: DataFrame) -> TokenStatistics:
 
 
 class Bm25Index:
-    """Postings of the tokens of a shard's documents, by token, with their BM25 weights."""
+    """Postings of the tokens of a shard's documents, by token, with their BM25 weights.
+
+    A token in at least one of COMMON_SHARE documents has a row of weights for
+    all of them instead: such rows add up faster and take a bounded multiple of
+    the postings' memory.
+    """
 
     def __init__(self, documents: list[np.ndarray], statistics: TokenStatistics) -> None:
         self.size = len(documents)
@@ -138,6 +145,12 @@ class Bm25Index:
         telling = self.weights > 0
         tokens, self.documents, self.weights = tokens[telling], self.documents[telling], self.weights[telling]
         self.starts = np.searchsorted(tokens, np.arange(len(statistics.found_in) + 1))
+        common = np.flatnonzero(np.diff(self.starts) * COMMON_SHARE >= self.size)
+        self.row_of = np.full(len(statistics.found_in), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.size), np.float32)
+        at = self.row_of[tokens]
+        self.rows[at[at >= 0], self.documents[at >= 0]] = self.weights[at >= 0]
         by_document = np.argsort(self.documents, kind="stable")
         self.queries = np.split(tokens[by_document], np.searchsorted(self.documents[by_document], np.arange(1, self.size)))
 
@@ -146,9 +159,13 @@ class Bm25Index:
         tokens = self.queries[seed]
         if not len(tokens):
             return
-        parts = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens + 1].tolist())]
-        found = np.concatenate([self.documents[p] for p in parts])
-        scores = np.bincount(found, weights=np.concatenate([self.weights[p] for p in parts]), minlength=self.size)
+        row = self.row_of[tokens]
+        scores = self.rows[row[row >= 0]].sum(axis=0, dtype=np.float32)
+        rare = tokens[row < 0]
+        parts = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())]
+        if parts:
+            found = np.concatenate([self.documents[p] for p in parts])
+            scores += np.bincount(found, weights=np.concatenate([self.weights[p] for p in parts]), minlength=self.size).astype(np.float32)
         scores[used] = 0
         while scores[best := int(scores.argmax())] > 0:
             scores[best] = 0

@@ -11,7 +11,8 @@ with the largest share is the document's language.
 A text that is null or has no letter gets the language ``und`` and no shares.
 
 ``keep_identified`` also drops letter noise and texts in none of the languages:
-their likelihood per letter falls far short of what labelled documents have.
+the likelihood per letter of their own mixture falls far short of what labelled
+documents have.
 """
 
 from __future__ import annotations
@@ -76,13 +77,14 @@ class LanguageModel:
     languages: list[str]
     log_odds: np.ndarray
 
-    def shares(self, text: str | None) -> dict[str, float]:
-        """Shares of a text's words by language, largest first; empty without letters."""
+    def inferred(self, text: str | None) -> tuple[dict[str, float], float, int]:
+        """The mixture of a text: shares of its words by language, largest first, its log-likelihood, and the letters."""
         cells, starts = trigram_cells(letters_of(text)) if text else ((), ())
         if not len(cells) or not self.languages:
-            return {}
+            return {}, 0.0, len(cells)
         words = np.add.reduceat(self.log_odds[cells], starts, axis=0)
-        likelihood = np.exp(words - words.max(axis=1, keepdims=True)).astype(np.float64) + 1e-12
+        likeliest = words.max(axis=1, keepdims=True)
+        likelihood = np.exp(words - likeliest).astype(np.float64) + 1e-12
         theta, _ = mixture(likelihood)
         order = np.argsort(-theta, kind="stable")
         first = order[0]
@@ -93,15 +95,17 @@ class LanguageModel:
             if gained <= best:
                 break
             best, chosen, found = gained, order[:size], part
-        return {self.languages[i]: float(share) for share, i in sorted(zip(found, chosen), key=lambda x: (-x[0], x[1]))}
+        shares = {self.languages[i]: float(share) for share, i in sorted(zip(found, chosen), key=lambda x: (-x[0], x[1]))}
+        return shares, float(likeliest.sum() + np.log(likelihood[:, chosen] @ found).sum()), len(cells)
+
+    def shares(self, text: str | None) -> dict[str, float]:
+        """Shares of a text's words by language, largest first; empty without letters."""
+        return self.inferred(text)[0]
 
     def likelihood(self, text: str | None) -> tuple[float, float] | None:
-        """Log-likelihood per letter with each word in its likeliest language, and how much it counts; None without letters."""
-        cells, starts = trigram_cells(letters_of(text)) if text else ((), ())
-        if not len(cells):
-            return None
-        words = np.add.reduceat(self.log_odds[cells], starts, axis=0).max(axis=1) if self.languages else np.zeros(1)
-        return float(words.sum() / len(cells)), float(np.sqrt(min(len(cells), VARYING_LETTERS)))
+        """Log-likelihood per letter of the text's mixture, and how much it counts; None without letters."""
+        _, total, letters = self.inferred(text)
+        return (total / letters, float(np.sqrt(min(letters, VARYING_LETTERS)))) if letters else None
 
 
 def mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:

@@ -264,6 +264,15 @@ def test_mixed_languages(spark):
     assert set(found[0].shares) == {"en"} and abs(found[1].shares["de"] - 1 / 3) < 0.05
 
 
+def test_a_text_is_judged_by_its_own_mixture(spark):
+    one, two = "the house and the garden with that thing ", "der Garten und das Haus mit einem Ding "
+    model = languages.learn_languages(spark.createDataFrame([(one * 3, "en"), (two * 3, "de")], "text string, lang string"))
+    text = one * 9 + "Haus"
+    cells, _ = languages.trigram_cells(languages.letters_of(text))
+    assert set(model.shares(text)) == {"en"}
+    assert model.likelihood(text)[0] == pytest.approx(model.log_odds[cells, model.languages.index("en")].mean(), abs=1e-4)
+
+
 def test_noise_and_unknown_languages_are_dropped(spark, data_dir):
     draw = random.Random(7)
     clean = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")

@@ -92,3 +92,8 @@ def test_lookups_are_not_forced_into_a_broadcast(spark, sample):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_derived_columns_are_not_shuffled_by_the_fact_join(spark, sample):
+    text = plan_text(TradeTables.from_sources(spark, sample).combined())
+    assert "Official" not in text[text.index("SortMergeJoin"):]

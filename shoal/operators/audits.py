@@ -17,18 +17,21 @@ def natural_key_duplicates(staged_value: DataFrame, staged_quantity: DataFrame)
     """Natural keys held by more than one staged row, per source.
 
     A NULL year groups with other NULL years. distinct_amounts = 1 means the
-    repeats are exact copies of the amount.
+    repeats are exact copies of the amount. One shuffle by key serves both steps:
+    counting equal amounts, then summing up each key.
     """
     rows = staged_value.select(
         F.lit("value").alias("source"), *NATURAL_KEY, F.col("value_usd_thousands").alias("amount")
     ).unionByName(
         staged_quantity.select(F.lit("quantity").alias("source"), *NATURAL_KEY, F.col("quantity_tonnes").alias("amount"))
     )
+    key = ["source", *NATURAL_KEY]
+    amounts = rows.repartition(*key).groupBy(*key, "amount").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        rows.groupBy("source", *NATURAL_KEY)
+        amounts.groupBy(*key)
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("amount").alias("distinct_amounts"),
+            F.sum("copies").alias("row_count"),
+            F.count("amount").alias("distinct_amounts"),
             F.max("amount").alias("max_amount"),
             F.min("amount").alias("min_amount"),
         )

@@ -94,6 +94,11 @@ def test_lookups_are_not_forced_into_a_broadcast(spark, sample):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("job", [jobs.natural_key_duplicates])
+def test_audits_by_key_shuffle_the_facts_once(spark, sample, job):
+    assert plan_text(job(spark, sample)).count("Exchange ") == 1
+
+
 def test_derived_columns_are_not_shuffled_by_the_fact_join(spark, sample):
     text = plan_text(TradeTables.from_sources(spark, sample).combined())
     assert "Official" not in text[text.index("SortMergeJoin"):]

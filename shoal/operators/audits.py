@@ -184,11 +184,16 @@ def flag_conflicts(staged_value: DataFrame, staged_quantity: DataFrame) -> DataF
 
 
 def mixed_measure_keys(raw_quantity: DataFrame) -> DataFrame:
-    """Quantity keys (raw text, NULL equals NULL) reported in two or more units."""
+    """Quantity keys (raw text, NULL equals NULL) reported in two or more units.
+
+    One shuffle by key serves both steps: counting each unit's rows, then listing
+    the units of each key.
+    """
     key = ["TRADE_FLOW_CODE", "COUNTRY_UN_CODE", "COMMODITY_FAO_CODE", "PERIOD"]
-    agg = raw_quantity.groupBy(*key).agg(
-        F.count_distinct("MEASURE").alias("measures"),
-        F.count(F.lit(1)).alias("row_count"),
+    units = raw_quantity.select(*key, "MEASURE").repartition(*key).groupBy(*key, "MEASURE").agg(F.count(F.lit(1)).alias("copies"))
+    agg = units.groupBy(*key).agg(
+        F.count("MEASURE").alias("measures"),
+        F.sum("copies").alias("row_count"),
         # One entry per distinct unit, so the set stays a few items long.
         F.array_join(F.array_sort(F.collect_set("MEASURE")), ",").alias("measure_list"),
     )

@@ -94,7 +94,7 @@ def test_lookups_are_not_forced_into_a_broadcast(spark, sample):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [jobs.natural_key_duplicates])
+@pytest.mark.parametrize("job", [jobs.natural_key_duplicates, jobs.mixed_measure_keys])
 def test_audits_by_key_shuffle_the_facts_once(spark, sample, job):
     assert plan_text(job(spark, sample)).count("Exchange ") == 1
 

@@ -40,15 +40,25 @@ def natural_key_duplicates(staged_value: DataFrame, staged_quantity: DataFrame)
 
 
 def exact_duplicate_rows(raw_value: DataFrame, raw_quantity: DataFrame) -> DataFrame:
-    """Loaded fact rows repeated field for field (NULL equals NULL), with copies."""
-    rows = raw_value.select(F.lit("value").alias("source"), *FACT_COLUMNS).unionByName(
-        raw_quantity.select(F.lit("quantity").alias("source"), *FACT_COLUMNS)
-    )
-    return (
-        rows.groupBy("source", *FACT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    """Loaded fact rows repeated field for field (NULL equals NULL), with copies.
+
+    Every row is shuffled, so it travels as one text with the lengths of its
+    fields, which takes less room than a column for each; repeated rows are cut
+    into their fields again.
+    """
+    fields = F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in FACT_COLUMNS]).alias("fields")
+    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(c).cast("string"), F.lit("")) for c in FACT_COLUMNS]).alias("lengths")
+    rows = raw_value.select(F.lit("value").alias("source"), fields, lengths).unionByName(
+        raw_quantity.select(F.lit("quantity").alias("source"), fields, lengths)
+    )
+    repeated = rows.groupBy("source", "fields", "lengths").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    start, columns = F.lit(1), []
+    for i, name in enumerate(FACT_COLUMNS):
+        text = F.split("lengths", ",")[i]
+        length = F.when(text != "", text).otherwise("0").cast("int")
+        columns.append(F.when(text != "", F.substring(F.col("fields").cast("binary"), start, length).cast("string")).alias(name))
+        start = start + length
+    return repeated.select("source", *columns, "copies")
 
 
 def _pad3(c):

@@ -7,7 +7,9 @@ import os
 import pytest
 
 from shoal import jobs
+from shoal.operators.audits import exact_duplicate_rows
 from shoal.plans.inputs import TradeTables
+from shoal.schemas import RAW_FACT_SCHEMA
 
 
 def plan_text(df):
@@ -102,3 +104,11 @@ def test_audits_by_key_shuffle_the_facts_once(spark, sample, job):
 def test_derived_columns_are_not_shuffled_by_the_fact_join(spark, sample):
     text = plan_text(TradeTables.from_sources(spark, sample).combined())
     assert "Official" not in text[text.index("SortMergeJoin"):]
+
+
+def test_repeated_rows_travel_as_one_text_and_keep_their_fields(spark):
+    rows = [("E", "03", "6é", None, "", "A", "1")] * 2 + [("E", "0", "36é", None, "", "A", "1"), ("E", "03", "6é", "", None, "A", "1")]
+    value = spark.createDataFrame(rows, RAW_FACT_SCHEMA)
+    found = exact_duplicate_rows(value, value.limit(1))
+    assert [tuple(r) for r in found.collect()] == [("value", *rows[0], 2)]
+    assert "hashpartitioning(source#" in plan_text(found) and "PERIOD" not in plan_text(found).split("hashpartitioning(source#")[1].split(")")[0]

@@ -1,13 +1,14 @@
 """Streams: same final tables as the batch jobs, in several batches, across a restart."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoal.plans.inputs import TradeTables
 from shoal.schemas import FACT_HEADER_MAP
-from shoal.streaming.combined import CombinedStream, read_stream_combined, read_stream_totals
+from shoal.streaming.combined import BUCKET, CombinedStream, joined_where_dealt, key_bucket, read_stream_combined, read_stream_totals
 from shoal.streaming.ingest import stream_rejected, stream_staged_facts
 from shoal.operators.marts import export_totals_by_country_year
 from shoal.operators.staging import rejected_fact_rows
@@ -138,3 +139,29 @@ def test_stream_reads_source_and_clean_headers(spark, scratch):
     stream_staged_facts(spark, landing, "value", out, ck).awaitTermination()
     got = spark.read.parquet(out).select("trade_flow_code", "country_un_code", "commodity_fao_code").collect()
     assert sorted(map(tuple, got)) == [("E", "036", "S1"), ("E", "036", "S2")]
+
+
+def test_a_batch_is_combined_and_laid_out_by_one_shuffle_of_each_side(spark, scratch):
+    def stored(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, name))
+        return spark.read.parquet(os.path.join(scratch, name))
+
+    countries = stored("countries", [("004", "Aland", "ALA")], "UN_Code string, Name_En string, ISO3_Code string")
+    commodities = stored("commodities", [("1", "Salmon", "Fish")], "fao_code string, commodity_name_en string, isscaap_group string")
+    facts = [
+        ("value", "E", "004", "1", 2020, "A", 3.0, None),
+        ("quantity", "E", "004", "1", 2020, "A", None, 2.0),
+        ("quantity", "E", "004", "1", 2020, "E", None, 4.0),
+        ("value", "E", "004", "1", None, "A", 5.0, None),
+        ("quantity", "E", "004", "1", None, "A", None, 5.0),
+        ("quantity", "I", "004", "1", 2020, "A", None, 6.0),
+    ]
+    schema = """source string, trade_flow_code string, country_un_code string, commodity_fao_code string, trade_year long,
+        data_quality_flag string, value_usd_thousands double, quantity_tonnes double"""
+    stream = CombinedStream(spark, os.path.join(scratch, "stream"), countries, commodities, buckets=3)
+    found = stream.combined_by_cell(spark.createDataFrame(facts, schema).withColumn(BUCKET, key_bucket(3)))
+    with joined_where_dealt(spark):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan)) == ["trade_year, key_bucket"] * 2
+    rows = found.select("trade_year", "value_usd", "quantity_tonnes", "commodity_name").collect()
+    assert sorted(map(tuple, rows), key=str) == [(2020, 3000.0, 2.0, "Salmon"), (2020, 3000.0, 4.0, "Salmon"), (None, 5000.0, None, "Salmon")]

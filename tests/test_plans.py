@@ -112,3 +112,21 @@ def test_repeated_rows_travel_as_one_text_and_keep_their_fields(spark):
     found = exact_duplicate_rows(value, value.limit(1))
     assert [tuple(r) for r in found.collect()] == [("value", *rows[0], 2)]
     assert "hashpartitioning(source#" in plan_text(found) and "PERIOD" not in plan_text(found).split("hashpartitioning(source#")[1].split(")")[0]
+
+
+def test_rows_are_brought_together_by_year_before_they_get_names(spark, sample):
+    from shoal.plans.incremental import combined_in_years
+
+    text = plan_text(combined_in_years(TradeTables.from_sources(spark, sample)))
+    assert text.rindex("BroadcastHashJoin") < text.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_price_trends_shuffle_the_combined_rows_once(spark, scratch):
+    from shoal.operators.marts import build_price_trends
+
+    schema = """trade_year long, commodity_name string, isscaap_group string, trade_flow_label string, data_quality_flag string,
+        country_un_code string, value_usd double, quantity_tonnes double"""
+    rows = [(2020, "Salmon", "Fish", "Exports", "A", country, 6.0, 2.0) for country in ("004", "004", "008", None)]
+    trends = build_price_trends(spark.createDataFrame(rows, schema))
+    assert plan_text(trends).count("hashpartitioning(") == 1
+    assert [tuple(row)[4:] for row in trends.collect()] == [(3.0, 24.0, 8.0, 2)]

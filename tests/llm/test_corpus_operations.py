@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,29 @@ def test_bpe_of_random_bytes_in_one_queue():
     assert encoded(own, texts) == [known.encode_ordinary(t) for t in texts]
 
 
+def test_bpe_merges_equal_pairs_of_many_words_together():
+    draw = random.Random(4)
+    text = " ".join("".join(draw.choices("abdehinorst", k=12)) for _ in range(40_000))
+    own, calls = tokens.Codec(RANKS), Counter()
+    sys.setprofile(lambda frame, event, argument: calls.update([event]))
+    try:
+        own.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] + calls["c_call"] < 10 * 40_000  # one word takes about seven merges
+
+
+def test_bpe_after_parts_were_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PARTS", 8)
+    own = tokens.Codec(RANKS)
+    known = tiktoken.Encoding("same", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    draw = random.Random(5)
+    for _ in range(30):
+        texts = [" ".join(draw.choices(["it's", "a", "b!", "longer" * 20, "\u3000x", "12ab"], k=draw.randint(0, 9))) for _ in range(3)]
+        assert encoded(own, texts) == [known.encode_ordinary(t) for t in texts]
+        assert len(own.parts) <= 8
+
+
 def test_a_common_passage_spreads_over_the_buckets(spark, monkeypatch):
     draw = random.Random(6)
     own = lambda count: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(count))

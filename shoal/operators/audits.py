@@ -168,16 +168,29 @@ def estimated_value_share(staged_value: DataFrame) -> DataFrame:
 
 
 def series_gaps(staged_value: DataFrame) -> DataFrame:
-    """Reporter, commodity and flow series with years missing inside their span."""
-    agg = (
-        staged_value.filter(F.col("trade_year").isNotNull())
-        .groupBy("country_un_code", "commodity_fao_code", "trade_flow_code")
+    """Reporter, commodity and flow series with years missing inside their span.
+
+    Years are marked as bits, those from 1920 to 2047 in the same two numbers, so
+    that a series takes one row of an aggregation instead of one for each year.
+    """
+    series, year = ["country_un_code", "commodity_fao_code", "trade_flow_code"], F.col("trade_year")
+    bit = F.expr("shiftleft(1L, cast(trade_year & 63 AS int))")
+    upper = year.bitwiseAND(64) != 0
+    spans = (
+        staged_value.filter(year.isNotNull())
+        .groupBy(*series, F.shiftright(year, 7).alias("span"))
         .agg(
-            F.min("trade_year").alias("first_year"),
-            F.max("trade_year").alias("last_year"),
-            F.count_distinct("trade_year").alias("years_present"),
+            F.min(year).alias("first_year"),
+            F.max(year).alias("last_year"),
+            F.bit_or(F.when(upper, 0).otherwise(bit)).alias("lower"),
+            F.bit_or(F.when(upper, bit).otherwise(0)).alias("upper"),
         )
     )
+    agg = spans.groupBy(*series).agg(
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.sum(F.bit_count("lower") + F.bit_count("upper")).alias("years_present"),
+    )
     missing = F.col("last_year") - F.col("first_year") + 1 - F.col("years_present")
     return agg.withColumn("missing_years", missing).filter(F.col("missing_years") > 0)
 

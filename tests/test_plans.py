@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -130,3 +131,17 @@ def test_price_trends_shuffle_the_combined_rows_once(spark, scratch):
     trends = build_price_trends(spark.createDataFrame(rows, schema))
     assert plan_text(trends).count("hashpartitioning(") == 1
     assert [tuple(row)[4:] for row in trends.collect()] == [(3.0, 24.0, 8.0, 2)]
+
+
+def test_series_gaps_take_one_row_for_all_years_of_a_series(spark):
+    from shoal.operators.audits import series_gaps
+
+    years = {"a": [1919, 1920, 1983, 1985, 2047, 2048, 1985], "b": [-3, 0, 64, 2**40], "c": [2001, 2002], "d": [1984, 2020]}
+    rows = [(series, "S1", "E", year) for series, those in years.items() for year in [*those, None]]
+    staged = spark.createDataFrame(rows, "country_un_code string, commodity_fao_code string, trade_flow_code string, trade_year long")
+    gaps = series_gaps(staged)
+    found = {r["country_un_code"]: (r["first_year"], r["last_year"], r["years_present"], r["missing_years"]) for r in gaps.collect()}
+    spans = {series: (min(those), max(those), len(set(those))) for series, those in years.items()}
+    assert found == {s: (a, b, n, b - a + 1 - n) for s, (a, b, n) in spans.items() if b - a + 1 > n}
+    groupings = re.findall(r"keys=\[([^\]]*)\]", plan_text(gaps))
+    assert groupings and not any("trade_year#" in grouping for grouping in groupings)

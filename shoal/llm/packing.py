@@ -25,6 +25,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,18 @@ K1, B = 1.2, 0.75
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+#: The split pattern with the same matches, found faster: the regex engine takes all
+#: alternatives without a look-ahead in one pass if they are one group.
+GROUPED_PATTERN = "(?:{})|{}|{}".format(*SPLIT_PATTERN.rsplit("|", 2))
+
+
 @lru_cache(maxsize=2)
 def tokenizer(rank_path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file. Its one special token is never looked for, so all text is ordinary;
+    without any, ``encode_to_numpy`` would look for an empty one at each character."""
     with open(rank_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=GROUPED_PATTERN, mergeable_ranks=ranks, special_tokens={"<|unused|>": max(ranks.values()) + 1})
 
 
 def token_ids(text: Column | str, rank_path: str) -> Column:
@@ -65,13 +73,25 @@ def token_ids(text: Column | str, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        own, end = tokenizer(rank_path), np.array([END_TOKEN], "<u4").tobytes()
-        ids = (own.encode_ordinary(t.as_py() or "") for t in texts)
-        return pa.array((np.array(i, "<u4").tobytes() + end for i in ids), pa.binary())
+        # The ids of a batch take more room than its texts, so they are written to one buffer, once.
+        own, end = tokenizer(rank_path), np.array([END_TOKEN], "<u4")
+        ids, stops = BytesIO(), [0]
+        for text in texts:
+            ids.write(own.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4", copy=False))
+            ids.write(end)
+            stops.append(ids.tell())
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(stops, np.int32)), pa.py_buffer(ids.getbuffer())])
 
     return encoded(text)
 
 
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of a document, ascending, and where each begins in its sorted ids."""
+    ordered = np.sort(ids)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[first], first
+
+
 @dataclass
 class TokenStatistics:
     """Of all documents: their number, their tokens, and how many documents hold each token."""
@@ -96,8 +116,8 @@ class TokenStatistics:
         falls on the same token in two documents the more often, the more
         weight they share. Squared weights favour the most telling tokens.
         """
-        tokens, counts = np.unique(ids, return_counts=True)
-        weights = self.weights(tokens, counts, len(ids))
+        tokens, first = distinct(ids)
+        weights = self.weights(tokens, np.diff(first, append=len(ids)), len(ids))
         drawn = self.draws[tokens] / np.maximum(weights**2, 1e-300)
         first = tokens[np.argsort(drawn, kind="stable")[:PLACE_TOKENS]].tolist()
         place = 0
@@ -110,12 +130,17 @@ def count_tokens(tokens: DataFrame) -> TokenStatistics:
     """Count over all documents (ids). One number for each token of the vocabulary reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, length, found_in = 0, 0, np.zeros(0, np.int64)
         for batch in batches:
-            documents = [np.frombuffer(i.as_py(), "<u4") for i in batch.column(0)]
-            if documents:
-                found, counts = np.unique(np.concatenate([np.unique(d) for d in documents]), return_counts=True)
-                token = np.append(found.astype(np.int64), [-1, -2])
-                yield pa.RecordBatch.from_pydict({"token": token, "n": np.append(counts, [len(documents), sum(map(len, documents))])})
+            for packed in batch.column(0):
+                ids = np.frombuffer(packed.as_buffer(), "<u4")
+                tokens = distinct(ids)[0]
+                if len(tokens) and tokens[-1] >= len(found_in):
+                    found_in = np.pad(found_in, (0, int(tokens[-1]) + 1 - len(found_in)))
+                found_in[tokens] += 1
+                documents, length = documents + 1, length + len(ids)
+        found = np.flatnonzero(found_in)
+        yield pa.RecordBatch.from_pydict({"token": np.append(found, [-1, -2]), "n": np.append(found_in[found], [documents, length])})
 
     counted = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     totals = dict(zip(counted.column("token").to_pylist(), counted.column("n").to_pylist()))
@@ -136,7 +161,9 @@ class Bm25Index:
     def __init__(self, documents: list[np.ndarray], statistics: TokenStatistics) -> None:
         self.size = len(documents)
         lengths = np.array([len(d) for d in documents])
-        pairs = np.concatenate(documents).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
+        pairs = np.concatenate(documents, dtype=np.int64)
+        pairs *= self.size
+        pairs += np.repeat(np.arange(self.size, dtype=np.int32), lengths)
         pairs.sort()
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
         counts = np.diff(np.append(first, len(pairs)))

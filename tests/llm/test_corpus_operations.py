@@ -168,6 +168,16 @@ def test_packing_places_each_token_once(documents, rows):
         assert ends[-1] & (ends[-1] - 1) == 0 and ends[-1] <= packing.SEQUENCE_TOKENS
 
 
+def test_packing_encodes_white_space_and_markers_as_the_split_pattern_says(spark):
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=packing.tokenizer(RANKS)._mergeable_ranks, special_tokens={})
+    draw = random.Random(5)
+    parts = ["'s", "'LL", "'", "a", "é", " ", "  ", "\n", "\t", "\x1c", "\xa0", "17", "!", "日本", "\r\n", "<|unused|>", "<|endoftext|>"]
+    made = [(i, "".join(draw.choices(parts, k=i % 40))) for i in range(400)] + [(400, None)]
+    found = dict(spark.createDataFrame(made, SCHEMA).select("doc_id", packing.token_ids("text", RANKS)).collect())
+    for doc_id, text in made:
+        assert np.frombuffer(found[doc_id], "<u4").tolist() == [*plain.encode_ordinary(text or ""), packing.END_TOKEN]
+
+
 def test_packing_joins_related_documents_of_a_large_table(spark, monkeypatch):
     draw = random.Random(4)
     topics = [["".join(draw.choices("abcdefghiklmnoprstu", k=6)) for _ in range(12)] for _ in range(30)]
